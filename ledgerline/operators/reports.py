@@ -67,7 +67,8 @@ def with_month_over_month(monthly: DataFrame, total_col: str = "total") -> DataF
 
     One row per month, so the single ordered window stays tiny at any scale.
     """
-    previous = F.lag(total_col).over(Window.orderBy("sales_month"))
+    # A sale without a date forms a NULL month; it sorts after the real months.
+    previous = F.lag(total_col).over(Window.orderBy(F.col("sales_month").asc_nulls_last()))
     return monthly.withColumn("mom_change_pct", percent_change(F.col(total_col), previous, 1))
 
 
@@ -76,7 +77,7 @@ def monthly_sales_trend(fact: DataFrame) -> DataFrame:
     return (with_month_over_month(monthly_totals(fact))
             .select("sales_month", F.col("transactions").cast("bigint").alias("transactions"),
                     F.col("total").cast("double").alias("total_sales"), "mom_change_pct")
-            .orderBy("sales_month"))
+            .orderBy(F.col("sales_month").asc_nulls_last()))
 
 
 def discount_by_region(fact: DataFrame) -> DataFrame:
@@ -185,7 +186,7 @@ def warehouse_monthly_sales_trend(wfact: DataFrame) -> DataFrame:
                     F.round(F.sum("net_amount"), 2).cast("decimal(38,2)").alias("total_sales")))
     return (with_month_over_month(monthly, "total_sales")
             .select("sales_month", "transactions", "total_sales", "mom_change_pct")
-            .orderBy("sales_month"))
+            .orderBy(F.col("sales_month").asc_nulls_last()))
 
 
 def warehouse_discount_by_region(wfact: DataFrame) -> DataFrame:
