@@ -20,7 +20,7 @@ def derive_amounts(sales: DataFrame, price: str = "price", quantity: str = "quan
     return (sales
             .withColumn("unit_price", round_cents(F.col(price).cast("double")))
             .withColumn("discount", F.coalesce(F.col(discount).cast("double"), F.lit(0.0)))
-            .withColumn("quantity", F.col(quantity).cast("int"))
+            .withColumn("quantity", F.col(quantity).try_cast("int"))
             .withColumn("gross_amount", round_cents(F.col("quantity").cast("double") * F.col("unit_price")))
             .withColumn("discount_amount", round_cents(F.col("gross_amount") * F.col("discount")))
             .withColumn("net_amount", round_cents(F.col("gross_amount") - F.col("discount_amount"))))

@@ -37,6 +37,9 @@ MSG_DUPLICATE = "duplicate transaction_id within file"
 
 REASON_SEPARATOR = "; "
 
+#: Largest quantity the integer column can hold.
+MAX_QUANTITY = 2147483647
+
 # A finite decimal number: optional sign, digits, optional fraction and exponent.
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -152,7 +155,8 @@ def rule_failures(typed: DataFrame) -> Column:
         (F.col("product_name").isNull(), MSG_MISSING_NAME),
         (F.col("category").isNull(), MSG_MISSING_CATEGORY),
         (price.isNull() | (round_cents(price) <= 0), MSG_BAD_PRICE),
-        (qty.isNull() | (qty <= 0), MSG_BAD_QUANTITY),
+        # A quantity too large for an integer cannot be stored either.
+        (qty.isNull() | (qty <= 0) | (qty > MAX_QUANTITY), MSG_BAD_QUANTITY),
         (qty.isNotNull() & (qty != F.floor(qty)), MSG_FRACTIONAL_QUANTITY),
         (F.col("discount_present") & (disc.isNull() | (disc < 0) | (disc > 1)), MSG_BAD_DISCOUNT),
         (F.col("transaction_date").isNull(), MSG_BAD_DATE),
