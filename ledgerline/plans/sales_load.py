@@ -43,12 +43,14 @@ def _max_id(df: DataFrame, col: str) -> int:
 
 def load_sales_files(store: Store, feed: DataFrame, clock: dt.datetime | None = None,
                      run_id: str | None = None, export_path: str | None = None,
-                     commit: bool = True) -> FeedLoad:
+                     commit: bool = True, batch_key: str | None = None) -> FeedLoad:
     """Load the files of ``feed`` in arrival order, one run each, and commit.
 
     ``run_id`` names the run when exactly one file is loaded; otherwise run ids
     are the clock as ``yyyyMMdd_HHmmssSSS`` followed by the file's position.
     Rejects are exported as CSV to ``export_path`` before the commit.
+    ``batch_key`` is recorded with the commit so that a replayed stream batch
+    can be recognised and skipped.
     """
     prepare(store.spark)
     clock = clock or _now()
@@ -68,7 +70,7 @@ def load_sales_files(store: Store, feed: DataFrame, clock: dt.datetime | None =
         if export_path:
             export_rejects(result.new_rejects, export_path)
         if commit:
-            store.commit(result.tables(), run_id=prefix)
+            store.commit(result.tables(), run_id=prefix, batch_key=batch_key)
         return result
     except Exception as exc:
         if commit:
