@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from .. import schemas
 
 MONTH_FORMAT = "yyyy-MM"
 
@@ -30,8 +33,7 @@ def write_by_month(fact: DataFrame, path: str, partitions: int | None = None) ->
 
 def read_by_month(spark, path: str) -> DataFrame:
     """Read a month-partitioned fact back, keeping ``sales_month`` as text."""
-    from .. import schemas
-    schema = schemas.FACT_SALES.add("sales_month", "string")
+    schema = T.StructType(schemas.FACT_SALES.fields + [T.StructField("sales_month", T.StringType())])
     return spark.read.schema(schema).parquet(path)
 
 
