@@ -141,8 +141,7 @@ def _stored_as_records(fact: DataFrame) -> DataFrame:
         "quantity", "unit_price", "discount", "gross_amount", "discount_amount",
         "net_amount", "transaction_date", "region", "row_hash", "source_file",
         "load_run_id", "loaded_at", "updated_at",
-        F.lit(None).cast("timestamp").alias("clock"),
-        F.lit(None).cast("string").alias("raw_payload"))
+        F.lit(None).cast("timestamp").alias("clock"))
 
 
 def _feed_as_records(valid: DataFrame) -> DataFrame:
@@ -152,7 +151,7 @@ def _feed_as_records(valid: DataFrame) -> DataFrame:
         "unit_price", "discount", "gross_amount", "discount_amount", "net_amount",
         "transaction_date", "region", "row_hash", "source_file",
         F.col("run_id").alias("load_run_id"), F.col("clock").alias("loaded_at"),
-        F.lit(None).cast("timestamp").alias("updated_at"), "clock", "raw_payload")
+        F.lit(None).cast("timestamp").alias("updated_at"), "clock")
 
 
 def label_changes(stored: DataFrame, valid: DataFrame) -> DataFrame:
@@ -262,9 +261,13 @@ def replay_sales_feed(feed: DataFrame, state: dict[str, DataFrame], clock: dt.da
     rule_rejects = records.filter(~F.col("passes_rules")).select(
         "source_file", "row_num", "transaction_id", F.col("rule_reason").alias("reject_reason"),
         "raw_payload")
-    dup_rejects = feed_rows.filter(F.col("change") == "duplicate").select(
-        "source_file", "row_num", "transaction_id", F.lit(MSG_DUPLICATE).alias("reject_reason"),
-        "raw_payload")
+    # The raw payload stays out of the transaction-id shuffle; the few duplicates
+    # fetch theirs by file position.
+    dup_rejects = (feed_rows.filter(F.col("change") == "duplicate")
+                   .select("source_file", "row_num", "transaction_id",
+                           F.lit(MSG_DUPLICATE).alias("reject_reason"))
+                   .join(records.select("source_file", "row_num", "raw_payload"),
+                         ["source_file", "row_num"]))
     new_rejects = (rule_rejects.unionByName(dup_rejects)
                    .join(loaded, "source_file")
                    .select((F.lit(reject_base) + F.col("row_offset") + F.col("row_num")).alias("reject_id"),

@@ -96,8 +96,9 @@ def discount_by_region(fact: DataFrame) -> DataFrame:
 
 def high_value_count(fact: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:
     """Number of sales with net amount strictly above the threshold."""
-    return fact.agg(F.count_if(F.col("net_amount") > threshold).cast("bigint")
-                    .alias("transactions_over_1000"))
+    # Filtering first lets the scan push the predicate down to Parquet.
+    return (fact.filter(F.col("net_amount") > threshold)
+            .agg(F.count(F.lit(1)).cast("bigint").alias("transactions_over_1000")))
 
 
 def high_value_by_region(fact: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:
@@ -117,24 +118,24 @@ def dashboard_kpis(fact: DataFrame, customers: DataFrame,
                    threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:
     """Headline measures in one row.
 
-    The fact and the customer master are stacked into one input and aggregated
-    once, so no join is needed to put the two sides in one row.
+    Each side is reduced to one row by its own aggregation (a distinct count
+    over one table needs no row expansion), then the two rows are stacked and
+    folded into one, so no join is needed.
     """
-    sales = fact.select(F.lit(True).alias("is_sale"), "transaction_id",
-                        F.col("net_amount").cast("decimal(18,2)").alias("net"),
-                        F.lit(None).cast("string").alias("customer_id"),
-                        F.lit(None).cast("bigint").alias("points"))
-    people = customers.select(F.lit(False).alias("is_sale"),
-                              F.lit(None).cast("string").alias("transaction_id"),
-                              F.lit(None).cast("decimal(18,2)").alias("net"),
-                              "customer_id", F.col("loyalty_points").cast("bigint").alias("points"))
-    both = sales.unionByName(people)
-    agg = both.agg(
-        F.sum("net").alias("net"),
+    sales = fact.agg(
+        F.sum(F.col("net_amount").cast("decimal(18,2)")).alias("net"),
         F.count_distinct("transaction_id").alias("transactions"),
-        F.count_if(F.col("is_sale") & (F.col("net") > threshold)).alias("over"),
+        F.count_if(F.col("net_amount") > threshold).alias("over"),
+        F.lit(None).cast("bigint").alias("customers"),
+        F.lit(None).cast("bigint").alias("points"))
+    people = customers.agg(
+        F.lit(None).cast("decimal(28,2)").alias("net"),
+        F.lit(None).cast("bigint").alias("transactions"),
+        F.lit(None).cast("bigint").alias("over"),
         F.count_distinct("customer_id").alias("customers"),
-        F.sum("points").alias("points"))
+        F.sum(F.col("loyalty_points").cast("bigint")).alias("points"))
+    agg = sales.unionByName(people).agg(*[F.max(c).alias(c) for c in
+                                          ("net", "transactions", "over", "customers", "points")])
     return agg.select(
         _money(F.coalesce(F.col("net"), F.lit(0))).alias("total_sales"),
         F.col("transactions").cast("bigint").alias("transactions"),
@@ -206,5 +207,5 @@ def warehouse_high_value_count(wfact: DataFrame,
                                threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:
     """Published sales with net amount strictly above the threshold (decimal compare)."""
     limit = F.lit(threshold).cast("decimal(19,4)")
-    return wfact.agg(F.count_if(F.col("net_amount") > limit).cast("bigint")
-                     .alias("transactions_over_1000"))
+    return (wfact.filter(F.col("net_amount") > limit)
+            .agg(F.count(F.lit(1)).cast("bigint").alias("transactions_over_1000")))
