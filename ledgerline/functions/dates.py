@@ -17,6 +17,18 @@ SALES_DATE_PATTERNS = (
     "yyyy-M-d",
 )
 
+# The shape of text each sales layout can match: a four-digit year and one or
+# two digits for every other field.  The shapes exclude one another, so the
+# first layout whose shape fits is the only one that can parse the text.
+_SALES_DATE_SHAPES = (
+    r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$",
+    r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}Z$",
+    r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$",
+    r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$",
+    r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$",
+    r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$",
+)
+
 # Customer join date layouts: exact, zero-padded; the time part is dropped.
 JOIN_DATE_PATTERNS = (
     "yyyy-MM-dd",
@@ -37,7 +49,11 @@ def parse_sales_date(c: Column) -> Column:
     the parsed instant maps back to the same wall-clock time.
     """
     text = collapse_whitespace(strip_unicode(c))
-    return _first_match(text, SALES_DATE_PATTERNS).cast("timestamp_ntz")
+    # Dispatch on the shape first: a failed parse attempt costs an exception.
+    parsed = F.when(F.lit(False), F.lit(None).cast("timestamp"))
+    for shape, pattern in zip(_SALES_DATE_SHAPES, SALES_DATE_PATTERNS):
+        parsed = parsed.when(text.rlike(shape), F.try_to_timestamp(text, F.lit(pattern)))
+    return parsed.cast("timestamp_ntz")
 
 
 def parse_join_date(c: Column) -> Column:

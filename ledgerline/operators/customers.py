@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import parse_join_date
+from ..session import spread_for_cpu
 
 #: Reasons, in the order they are tested; only the first that applies is given.
 ERR_POINTS = "Invalid loyalty_points type/value"
@@ -230,7 +231,7 @@ def plan_customer_files(judged: DataFrame, clock: dt.datetime, run_prefix: str)
 
 
 def judge_customer_feed(feed: DataFrame) -> DataFrame:
-    return clean_customers(parse_customer_payloads(feed))
+    return clean_customers(parse_customer_payloads(spread_for_cpu(feed)))
 
 
 def replay_customer_feed(judged: DataFrame, files: DataFrame, state: dict[str, DataFrame],

@@ -31,6 +31,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import spread_for_cpu
 from .sales_records import (MSG_DUPLICATE, judge_rules, parse_sale_payloads, price_sales,
                             type_sales)
 
@@ -67,7 +68,7 @@ class FeedLoad:
 
 def judge_feed(feed: DataFrame) -> DataFrame:
     """Parse, clean, type, apply rules 1-11 and price every feed record."""
-    typed = type_sales(parse_sale_payloads(feed))
+    typed = type_sales(parse_sale_payloads(spread_for_cpu(feed)))
     priced = price_sales(judge_rules(typed))
     return priced.select(
         "source_file", "row_num", "arrived_at", "payload_ok", "discount_present",

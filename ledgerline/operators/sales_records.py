@@ -17,6 +17,7 @@ from ..functions.hashing import sale_row_hash
 from ..functions.money import round_cents
 from .pricing import derive_amounts
 from ..functions.text import clean_text, strip_unicode, title_case
+from ..session import spread_for_cpu
 
 #: Valid sale regions, exact case after title-casing.
 SALE_REGIONS = ("North", "South", "East", "West")
@@ -177,17 +178,17 @@ def flag_duplicates(judged: DataFrame) -> DataFrame:
     """Rule 12: among records passing rules 1-11, every record of a file after the
     first (lowest row_num) with the same transaction id is a duplicate.
 
-    Only passing records enter the shuffle, so the many rows without an id do not
-    pile up in one task.  Adds ``reject_reason`` (NULL for valid records).
+    One window over all records: failing records take no part in the minimum,
+    and records without an id each form their own group, so they neither claim
+    an id nor pile up in one task.  Adds ``reject_reason`` (NULL when valid).
     """
-    passing = judged.filter("passes_rules")
-    failing = judged.filter(~F.col("passes_rules"))
-    by_id = Window.partitionBy("source_file", "transaction_id")
-    first_row = F.min("row_num").over(by_id)
-    passing = passing.withColumn(
-        "reject_reason", F.when(F.col("row_num") > first_row, F.lit(MSG_DUPLICATE)))
-    failing = failing.withColumn("reject_reason", F.col("rule_reason"))
-    return passing.unionByName(failing)
+    spread = F.when(F.col("transaction_id").isNull(), F.col("row_num"))
+    by_id = Window.partitionBy("source_file", "transaction_id", spread)
+    first_valid = F.min(F.when(F.col("passes_rules"), F.col("row_num"))).over(by_id)
+    duplicate = F.col("passes_rules") & (F.col("row_num") > first_valid)
+    return judged.withColumn(
+        "reject_reason",
+        F.coalesce(F.col("rule_reason"), F.when(duplicate, F.lit(MSG_DUPLICATE))))
 
 
 def price_sales(valid: DataFrame) -> DataFrame:
@@ -213,7 +214,7 @@ def typed_sales_records(feed: DataFrame) -> DataFrame:
 
 def judged_sales(feed: DataFrame) -> DataFrame:
     """Typed records with ``reject_reason`` from all twelve rules and the raw payload."""
-    typed = type_sales(fail_on_bad_payload(parse_sale_payloads(feed)))
+    typed = type_sales(fail_on_bad_payload(parse_sale_payloads(spread_for_cpu(feed))))
     return flag_duplicates(judge_rules(typed))
 
 

@@ -79,3 +79,17 @@ def local_dir(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def spread_for_cpu(df):
+    """Spread a DataFrame over all cores before CPU-heavy row work (JSON parsing).
+
+    A small input read from one Parquet row group is a single task; a
+    round-robin repartition then lets every core parse.  An input that already
+    has at least as many partitions as the cluster has cores (any large feed)
+    is returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
