@@ -109,3 +109,59 @@ def test_final_fact_and_dims(spark, case):
     assert gp == prod
     gc = {r.customer_id: r.first_seen_date for r in S.dim_customer_after_feed(spark, folder).collect()}
     assert gc == cust
+
+
+FACT_COLS = ["customer_id", "product_id", "quantity", "unit_price", "discount", "gross_amount",
+             "discount_amount", "net_amount", "transaction_date", "region", "row_hash", "source_file"]
+
+
+def _first_file(feed):
+    return min({(r["arrived_at"], r["source_file"]) for r in feed})[1]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_single_batch_matches_model(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    feed = _feed_rows(spark, folder)
+    first = _first_file(feed)
+    fact, prod, cust, mark = _state(spark, folder)
+    M.load_feed([r for r in feed if r["source_file"] == first], fact, prod, cust, mark)
+    got = {r.transaction_id: r.asDict() for r in S.load_sales_batch(spark, folder).collect()}
+    assert set(got) == set(fact)
+    for tid, e in fact.items():
+        assert tuple(got[tid][c] for c in FACT_COLS) == tuple(e[c] for c in FACT_COLS), tid
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rebuild_matches_model(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    feed = _feed_rows(spark, folder)
+    fact, prod, cust = {}, {}, {}
+    stats = M.load_feed(feed, fact, prod, cust, None)
+    got = {r.transaction_id: r.asDict() for r in S.rebuild_sales_star(spark, folder).collect()}
+    assert set(got) == set(fact)
+    for tid, e in fact.items():
+        g = got[tid]
+        assert tuple(g[c] for c in FACT_COLS) == tuple(e[c] for c in FACT_COLS), tid
+        assert (g["updated_at"] is None) == (not e["updated"]), tid
+    assert stats[0]["late_rows"] == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_appended_rejects_match_model(spark, data_root, tmp_path, scale):
+    from ledgerline.store import Store
+    folder = os.path.join(data_root, scale)
+    feed = _feed_rows(spark, folder)
+    by_file = {}
+    for r in feed:
+        by_file.setdefault(r["source_file"], []).append(r)
+    expected = sorted((j["source_file"], j["row_num"], j["transaction_id"], j["reject_reason"], j["raw_payload"])
+                      for rows in by_file.values() for j in M.judge_file(rows) if j["reject_reason"])
+    store = Store(spark, str(tmp_path / "store"), base=folder)
+    result = S.load_sales_files(store, read_table(spark, folder, "sales_feed"))
+    got = sorted(tuple(r) for r in result.new_rejects.select(
+        "source_file", "row_num", "transaction_id", "reject_reason", "raw_payload").collect())
+    assert got == expected
+    stored = store.read("rejected_records")
+    assert stored.count() == stored.select("reject_id").distinct().count()
+    assert stored.count() == read_table(spark, folder, "rejected_records").count() + len(expected)
