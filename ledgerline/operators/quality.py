@@ -120,6 +120,22 @@ def reject_reason_counts(rejected: DataFrame) -> DataFrame:
             .orderBy(F.col("reject_count").desc(), F.col("reason")))
 
 
+def rejects_by_run_reason(rejected: DataFrame, run_log: DataFrame) -> DataFrame:
+    """Per load run and its source file, each individual reason's reject count.
+
+    The run log has one row per run, so the join adds the file name to the
+    per-run counts after they are aggregated, not to every reject.
+    """
+    reasons = F.explode(F.array_distinct(F.split(F.col("reject_reason"), REASON_SEPARATOR, -1)))
+    counts = (rejected.select("load_run_id", reasons.alias("reason"))
+              .groupBy("load_run_id", "reason")
+              .agg(F.count(F.lit(1)).cast("bigint").alias("reject_count")))
+    files = run_log.select(F.col("run_id").alias("load_run_id"), "source_file")
+    return (counts.join(files, "load_run_id", "left")
+            .select("load_run_id", "source_file", "reason", "reject_count")
+            .orderBy("load_run_id", F.col("reject_count").desc(), "reason"))
+
+
 def top_reject_reasons(rejected: DataFrame, k: int = 10) -> DataFrame:
     """The k most frequent whole reason strings."""
     return (rejected.groupBy("reject_reason").agg(F.count(F.lit(1)).cast("bigint").alias("n"))

@@ -114,6 +114,21 @@ def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     return Q.reject_reason_counts(_t(spark, folder, "rejected_records"))
 
 
+REJECTS_BY_RUN_REASON_SQL = """
+WITH r AS (SELECT DISTINCT reject_id, load_run_id, unnest(string_split(reject_reason, '; ')) AS reason
+           FROM rejected_records),
+c AS (SELECT load_run_id, reason, count(*)::BIGINT AS reject_count FROM r GROUP BY load_run_id, reason)
+SELECT c.load_run_id, l.source_file, c.reason, c.reject_count
+FROM c LEFT JOIN etl_run_log l ON c.load_run_id = l.run_id
+ORDER BY c.load_run_id, c.reject_count DESC, c.reason
+"""
+
+
+def rejects_by_run_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sales load run, how often each individual reject reason occurred."""
+    return Q.rejects_by_run_reason(_t(spark, folder, "rejected_records"), _t(spark, folder, "etl_run_log"))
+
+
 TOP_REJECT_REASONS_SQL = """
 SELECT reject_reason, count(*)::BIGINT AS n FROM rejected_records
 GROUP BY reject_reason ORDER BY n DESC, reject_reason LIMIT 10

@@ -16,6 +16,7 @@ CASES = [
     (A.check_foreign_keys, A.CHECK_FOREIGN_KEYS_SQL),
     (A.reject_reason_counts, A.REJECT_REASON_COUNTS_SQL),
     (A.top_reject_reasons, A.TOP_REJECT_REASONS_SQL),
+    (A.rejects_by_run_reason, A.REJECTS_BY_RUN_REASON_SQL),
     (A.customer_run_summary, A.CUSTOMER_RUN_SUMMARY_SQL),
     (A.run_history, A.RUN_HISTORY_SQL),
     (A.table_row_counts, A.TABLE_ROW_COUNTS_SQL),
