@@ -59,6 +59,8 @@ class FeedLoad:
     files: DataFrame
     new_rejects: DataFrame
     records: DataFrame
+    labeled: DataFrame
+    feed_ids: DataFrame
 
     def tables(self) -> dict[str, DataFrame]:
         return {"fact_sales": self.fact_sales, "dim_product": self.dim_product,
@@ -254,7 +256,11 @@ def replay_sales_feed(feed: DataFrame, state: dict[str, DataFrame], clock: dt.da
 
     records = judged.join(loaded, "source_file")
     valid = records.filter("passes_rules")
-    labeled = materialize(label_changes(state["fact_sales"], valid), "labeled")
+    # Only stored facts whose id occurs in the feed can change; the others skip
+    # the shuffle.  Spark broadcasts the feed's ids when they are small enough.
+    feed_ids = valid.select("transaction_id")
+    stored_hit = state["fact_sales"].join(feed_ids, "transaction_id", "left_semi")
+    labeled = materialize(label_changes(stored_hit, valid), "labeled")
     feed_rows = labeled.filter(~F.col("is_stored"))
     written = feed_rows.filter(F.col("change").isin("new", "changed"))
 
@@ -324,8 +330,9 @@ def replay_sales_feed(feed: DataFrame, state: dict[str, DataFrame], clock: dt.da
             .select(F.lit(PIPELINE_NAME).alias("pipeline_name"), "v.*"))
     watermark = merge_by_key(state["etl_watermark"], last, "pipeline_name")
 
+    untouched = state["fact_sales"].join(feed_ids, "transaction_id", "left_anti")
     return FeedLoad(
-        fact_sales=final_facts(labeled),
+        fact_sales=untouched.unionByName(final_facts(labeled)),
         dim_product=upsert_products(state["dim_product"], written),
         dim_customer=upsert_first_seen(state["dim_customer"], written),
         etl_watermark=watermark,
@@ -335,4 +342,22 @@ def replay_sales_feed(feed: DataFrame, state: dict[str, DataFrame], clock: dt.da
         files=stats,
         new_rejects=new_rejects,
         records=feed_rows,
+        labeled=labeled,
+        feed_ids=feed_ids,
     )
+
+
+def touched_months(labeled: DataFrame) -> DataFrame:
+    """Months whose fact rows change: the months of new or changed final rows and
+    the old months of stored rows they replace (a corrected date can move a sale)."""
+    moved = ((F.col("is_final") & ~F.col("is_stored")) | (F.col("is_stored") & ~F.col("is_final")))
+    return labeled.filter(moved).select(
+        F.date_format("transaction_date", "yyyy-MM").alias("sales_month")).distinct()
+
+
+def fact_rows_for_months(stored_months: DataFrame, load: FeedLoad, months: list[str]) -> DataFrame:
+    """The new content of the given months: their stored rows the feed does not
+    touch, plus the final rows that fall in them."""
+    month = F.date_format("transaction_date", "yyyy-MM")
+    kept = stored_months.join(load.feed_ids, "transaction_id", "left_anti")
+    return kept.unionByName(final_facts(load.labeled).filter(month.isin(*months)))

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import reports as R
-from ..operators.feed_load import (ERROR_MESSAGE_LIMIT, PIPELINE_NAME, FeedLoad, judge_feed,
-                                   plan_files, replay_sales_feed, running_rows)
+from ..operators.feed_load import (ERROR_MESSAGE_LIMIT, PIPELINE_NAME, FeedLoad,
+                                   fact_rows_for_months, judge_feed, plan_files,
+                                   replay_sales_feed, running_rows, touched_months)
 from ..session import prepare, scratch_path
 from ..sources.reject_export import export_rejects, read_rejects
 from ..sources.tables import read_table
@@ -70,7 +71,12 @@ def load_sales_files(store: Store, feed: DataFrame, clock: dt.datetime | None =
         if export_path:
             export_rejects(result.new_rejects, export_path)
         if commit:
-            store.commit(result.tables(), run_id=prefix, batch_key=batch_key)
+            # The fact is rewritten only in the months this load touches.
+            months = sorted(r[0] for r in touched_months(result.labeled).collect())
+            fact = fact_rows_for_months(store.read_parts("fact_sales", months), result, months)
+            others = {k: v for k, v in result.tables().items() if k != "fact_sales"}
+            store.commit(others, run_id=prefix, batch_key=batch_key,
+                         parts={"fact_sales": (fact, months)})
         return result
     except Exception as exc:
         if commit:
