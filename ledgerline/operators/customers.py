@@ -183,6 +183,8 @@ class CustomerLoad:
     warehouse_customer: DataFrame
     files: DataFrame
 
+    new_errors: DataFrame | None = None
+
     def tables(self) -> dict[str, DataFrame]:
         return {"customer_master": self.customer_master, "customer_errors": self.customer_errors,
                 "customer_staging": self.customer_staging,
@@ -298,6 +300,7 @@ def replay_customer_feed(judged: DataFrame, files: DataFrame, state: dict[str, D
     return CustomerLoad(
         customer_master=master,
         customer_errors=state["customer_errors"].unionByName(errors),
+        new_errors=errors,
         customer_staging=staging,
         customer_run_log=run_log,
         warehouse_customer=(refresh_dimension(master, state["warehouse_customer"], last_clock)

@@ -67,6 +67,10 @@ class FeedLoad:
                 "dim_customer": self.dim_customer, "etl_watermark": self.etl_watermark,
                 "etl_run_log": self.etl_run_log, "rejected_records": self.rejected_records}
 
+    def appended_rejects(self) -> DataFrame:
+        """The rows this load adds to the quarantine."""
+        return self.new_rejects.drop("source_file", "row_num")
+
 
 def judge_feed(feed: DataFrame) -> DataFrame:
     """Parse, clean, type, apply rules 1-11 and price every feed record."""

@@ -49,7 +49,8 @@ def load_customer_files(store: Store, feed: DataFrame, clock: dt.datetime | None
     try:
         result = C.replay_customer_feed(judged, files, state, int(base), last)
         if commit:
-            store.commit(result.tables(), run_id=prefix)
+            tables = {k: v for k, v in result.tables().items() if k != "customer_errors"}
+            store.commit(tables, run_id=prefix, appends={"customer_errors": result.new_errors})
         return result
     except Exception as exc:
         if commit:

@@ -74,9 +74,11 @@ def load_sales_files(store: Store, feed: DataFrame, clock: dt.datetime | None =
             # The fact is rewritten only in the months this load touches.
             months = sorted(r[0] for r in touched_months(result.labeled).collect())
             fact = fact_rows_for_months(store.read_parts("fact_sales", months), result, months)
-            others = {k: v for k, v in result.tables().items() if k != "fact_sales"}
+            others = {k: v for k, v in result.tables().items()
+                      if k not in ("fact_sales", "rejected_records")}
             store.commit(others, run_id=prefix, batch_key=batch_key,
-                         parts={"fact_sales": (fact, months)})
+                         parts={"fact_sales": (fact, months)},
+                         appends={"rejected_records": result.appended_rejects()})
         return result
     except Exception as exc:
         if commit:
