@@ -67,6 +67,78 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "customer_feed")
 
 
+_CUSTOMER_RECORDS = """
+WITH r AS (
+  SELECT source_file, row_num, arrived_at, payload,
+         json_extract_string(payload, '$.customer_id') AS customer_id,
+         json_extract_string(payload, '$.customer_name') AS customer_name,
+         json_extract_string(payload, '$.email') AS email,
+         json_extract_string(payload, '$.region') AS region,
+         json_extract_string(payload, '$.join_date') AS join_date,
+         json_type(payload, '$.loyalty_points') AS points_type,
+         json_extract_string(payload, '$.loyalty_points') AS points_text
+  FROM customer_feed),
+records AS (
+  SELECT source_file, row_num, arrived_at, customer_id, customer_name, email, region, join_date,
+         CASE WHEN points_type IS NULL OR points_type = 'NULL' THEN 0::BIGINT
+              WHEN points_type = 'BIGINT'
+                OR (points_type = 'UBIGINT' AND points_text::HUGEINT <= 9223372036854775807)
+              THEN points_text::BIGINT END AS loyalty_points,
+         NOT (points_type IS NULL OR points_type = 'NULL' OR points_type = 'BIGINT'
+              OR (points_type = 'UBIGINT' AND points_text::HUGEINT <= 9223372036854775807))
+           AS points_invalid,
+         left(payload, 4000) AS raw_record
+  FROM r)
+"""
+
+CUSTOMER_FEED_RECORDS_SQL = _CUSTOMER_RECORDS + """
+SELECT source_file, row_num, customer_id, customer_name, email, region, join_date, loyalty_points,
+       points_invalid, raw_record FROM records
+"""
+
+_CUSTOMER_VALIDATED = _CUSTOMER_RECORDS + """,
+t AS (
+  SELECT source_file, row_num, arrived_at, points_invalid, loyalty_points,
+         nullif(upper(trim(customer_id, ' ')), '') AS customer_id,
+         CASE WHEN coalesce(trim(customer_name, ' '), '') = '' THEN 'Unknown'
+              ELSE left(trim(customer_name, ' '), 100) END AS customer_name,
+         nullif(trim(email, ' '), '') AS email,
+         coalesce(nullif(trim(region, ' '), ''), 'Unknown') AS region,
+         trim(join_date, ' ') AS jd
+  FROM records),
+v AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(jd, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(jd, '%Y-%m-%d')
+              WHEN regexp_full_match(jd, '[0-9]{4}/[0-9]{2}/[0-9]{2}') THEN try_strptime(jd, '%Y/%m/%d')
+              WHEN regexp_full_match(jd, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+                THEN try_strptime(jd, '%Y-%m-%dT%H:%M:%SZ') END::DATE AS join_date,
+         CASE WHEN points_invalid THEN 'Invalid loyalty_points type/value'
+              WHEN customer_id IS NULL THEN 'Missing customer_id'
+              WHEN loyalty_points < 0 THEN 'Negative loyalty points'
+              WHEN email IS NOT NULL AND (length(email) > 254 OR instr(email, '.') = 0
+                                          OR instr(email, '@') < 2) THEN 'Invalid email'
+         END AS error_reason
+  FROM t)
+"""
+
+VALIDATE_CUSTOMER_RECORDS_SQL = _CUSTOMER_VALIDATED + """
+SELECT source_file, row_num, customer_id, customer_name, email, region, join_date, loyalty_points,
+       error_reason FROM v
+"""
+
+CUSTOMER_FILE_METRICS_SQL = _CUSTOMER_VALIDATED + """
+SELECT source_file, min(arrived_at) AS arrived_at, count(*)::BIGINT AS rows_read,
+       count(error_reason)::BIGINT AS rows_rejected,
+       count(*) FILTER (WHERE error_reason IS NULL)::BIGINT AS rows_staged,
+       count(DISTINCT customer_id) FILTER (WHERE error_reason IS NULL)::BIGINT AS customers_merged,
+       count(*) FILTER (WHERE error_reason = 'Invalid loyalty_points type/value')::BIGINT AS bad_points,
+       count(*) FILTER (WHERE error_reason = 'Missing customer_id')::BIGINT AS missing_id,
+       count(*) FILTER (WHERE error_reason = 'Negative loyalty points')::BIGINT AS negative_points,
+       count(*) FILTER (WHERE error_reason = 'Invalid email')::BIGINT AS bad_email
+FROM v GROUP BY source_file ORDER BY arrived_at, source_file
+"""
+
+
 def customer_feed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Raw customer records with file position, raw record and strict points."""
     return C.customer_feed_records(_feed(spark, folder))

@@ -115,3 +115,13 @@ def test_last_valid_row_wins_and_nulls_overwrite(spark, tmp_path):
     assert [(e.customer_id, e.error_reason, e.source_row_num) for e in errors] == [("C1", "Invalid email", 2)]
     wh = {r.customer_id: r for r in store.read("warehouse_customer").collect()}
     assert set(wh) == {"C1", "C2"}
+
+
+@pytest.mark.parametrize("query,sql", [
+    (CL.customer_feed_records, CL.CUSTOMER_FEED_RECORDS_SQL),
+    (CL.validate_customer_records, CL.VALIDATE_CUSTOMER_RECORDS_SQL),
+    (CL.customer_file_metrics, CL.CUSTOMER_FILE_METRICS_SQL),
+], ids=["records", "validate", "metrics"])
+def test_customer_queries_match_sql(spark, folder, query, sql):
+    from .helpers import duck, same_rows, spark_rows
+    same_rows(spark_rows(query(spark, folder)), duck(folder, sql))
