@@ -12,15 +12,22 @@ _CSV = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8",
         "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def export_rejects(rejects: DataFrame, path: str, partitions: int | None = None) -> None:
+#: Rows per exported file before a run's rejects are split over several files.
+ROWS_PER_FILE = 1_000_000
+
+
+def export_rejects(rejects: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write ``rejects`` as CSV under ``path/load_run_id=<run id>/``.
 
-    Rows are range-partitioned by (run id, reject id): a small run lands in a
-    single file, while a very large run is spread over several tasks and files
-    instead of piling up in one.  Runs without rejects get no folder.
+    Rows are range-partitioned by (run id, reject id) into about one partition
+    per ``rows_per_file`` rows: every run smaller than that is written as one
+    file, while a very large run is spread over several tasks and files instead
+    of piling up in one.  Runs without rejects get no folder.
     """
-    spark = rejects.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = rejects.count()
+    if total == 0:
+        return
+    n = max(1, -(-total // rows_per_file))
     (rejects.select("load_run_id", "reject_id", *EXPORT_COLUMNS)
      .repartitionByRange(n, "load_run_id", "reject_id")
      .sortWithinPartitions("load_run_id", "reject_id")

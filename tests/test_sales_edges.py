@@ -195,5 +195,28 @@ def test_rejects_export_round_trip(spark, tmp_path):
     export_rejects(df, str(tmp_path / "csv"))
     back = sorted((tuple(r) for r in read_rejects(spark, str(tmp_path / "csv")).collect()), key=str)
     assert back == sorted(((r[1], r[2], r[3], r[4]) for r in rows), key=str)
-    assert sorted(p.name for p in (tmp_path / "csv").iterdir() if p.is_dir()) == \
-        ["load_run_id=r1", "load_run_id=r2"]
+    folders = sorted(p for p in (tmp_path / "csv").iterdir() if p.is_dir())
+    assert [p.name for p in folders] == ["load_run_id=r1", "load_run_id=r2"]
+    assert [len(list(p.glob("*.csv"))) for p in folders] == [1, 1]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_export_run_rejects_one_file_per_run(spark, data_root, scale):
+    import glob
+    import os
+
+    from ledgerline.plans.sales_load import export_run_rejects
+    from ledgerline.session import local_dir
+    from ledgerline.sources.tables import read_table
+    folder = os.path.join(data_root, scale)
+    back = export_run_rejects(spark, folder)
+    stored = read_table(spark, folder, "rejected_records")
+    assert back.count() == stored.count()
+    exported = sorted((tuple(r) for r in back.collect()), key=str)
+    expected = sorted((tuple(r) for r in stored.select(
+        "load_run_id", "transaction_id", "reject_reason", "raw_payload").collect()), key=str)
+    assert exported == expected
+    root = local_dir(back.inputFiles()[0]).split("/load_run_id=")[0]
+    runs = {r[0] for r in stored.select("load_run_id").distinct().collect()}
+    for run in runs:
+        assert len(glob.glob(f"{root}/load_run_id={run}/*.csv")) == 1, run
