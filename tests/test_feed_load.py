@@ -165,3 +165,12 @@ def test_appended_rejects_match_model(spark, data_root, tmp_path, scale):
     stored = store.read("rejected_records")
     assert stored.count() == stored.select("reject_id").distinct().count()
     assert stored.count() == read_table(spark, folder, "rejected_records").count() + len(expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_validation_matches_sql(spark, data_root, scale):
+    from ledgerline.plans import sales_records as PR
+
+    from .helpers import duck, same_rows, spark_rows
+    folder = os.path.join(data_root, scale)
+    same_rows(spark_rows(PR.validate_sales_records(spark, folder)), duck(folder, PR.VALIDATE_SALES_RECORDS_SQL))
