@@ -167,10 +167,14 @@ def test_appended_rejects_match_model(spark, data_root, tmp_path, scale):
     assert stored.count() == read_table(spark, folder, "rejected_records").count() + len(expected)
 
 
+@pytest.mark.parametrize("which", ["validate", "priced", "classify"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_validation_matches_sql(spark, data_root, scale):
+def test_record_queries_match_sql(spark, data_root, scale, which):
     from ledgerline.plans import sales_records as PR
 
     from .helpers import duck, same_rows, spark_rows
+    query, sql = {"validate": (PR.validate_sales_records, PR.VALIDATE_SALES_RECORDS_SQL),
+                  "priced": (PR.priced_sales_records, PR.PRICED_SALES_RECORDS_SQL),
+                  "classify": (PR.classify_sales_changes, PR.CLASSIFY_SALES_CHANGES_SQL)}[which]
     folder = os.path.join(data_root, scale)
-    same_rows(spark_rows(PR.validate_sales_records(spark, folder)), duck(folder, PR.VALIDATE_SALES_RECORDS_SQL))
+    same_rows(spark_rows(query(spark, folder)), duck(folder, sql))
