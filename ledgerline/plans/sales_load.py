@@ -19,6 +19,7 @@ from ..operators.feed_load import (ERROR_MESSAGE_LIMIT, PIPELINE_NAME, FeedLoad,
                                    fact_rows_for_months, judge_feed, plan_files,
                                    replay_sales_feed, running_rows, touched_months)
 from ..session import prepare, scratch_path
+from .sales_records import PRICED_RECORDS_CTE
 from ..sources.reject_export import export_rejects, read_rejects
 from ..sources.tables import read_table
 from ..store import Store
@@ -133,6 +134,80 @@ def rebuild_sales_star(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("fact_sales")
 
 
+# The feed replayed in SQL: stored facts and each file's counted records stacked
+# by transaction id in file order, each labelled against the row before it.
+_FEED_REPLAY_SQL = PRICED_RECORDS_CTE + """,
+files AS (
+  SELECT source_file, min(arrived_at) AS arrived_at, count(*) AS rows_extracted,
+         count(*) FILTER (WHERE json_type(payload, '$.discount') IS NULL
+                          OR json_type(payload, '$.discount') = 'NULL') AS missing_discounts,
+         row_number() OVER (ORDER BY min(arrived_at), source_file) AS seq
+  FROM sales_feed GROUP BY source_file),
+stacked AS (
+  SELECT transaction_id, 0 AS seq, 0 AS row_num, TRUE AS is_stored, row_hash, transaction_date,
+         net_amount, NULL AS source_file
+  FROM fact_sales
+  UNION ALL
+  SELECT p.tid, f.seq, p.row_num, FALSE, p.row_hash, p.transaction_date, p.net_amount, p.source_file
+  FROM priced p JOIN files f ON p.source_file = f.source_file),
+labelled AS (
+  SELECT *, CASE WHEN is_stored THEN 'stored'
+                 WHEN lag(seq) OVER w IS NULL THEN 'new'
+                 WHEN lag(row_hash) OVER w <> row_hash THEN 'changed' ELSE 'skipped' END AS change
+  FROM stacked WINDOW w AS (PARTITION BY transaction_id ORDER BY seq, row_num))
+"""
+
+FEED_FILE_METRICS_SQL = _FEED_REPLAY_SQL + """,
+rejected AS (SELECT source_file, count(*) AS n FROM validated WHERE reject_reason IS NOT NULL
+             GROUP BY source_file),
+counted AS (SELECT source_file, count(*) FILTER (WHERE change = 'new') AS ins,
+                   count(*) FILTER (WHERE change = 'changed') AS upd,
+                   count(*) FILTER (WHERE change = 'skipped') AS skp
+            FROM labelled WHERE NOT is_stored GROUP BY source_file)
+SELECT f.source_file, f.arrived_at, f.rows_extracted::BIGINT AS rows_extracted,
+       coalesce(r.n, 0)::BIGINT AS rows_rejected, coalesce(c.ins, 0)::BIGINT AS rows_inserted,
+       coalesce(c.upd, 0)::BIGINT AS rows_updated, coalesce(c.skp, 0)::BIGINT AS rows_skipped,
+       f.missing_discounts::BIGINT AS missing_discounts
+FROM files f LEFT JOIN rejected r ON f.source_file = r.source_file
+LEFT JOIN counted c ON f.source_file = c.source_file
+ORDER BY f.arrived_at, f.source_file
+"""
+
+LATE_ARRIVALS_BY_FILE_SQL = _FEED_REPLAY_SQL + """,
+mark0 AS (SELECT max(last_transaction_date) AS m FROM etl_watermark
+          WHERE pipeline_name = 'sales_json_load'),
+per_file AS (
+  SELECT f.source_file, f.arrived_at, f.seq,
+         (SELECT max(l.transaction_date) FROM labelled l
+          WHERE NOT l.is_stored AND l.source_file = f.source_file) AS file_max
+  FROM files f),
+marks AS (
+  SELECT *, greatest((SELECT m FROM mark0),
+                     max(file_max) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+            AS mark_after
+  FROM per_file),
+marks2 AS (SELECT *, coalesce(lag(mark_after) OVER (ORDER BY seq), (SELECT m FROM mark0)) AS mark_before
+           FROM marks)
+SELECT m.source_file, m.arrived_at, m.mark_before, m.mark_after,
+       (SELECT count(*) FROM labelled l WHERE l.change = 'new' AND l.source_file = m.source_file
+          AND l.transaction_date <= m.mark_before)::BIGINT AS late_rows
+FROM marks2 m ORDER BY m.arrived_at, m.source_file
+"""
+
+REFRESHED_MONTHLY_TREND_SQL = _FEED_REPLAY_SQL + """,
+final AS (
+  SELECT transaction_id, arg_max(transaction_date, seq) AS transaction_date,
+         arg_max(net_amount, seq) AS net_amount
+  FROM labelled WHERE change IN ('stored', 'new', 'changed') GROUP BY transaction_id),
+m AS (SELECT strftime(transaction_date, '%Y-%m') AS sales_month, count(*)::BIGINT AS transactions,
+             round(sum(net_amount::DECIMAL(18,2)), 2) AS total FROM final GROUP BY 1),
+l AS (SELECT *, lag(total) OVER (ORDER BY sales_month) AS prev FROM m)
+SELECT sales_month, transactions, total::DOUBLE AS total_sales,
+       CASE WHEN prev <> 0 THEN round((total - prev) * 100 / prev, 1) END::DOUBLE AS mom_change_pct
+FROM l ORDER BY sales_month
+"""
+
+
 def _dry_run(spark: SparkSession, folder: str, label: str) -> FeedLoad:
     store = _store(spark, folder, label)
     return load_sales_files(store, read_table(spark, folder, "sales_feed"), commit=False)

@@ -178,3 +178,14 @@ def test_record_queries_match_sql(spark, data_root, scale, which):
                   "classify": (PR.classify_sales_changes, PR.CLASSIFY_SALES_CHANGES_SQL)}[which]
     folder = os.path.join(data_root, scale)
     same_rows(spark_rows(query(spark, folder)), duck(folder, sql))
+
+
+@pytest.mark.parametrize("which", ["metrics", "late", "trend"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_feed_queries_match_sql(spark, data_root, scale, which):
+    from .helpers import duck, same_rows, spark_rows
+    query, sql = {"metrics": (S.feed_file_metrics, S.FEED_FILE_METRICS_SQL),
+                  "late": (S.late_arrivals_by_file, S.LATE_ARRIVALS_BY_FILE_SQL),
+                  "trend": (S.refreshed_monthly_trend, S.REFRESHED_MONTHLY_TREND_SQL)}[which]
+    folder = os.path.join(data_root, scale)
+    same_rows(spark_rows(query(spark, folder)), duck(folder, sql))
