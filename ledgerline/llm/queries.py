@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .bpe import round_trip_digests, tokenizer_file
 from .labels import held_out, labelled_texts
 from .mixing import mix_sources
 from .quality import quality_scorer, train_quality
 from .tables import read
+from .toxicity import toxicity_scorer, train_toxicity
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,3 +26,18 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     score = quality_scorer(train_quality(labelled_texts(docs, read(spark, folder, "labels").filter(~out), "quality", 20_000)))
     return (docs.select("doc_id", out.alias("held_out"), score("text").alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document by a model that never saw a third of the labels, for judging it on those."""
+    docs = read(spark, folder, "documents")
+    out = held_out(F.col("doc_id"), 3, 1)
+    score = toxicity_scorer(train_toxicity(labelled_texts(docs, read(spark, folder, "labels").filter(~out), "toxic", 6_000)))
+    return (docs.select("doc_id", out.alias("held_out"), score("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again: how many tokens, and digests of both."""
+    digests = round_trip_digests(tokenizer_file())
+    return read(spark, folder, "documents").select("doc_id", digests("text").alias("found")).select("doc_id", "found.*")
