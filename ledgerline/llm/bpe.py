@@ -1,7 +1,6 @@
 """Byte-pair encoding of whole texts with a word-level tokenizer file, and decoding.
 
-Texts repeat their words, so every piece of text is cut into words, and only words not met lately are encoded.
-Encoding walks the distinct words as a trie, depth first: sorted words visit its nodes in that order.  Each node
+Texts repeat their words, so only words not met lately are encoded.  Encoding walks the distinct words as a trie, depth first: sorted words visit its nodes in that order.  Each node
 keeps the last token of the encoding of its prefix, so what words begin with in common is encoded once.  A prefix's
 last token is the one token that ends there and that the merges leave apart from the token before it.
 
@@ -17,13 +16,14 @@ import json
 import os
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import functions as F
 
-from .words import words_of
+from .words import Words, keyed, text_bytes
 
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 _END = "</w>"
@@ -51,7 +51,7 @@ class WordTokenizer:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.vocabulary: dict[str, int] = spec["model"]["vocab"]
         self.merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in spec["model"]["merges"]]
-        self._letters = str.maketrans(dict(enumerate(byte_letters())))
+        self.letters = str.maketrans(dict(enumerate(byte_letters())))
         self._at_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def pieces(self, word: str) -> list[str]:
@@ -62,8 +62,8 @@ class WordTokenizer:
                 return [p for i, part in enumerate(parts) for p in ([part] if i % 2 else self.pieces(part))]
         if not word.isascii():
             word = unicodedata.normalize("NFC", word).replace("Σ", "σ")
-            return [p.encode().decode("latin-1").translate(self._letters) for p in _PIECES.findall(word.lower())]
-        return _PIECES.findall(word.lower()) if word.isprintable() else [p.translate(self._letters) for p in _PIECES.findall(word.lower())]
+            return [p.encode().decode("latin-1").translate(self.letters) for p in _PIECES.findall(word.lower())]
+        return _PIECES.findall(word.lower()) if word.isprintable() else [p.translate(self.letters) for p in _PIECES.findall(word.lower())]
 
     def encode_pieces(self, pieces: Iterable[str]) -> dict[str, list[int]]:
         raise NotImplementedError
@@ -161,31 +161,99 @@ class LibraryTokenizer(WordTokenizer):
         return {p: [t.id for t in self._model.tokenize(p)] for p in pieces}
 
 
+def _two_byte_letters() -> tuple[np.ndarray, np.ndarray]:
+    """For characters of two UTF-8 bytes: their kind, or 9 if normalising them takes the slow way; their lower case."""
+    kind, lower = np.full(0x800, 9, np.uint8), np.arange(0x800)
+    for code in range(0x80, 0x800):
+        small = chr(code).lower()
+        if len(small) == 1 and 0x80 <= ord(small) < 0x800 and not unicodedata.combining(small) and code != 0x3A3 \
+                and unicodedata.is_normalized("NFC", chr(code)) and not chr(code).isspace():
+            kind[code] = 1 if regex.match(r"\p{L}", small) else 2 if regex.match(r"\p{N}", small) else 3
+            lower[code] = ord(small)
+    return kind, lower
+
+
+_SPACE, _LETTER, _DIGIT, _SIGN = range(4)
+_KIND = np.full(256, _SIGN, np.uint8)
+_KIND[[9, 10, 11, 12, 13, 32]] = _SPACE
+_KIND[48:58] = _DIGIT
+_KIND[97:123] = _KIND[65:91] = _LETTER
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_TWO_KIND, _TWO_LOWER = _two_byte_letters()
+
+
+def _split_pieces(first_row: int, text: np.ndarray, edges: np.ndarray) -> tuple[Words, np.ndarray]:
+    """Pieces of lower-cased texts, and the rows that need the slow way (other scripts, accents on their own)."""
+    kind, text = _KIND[text], _LOWER[text]
+    lead = np.flatnonzero(text >= 0xC2)
+    lead = lead[lead + 1 < len(text)]
+    code = ((text[lead].astype(np.int64) & 31) << 6) | (text[lead + 1] & 63)
+    found = np.where(text[lead] < 0xE0, _TWO_KIND[code], 9)
+    slow = np.unique(np.searchsorted(edges, lead[found == 9], "right") - 1)
+    marked = np.flatnonzero((text[:-1] == 60) & (text[1:] == 124))  # "<|" may begin a special token
+    slow = np.union1d(slow, np.searchsorted(edges, marked, "right") - 1)
+    small = _TWO_LOWER[code]
+    kind[lead] = kind[lead + 1] = found
+    text[lead] = np.where(found == 9, text[lead], 0xC0 | (small >> 6))
+    text[lead + 1] = np.where(found == 9, text[lead + 1], 0x80 | (small & 63))
+    for row in slow:
+        kind[edges[row]:edges[row + 1]] = _SPACE
+    around = np.concatenate([[_SPACE], kind, [_SPACE]])
+    change = around[1:] != around[:-1]
+    change[:-1] |= (kind == _DIGIT) & ((text & 0xC0) != 0x80)
+    change[edges] = True
+    mark = np.flatnonzero((text == 39) & (around[:-2] != _SIGN))  # English endings: 's 't 'm 'd 're 've 'll
+    if len(mark):
+        mark = np.concatenate([mark, edges[:-1][(edges[:-1] < len(text))][text[np.minimum(edges[:-1], len(text) - 1)[edges[:-1] < len(text)]] == 39]])
+        row_end = edges[np.searchsorted(edges, mark, "right")]
+        one, two = (np.where(mark + k < row_end, text[np.minimum(mark + k, len(text) - 1)], 0) for k in (1, 2))
+        short = np.isin(one, [*b"stmd"])
+        long = ((one == 114) & (two == 101)) | ((one == 118) & (two == 101)) | ((one == 108) & (two == 108))
+        change[mark[short | long] + 1] = False
+        change[np.concatenate([mark[short] + 2, mark[long] + 3])] = True
+    border = np.flatnonzero(change)
+    start, end = border[:-1], border[1:]
+    real = kind[start] != _SPACE
+    return keyed(first_row, text, start[real], end[real], edges), slow
+
+
 class TextEncoder:
-    """Token ids of text columns.  Remembers up to cached words and starts anew beyond that."""
+    """Token ids of text columns.  Remembers up to cached pieces and starts anew beyond that."""
 
-    def __init__(self, tokenizer: WordTokenizer, cached: int = 300_000):
+    def __init__(self, tokenizer: WordTokenizer, cached: int = 400_000):
         self.tokenizer, self.cached, self._known = tokenizer, cached, {}
 
     def __call__(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For pieces of consecutive rows: the ids of all rows, and where each row's ids begin and end."""
-        for words in words_of(column, lower=False):
-            keys, first, place = np.unique(words.key, return_index=True, return_inverse=True)
-            if len(self._known) > self.cached:
-                self._known.clear()
-            known, keys = self._known, keys.tolist()
-            new = [(k, i) for k, i in zip(keys, first.tolist()) if k not in known]
-            text = words.text.tobytes()
-            spans = zip(words.start[[i for _, i in new]].tolist(), words.end[[i for _, i in new]].tolist()) if new else ()
-            coded = self.tokenizer.encode_words([text[a:b].decode("utf-8", "replace") for a, b in spans])
-            known.update(zip([k for k, _ in new], coded))
-            lists = [known[k] for k in keys]
-            size = np.fromiter(map(len, lists), np.int64, len(lists))
-            flat = np.fromiter((i for ids in lists for i in ids), np.uint32, int(size.sum()))
-            begin = np.cumsum(size) - size
-            count = size[place]
-            end = np.concatenate([[0], np.cumsum(count)])
-            yield flat[np.arange(end[-1]) + np.repeat(begin[place] - end[:-1], count)], end[words.bounds]
+        """For groups of consecutive rows: the ids of all rows, and where each row's ids begin and end."""
+        for first_row, text, edges in text_bytes(column):
+            words, slow = _split_pieces(first_row, text, edges)
+            ids, end = self._fast(words)
+            if len(slow):
+                rows = np.split(ids, end[1:-1])
+                for row, own in zip(slow, self.tokenizer.encode_words([text[edges[r]:edges[r + 1]].tobytes().decode("utf-8", "replace") for r in slow])):
+                    rows[row] = np.array(own, np.uint32)
+                ids, end = np.concatenate(rows), np.cumsum([0, *map(len, rows)])
+            yield ids, end
+
+    def _fast(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        keys, first, place = np.unique(words.key, return_index=True, return_inverse=True)
+        if len(self._known) > self.cached:
+            self._known.clear()
+        known, keys = self._known, keys.tolist()
+        new = [(k, i) for k, i in zip(keys, first.tolist()) if k not in known]
+        if new:
+            at = np.array([i for _, i in new])
+            text = words.text.tobytes().decode("latin-1").translate(self.tokenizer.letters)
+            names = [text[a:b] for a, b in zip(words.start[at].tolist(), words.end[at].tolist())]
+            coded = self.tokenizer.encode_pieces(names)
+            known.update((k, coded[name]) for (k, _), name in zip(new, names))
+        lists = [known[k] for k in keys]
+        size = np.fromiter(map(len, lists), np.int64, len(lists))
+        flat = np.fromiter(chain.from_iterable(lists), np.uint32, int(size.sum()))
+        count = size[place]
+        end = np.concatenate([[0], np.cumsum(count)])
+        return flat[np.arange(end[-1]) + np.repeat((np.cumsum(size) - size)[place] - end[:-1], count)], end[words.bounds]
 
 
 _encoders: dict[tuple, TextEncoder] = {}

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import scratch_path
 from .bpe import round_trip_digests, tokenizer_file
 from .labels import held_out, labelled_texts
 from .mixing import mix_sources
 from .quality import quality_scorer, train_quality
 from .tables import read
+from .token_files import read_token_files, write_token_files
 from .toxicity import toxicity_scorer, train_toxicity
 
 
@@ -41,3 +43,10 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to token ids and decoded again: how many tokens, and digests of both."""
     digests = round_trip_digests(tokenizer_file())
     return read(spark, folder, "documents").select("doc_id", digests("text").alias("found")).select("doc_id", "found.*")
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place and checksum in token files written to the shared folder and read back."""
+    to = scratch_path(spark, "tokens")
+    files = write_token_files(read(spark, folder, "documents"), to, tokenizer_file(), end_id=2)
+    return read_token_files(files, to).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -62,11 +62,14 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
-def words_of(column: pa.Array, lower: bool = True, piece_bytes: int = 1 << 20) -> Iterator[Words]:
-    """The words of every row, in pieces of whole rows of about piece_bytes each.
+def words_of(column: pa.Array, lower: bool = True) -> Iterator[Words]:
+    """The words of every row.  Null and empty texts have none.  lower folds A-Z (ASCII only) first."""
+    for at, text, edges in text_bytes(column):
+        yield _split(at, text, edges, lower)
 
-    Null and empty texts have no words.  lower folds A-Z (ASCII only) first.
-    """
+
+def text_bytes(column: pa.Array, piece_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Pieces of whole rows of about piece_bytes each: first row, UTF-8 bytes, and the rows' edges in them."""
     if column.null_count:
         column = column.fill_null("")
     if not pa.types.is_large_string(column.type):
@@ -81,7 +84,7 @@ def words_of(column: pa.Array, lower: bool = True, piece_bytes: int = 1 << 20) -
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + piece_bytes, "right")) - 1)
         to = min(to, len(column))
         edges = offsets[at:to + 1] - offsets[at]
-        yield _split(at, data[offsets[at]:offsets[to]], edges, lower)
+        yield at, data[offsets[at]:offsets[to]], edges
         at = to
 
 
@@ -95,7 +98,11 @@ def _split(first_row: int, text: np.ndarray, edges: np.ndarray, lower: bool) ->
     cut = edges[1:-1]
     cut = cut[inside[cut] & inside[cut + 1]]  # two texts meet without white space
     begins[cut] = ends[cut] = True
-    start, end = np.flatnonzero(begins), np.flatnonzero(ends)
+    return keyed(first_row, text, np.flatnonzero(begins), np.flatnonzero(ends), edges)
+
+
+def keyed(first_row: int, text: np.ndarray, start: np.ndarray, end: np.ndarray, edges: np.ndarray) -> Words:
+    """Words from their first and past-the-end bytes and the rows' edges in text."""
     power, inverse = _power_tables(len(text) + 1)
     total = np.zeros(len(text) + 1, np.uint64)
     np.cumsum((text + np.uint64(1)) * power[:len(text)], out=total[1:])
