@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..session import scratch_path
 from .bpe import round_trip_digests, tokenizer_file
 from .labels import held_out, labelled_texts
+from .minhash import near_duplicates
 from .mixing import mix_sources
 from .quality import quality_scorer, train_quality
 from .tables import read
@@ -50,3 +51,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     to = scratch_path(spark, "tokens")
     files = write_token_files(read(spark, folder, "documents"), to, tokenizer_file(), end_id=2)
     return read_token_files(files, to).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles overlap by 85% or more; one document of each is kept."""
+    return near_duplicates(read(spark, folder, "documents"), percent=85, span=3)
