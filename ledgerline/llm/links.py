@@ -43,3 +43,8 @@ def in_blocks(rows: DataFrame, group: list[str], order: str, most: int) -> DataF
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     return (own.withColumn("other", other).withColumn("block_a", F.least("own_block", "other"))
             .withColumn("block_b", F.greatest("own_block", "other")).drop("other", "blocks"))
+
+
+def in_packs(rows: DataFrame, groups: list[str], n: int, per_pack: int = 8192) -> DataFrame:
+    """Adds pack: small groups share one, so that a Python call serves many of them.  n: about how many rows there are."""
+    return rows.withColumn("pack", F.pmod(F.xxhash64(*groups), F.lit(max(1, -(-n // per_pack)))))

@@ -5,14 +5,14 @@ four bits are kept, packed into 64 bytes.  Texts whose whole minima agree in som
 nibbles, corrected for chance, estimates their similarity; the full sets then decide.
 
 Texts with equal sets are one class.  Within a bucket not all pairs are compared on full sets, only those that can
-still join two components: first each text with the bucket's first and with its neighbour in signature order, then,
-round by round, the most similar untried pairs between different components, until none is left.  So large groups
+still join two components: first each text with the bucket's first, then, round by round, the most similar untried pairs between different components, until none is left.  So large groups
 of copies cost little, and no link that matters is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .links import components, in_blocks
+from .links import components, in_blocks, in_packs
 from .tables import saved
 from .words import Words, mix, words_of
 
@@ -101,27 +101,19 @@ def estimated_similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (equal / MINIMA - 1 / 16) / (1 - 1 / 16)
 
 
-def _propose(rows: pd.DataFrame, floor: float, partners: int) -> pd.DataFrame:
-    """Pairs of a bucket worth comparing on full sets.  partners: how many each text may name; 0 in the first round."""
-    rows = rows.sort_values(["signature", "class"], ignore_index=True)
+def _propose(rows: pd.DataFrame, floor: float, partners: int) -> list[tuple[int, int]]:
+    """Pairs of a bucket worth comparing on full sets: up to so many for each text outside the largest component."""
     ids, group = rows["class"].to_numpy(), rows["root"].to_numpy()
     marks = np.frombuffer(b"".join(rows["signature"]), np.uint64).reshape(len(rows), -1)
-    if not partners:
-        rest = np.arange(1, len(rows))
-        a, b = np.concatenate([rest, rest]), np.concatenate([np.zeros_like(rest), rest - 1])
-    else:
-        tried = {(x, y) for x, others in zip(ids.tolist(), rows["tried"]) if others is not None for y in others.tolist()}
-        names, count = np.unique(group, return_counts=True)
-        a, b = [], []
-        for i in np.flatnonzero(group != names[count.argmax()]).tolist():
-            near = estimated_similarity(marks[i:i + 1], marks)[0]
-            fit = np.flatnonzero((group != group[i]) & (near >= floor))
-            own = int(ids[i])
-            fresh = [j for j in fit[np.argsort(-near[fit], kind="stable")].tolist() if (own, int(ids[j])) not in tried and (int(ids[j]), own) not in tried]
-            a += [i] * len(fresh[:partners])
-            b += fresh[:partners]
-        a, b = np.array(a, int), np.array(b, int)
-    return pd.DataFrame({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])}).drop_duplicates()
+    tried = {(x, y) for x, others in zip(ids.tolist(), rows["tried"]) if others is not None for y in others.tolist()}
+    names, count = np.unique(group, return_counts=True)
+    pairs = []
+    for i in np.flatnonzero(group != names[count.argmax()]).tolist():
+        near = estimated_similarity(marks[i:i + 1], marks)[0]
+        fit, own = np.flatnonzero((group != group[i]) & (near >= floor)), int(ids[i])
+        found = ((min(own, j), max(own, j)) for j in ids[fit[np.lexsort([ids[fit], -near[fit]])]].tolist())
+        pairs += islice((p for p in found if p not in tried), partners)
+    return pairs
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, span: int = 5, bucket_rows: int = 4096) -> DataFrame:
@@ -141,26 +133,27 @@ def near_duplicates(docs: DataFrame, percent: int = 80, span: int = 5, bucket_ro
     sets = saved(docs.select("doc_id", "text").join(named.select("doc_id").distinct(), "doc_id").select(_shingles_of(span)("text").alias("shingles"))
                  .withColumn("class", _class_of("shingles")).join(candidates, "class").dropDuplicates(["class"]), "shingle-sets")
 
-    roots, tried, linked, partners = None, None, None, 0
+    keys = ["bucket", "block_a", "block_b"]
+    first = buckets.groupBy(*keys).agg(F.min("class").alias("a"))
+    compared = saved(_compare(buckets.join(first, keys).filter("a != class").select("a", F.col("class").alias("b")).distinct(), sets, percent), "compared")
+    tried, partners, n = compared, 1, buckets.count()
     while True:
-        rows = buckets.withColumn("root", F.col("class")).withColumn("tried", F.lit(None).cast("array<long>"))
-        if tried is not None:
-            before = tried.groupBy(F.col("a").alias("class")).agg(F.collect_set("b").alias("tried"))
-            rows = (buckets.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
-                    .join(before, "class", "left"))
-        keys = ["bucket", "block_a", "block_b"]
-        open_ = rows.groupBy(*keys).agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select(*keys)
+        roots = saved(components(tried.filter("linked").select("a", "b")), "roots")
+        before = tried.groupBy(F.col("a").alias("class")).agg(F.collect_set("b").alias("tried"))
+        rows = buckets.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+        unlike = rows.groupBy(*keys).agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select(*keys)
+        rows = rows.join(unlike, keys).join(before, "class", "left").select(*keys, "class", "signature", "root", "tried")
         floor, many = percent / 100 - 0.15, partners
-        pairs = (rows.join(open_, keys).select(*keys, "class", "signature", "root", "tried").groupBy(*keys)
-                 .applyInPandas(lambda g: _propose(g, floor, many), "a long, b long").distinct())
+
+        def propose(pack: pd.DataFrame) -> pd.DataFrame:
+            pairs = {p for _, bucket in pack.groupby(keys) for p in _propose(bucket, floor, many)}
+            return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
+
+        pairs = in_packs(rows, keys, n).groupBy("pack").applyInPandas(propose, "a long, b long").distinct()
         compared = saved(_compare(pairs, sets, percent), "compared")
-        if partners and not compared.limit(1).count():
+        if not compared.limit(1).count():
             break
-        tried = compared.select("a", "b") if tried is None else tried.union(compared.select("a", "b"))
-        new = compared.filter("linked").select("a", "b")
-        linked = new if linked is None else linked.union(new)
-        roots = saved(components(linked), "roots")
-        partners = max(1, partners * 4)
+        tried, partners = tried.union(compared), partners * 4
 
     grouped = sketches.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     smallest = grouped.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))

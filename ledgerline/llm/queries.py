@@ -11,9 +11,11 @@ from .labels import held_out, labelled_texts
 from .minhash import near_duplicates
 from .mixing import mix_sources
 from .quality import quality_scorer, train_quality
-from .tables import read
+from .tables import read, saved
 from .token_files import read_token_files, write_token_files
 from .toxicity import toxicity_scorer, train_toxicity
+from .vector_dedup import duplicate_vectors
+from .vector_search import scaled, top_inner_products
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,3 +58,14 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles overlap by 85% or more; one document of each is kept."""
     return near_duplicates(read(spark, folder, "documents"), percent=85, span=3)
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of one label with a cosine of 0.98 or more; one vector of each is kept."""
+    return duplicate_vectors(read(spark, folder, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the greatest inner product for every fiftieth vector."""
+    vectors = saved(scaled(read(spark, folder, "embeddings")), "whole-vectors")
+    return top_inner_products(vectors, vectors.filter("vec_id % 50 = 0"))
