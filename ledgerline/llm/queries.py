@@ -11,6 +11,7 @@ from .labels import held_out, labelled_texts
 from .minhash import near_duplicates
 from .mixing import mix_sources
 from .quality import quality_scorer, train_quality
+from .suffix_tree import score_texts
 from .tables import read, saved
 from .token_files import read_token_files, write_token_files
 from .toxicity import toxicity_scorer, train_toxicity
@@ -69,3 +70,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the greatest inner product for every fiftieth vector."""
     vectors = saved(scaled(read(spark, folder, "embeddings")), "whole-vectors")
     return top_inner_products(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document, by a model and by word frequencies that never saw a seventh of them."""
+    out = held_out(F.col("doc_id"), 7, 2)
+    scored = score_texts(read(spark, folder, "documents"), ~out)
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
