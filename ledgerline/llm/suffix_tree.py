@@ -3,7 +3,7 @@
 A text is its words in order and then one end.  The model spells every word byte by byte; the next byte's
 distribution depends on the longest context (the bytes before it in the word, its start included) that the tree
 holds.  Words seen in training also count whole: DISCOUNT of each one's occurrences goes to the spelling model, which
-shares it among all words, seen or not.  A context is in the tree if its next-byte distribution diverges enough from that of its own suffix, and so
+shares it among all words, seen or not; that model learns from each distinct word once.  A context is in the tree if its next-byte distribution diverges enough from that of its own suffix, and so
 are its suffixes.  Distributions are smoothed with those of the shorter context, down to all 256 bytes.
 
 A word's probability does not depend on its text, so each distinct word is scored once.  Texts are read once, in
@@ -108,7 +108,7 @@ def _suffix(context: Column) -> Column:
 
 
 def learn_steps(words: DataFrame, divergence: float, contexts: int) -> DataFrame:
-    """step and n of the contexts in the tree.  words: word, n (times seen; the empty word counts the texts).
+    """step and n of the contexts in the tree.  words: word, n (its weight); the empty word is a text's end.
 
     A context is kept if n * ln(own share / suffix's share), summed over its next bytes, reaches divergence; of more
     than contexts such, those with the greatest sums.  That bounds the model, whatever the corpus.
@@ -181,7 +181,7 @@ def score_texts(docs: DataFrame, trained: Column, divergence: float = 12.0, cont
     total = words.filter("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
     tokens, distinct = total.n + texts, total.distinct + (texts > 0)
     ends = docs.sparkSession.createDataFrame([(bytearray(), texts)], "word binary, n long")
-    tree = SuffixTree(learn_steps(words.filter("n > 0").union(ends.filter("n > 0")), divergence, contexts).toPandas())
+    tree = SuffixTree(learn_steps(words.union(ends).filter("n > 0").withColumn("n", F.lit(1).cast("long")), divergence, contexts).toPandas())
 
     def whole(n: Column, spelt: Column) -> Column:
         """log10 probability of a word seen n times."""
