@@ -65,7 +65,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     widest = max(end_id, *encoder_for(tokenizer, LibraryTokenizer).tokenizer.vocabulary.values())
     width = 2 if widest < 1 << 16 else 4
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sampled).distinct()
-    examples = docs.join(chosen, "doc_id").select(token_ids(tokenizer, LibraryTokenizer)("text").alias("ids")).limit(2 * sampled).collect()
+    examples = docs.join(F.broadcast(chosen), "doc_id").select(token_ids(tokenizer, LibraryTokenizer)("text").alias("ids")).limit(2 * sampled).collect()
     dictionary = _dictionary([_narrow(np.array([*e.ids, end_id], np.uint32), width) for e in examples], dictionary_bytes)
     system, path = _open(folder)
     system.create_dir(path)
