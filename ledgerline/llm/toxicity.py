@@ -114,24 +114,27 @@ def train_network(texts: pa.Array, labels: np.ndarray, steps: int = 400, folds:
     Inputs for the examples of one fold use the evidence of the others, so that rare words don't give the labels
     away.  Each epoch finds every text's most toxic window, by the network so far, and learns from that one.
     """
-    pieces = [w for i in range(len(texts)) for w in words_of(texts.slice(i, 1))]
-    found = [_distinct(w) for w in pieces]
+    found, bounds = [], []
+    for i in range(len(texts)):
+        words = next(words_of(texts.slice(i, 1)))
+        found.append(_distinct(words))
+        bounds.append(words.bounds)
     fold = np.random.default_rng(seed).permutation(len(found)) % folds
     inputs, places, owner, offset = [], [], [], 0
     for k in range(folds):
         others = _collect_evidence([f for f, g in zip(found, fold) if g != k], labels[fold != k])
         for i in np.flatnonzero(fold == k):
             rows = _inputs(found[i], others) if len(found[i].word) else np.zeros((1, 4), np.float32)
-            at, _ = _windows(pieces[i].bounds)
+            at, _ = _windows(bounds[i])
             inputs.append(rows)
-            places.append(offset + np.where(at < 0, len(rows) - 1, np.append(found[i].place, 0)[at]))
+            places.append((offset + np.where(at < 0, len(rows) - 1, np.append(found[i].place, 0)[at])).astype(np.int32))
             owner.append(np.full(at.shape[1], i))
             offset += len(rows)
     weights = recurrent.new_weights(4, hidden)
     if len(set(labels.tolist())) == 2:
         table, windows, owner = np.concatenate(inputs), np.concatenate(places, axis=1), np.concatenate(owner)
         adam, draw = recurrent.Adam(weights), np.random.default_rng(seed)
-        score = table[windows].sum(axis=(0, 2))
+        score = table.sum(axis=1)[windows].sum(axis=0)
         batches = -(-len(texts) // batch)
         for epoch in range(min(max(20, steps // batches), 100)):
             order = np.lexsort([score, owner])
@@ -139,10 +142,20 @@ def train_network(texts: pa.Array, labels: np.ndarray, steps: int = 400, folds:
             for some in np.array_split(draw.permutation(top), batches):
                 adam.step(weights, recurrent.gradients(weights, table, windows[:, some], labels[owner[some]]))
             if epoch % 4 == 3:
-                score = recurrent.logits(weights, table, windows)
+                score = _all_logits(weights, table, windows)
     return ToxicityModel(_collect_evidence(found, labels), weights)
 
 
+def _all_logits(weights: recurrent.Weights, table: np.ndarray, windows: np.ndarray, at_once: int = 4096) -> np.ndarray:
+    """Logits of all windows.  Those of one text stand together, and so do its words, so a slice needs few of them."""
+    found = []
+    for i in range(0, windows.shape[1], at_once):
+        some = windows[:, i:i + at_once]
+        low = some.min()
+        found.append(recurrent.logits(weights, table[low:some.max() + 1], some - low))
+    return np.concatenate(found)
+
+
 def train_toxicity(examples: DataFrame) -> ToxicityModel:
     """Learn from text and label.  The examples are a bounded sample, so one task holds them."""
 
