@@ -19,7 +19,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int
     """
     known = labels.groupBy("doc_id").agg(F.min(label).alias("label"), F.max(label).alias("most")).filter("label = most")
     order = F.xxhash64("doc_id")
-    spread = known.withColumn("part", order % 64).withColumn("row", F.row_number().over(Window.partitionBy("label", "part").orderBy(order)))
+    spread = known.withColumn("part", F.pmod(order, F.lit(64))).withColumn("row", F.row_number().over(Window.partitionBy("label", "part").orderBy(order)))
     chosen = spread.filter(F.col("row") <= max(1, max_rows // 128)).select("doc_id", F.col("label").cast("int").alias("label"))
     # at most max_rows short rows, so they can go to every task and the texts stay where they are
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
