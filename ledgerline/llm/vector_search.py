@@ -95,7 +95,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard
     shards = max(1, -(-vectors.count() // shard_rows))
     asked = queries.distinct().select(F.col("vec_id").alias("query_id"), F.xxhash64("vec_id", "vector").alias("query_row"), "vector")
     blocks = max(1, -(-asked.count() // query_rows))
-    asked = asked.withColumn("block", F.pmod("query_row", F.lit(blocks)))
+    asked = saved(asked.withColumn("block", F.pmod("query_row", F.lit(blocks))), "queries")
     dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
     key = [F.size("vector").alias("length"), "shard", "block"]
 
