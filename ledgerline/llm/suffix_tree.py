@@ -198,9 +198,9 @@ def score_texts(docs: DataFrame, trained: Column, divergence: float = 12.0, cont
 
     def add_up(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (pa.RecordBatch.slice(b, i, 1) for b in rows for i in range(b.num_rows)):
-            values = chunk.column("answers").values
+            values = chunk.column("answers").flatten()
             order = values.field("place").to_numpy()
-            ends = chunk.column("ends").values.to_numpy()
+            ends = chunk.column("ends").flatten().to_numpy()
             place = np.frombuffer(chunk.column("places")[0].as_buffer(), "<u4")
             sums = []
             for name in ("known", "base", "score"):
@@ -210,7 +210,7 @@ def score_texts(docs: DataFrame, trained: Column, divergence: float = 12.0, cont
                 sums.append(np.diff(run[ends], prepend=0.0))
             counts = np.diff(ends, prepend=0) + 1
             known = np.rint(sums[0]).astype(np.int64) + (texts > 0)
-            yield pa.RecordBatch.from_arrays([chunk.column("doc_ids").values, chunk.column("trained").values, pa.array(counts), pa.array(known), pa.array(np.full(len(counts), tokens)),
+            yield pa.RecordBatch.from_arrays([chunk.column("doc_ids").flatten(), chunk.column("trained").flatten(), pa.array(counts), pa.array(known), pa.array(np.full(len(counts), tokens)),
                                               pa.array(sums[1] + end_base), pa.array(sums[2] + end_score)],
                                              ["doc_id", "trained", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 

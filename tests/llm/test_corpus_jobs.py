@@ -115,7 +115,10 @@ def test_token_files_round_trip(spark, docs):
     assert [r.doc_id for r in rows] == sorted((r.doc_id for r in rows), key=lambda i: -1 if i is None else i)
 
 
-def test_word_frequencies_of_text_probabilities(docs):
+def test_word_frequencies_of_text_probabilities(spark, docs):
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "4")  # many chunks, several to a batch
     trained = F.col("doc_id") % 5 != 0
     tokens = {(r.doc_id, r.text): [*WORD.findall((r.text or "").lower()), None] for r in docs.collect()}
     rows = docs.collect()
@@ -123,7 +126,10 @@ def test_word_frequencies_of_text_probabilities(docs):
     total = sum(seen.values())
     want = sorted((str(r.doc_id), len(t := tokens[r.doc_id, r.text]), sum(seen[w] > 0 for w in t), total,
                    round(sum(math.log10((seen[w] + 1) / (total + len(seen) + 1)) for w in t), 4)) for r in rows)
-    found = suffix_tree.score_texts(docs, trained).collect()
+    try:
+        found = suffix_tree.score_texts(docs, trained).collect()
+    finally:
+        spark.conf.set(size, before)
     assert sorted((str(r.doc_id), r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 4)) for r in found) == want
     assert all(r.score < 0 and math.isfinite(r.score) for r in found)
 
