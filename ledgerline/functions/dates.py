@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import collapse_whitespace, strip_unicode
+from .text import strip_unicode
 
 # Sales date layouts, tried in this order; single letters accept unpadded fields.
 SALES_DATE_PATTERNS = (
@@ -48,7 +48,7 @@ def parse_sales_date(c: Column) -> Column:
     offsets and any other text give NULL.  The session zone must be UTC so that
     the parsed instant maps back to the same wall-clock time.
     """
-    text = collapse_whitespace(strip_unicode(c))
+    text = strip_unicode(c)
     # Dispatch on the shape first: a failed parse attempt costs an exception.
     parsed = F.when(F.lit(False), F.lit(None).cast("timestamp"))
     for shape, pattern in zip(_SALES_DATE_SHAPES, SALES_DATE_PATTERNS):

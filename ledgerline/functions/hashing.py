@@ -14,13 +14,14 @@ def sale_row_hash(customer_id: Column, product_id: Column, product_name: Column,
     The array holds customer id, product id, product name, category, the integer
     quantity, the unit price to 2 places, the discount to 4 places, the sale time
     as ``yyyy-MM-dd HH:mm:ss`` and the region.  The transaction id is not part of
-    it, so the hash says whether the content of a sale changed.
+    it, so the hash says whether the content of a sale changed.  Numbers are
+    rounded by their exact binary value, so 0.00015 gives 0.0001.
     """
     parts = F.array(
         customer_id, product_id, product_name, category,
         quantity.cast("int").cast("string"),
-        F.format_string("%.2f", unit_price),
-        F.format_string("%.4f", discount),
+        F.call_function("format_number", unit_price, F.lit("0.00")),
+        F.call_function("format_number", discount, F.lit("0.0000")),
         F.date_format(transaction_date, "yyyy-MM-dd HH:mm:ss"),
         region,
     )

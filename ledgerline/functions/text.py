@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 UNICODE_WHITESPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
                       "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
                       "\u2028\u2029\u202f\u205f\u3000")
-_INNER_WHITESPACE = r"(?U)\s+"
 
 
 def strip_unicode(c: Column) -> Column:
@@ -29,20 +28,6 @@ def clean_text(c: Column) -> Column:
     return F.when(stripped != "", stripped)
 
 
-def collapse_whitespace(c: Column) -> Column:
-    """Turn every run of inner white space into one space."""
-    return F.regexp_replace(c, _INNER_WHITESPACE, " ")
-
-
-def trim_spaces(c: Column) -> Column:
-    """Remove ordinary spaces (U+0020 only) at both ends."""
-    return F.trim(c)
-
-
 def title_case(c: Column) -> Column:
     """First letter of each space-separated word upper case, the rest lower."""
     return F.initcap(c)
-
-
-def blank_to_null(c: Column) -> Column:
-    return F.when(c != "", c)

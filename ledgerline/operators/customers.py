@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import parse_join_date
-from ..session import spread_for_cpu
+from ..functions.payloads import is_json_object, numbers_as_text
+from ..session import spread_for_parsing
 
 #: Reasons, in the order they are tested; only the first that applies is given.
 ERR_POINTS = "Invalid loyalty_points type/value"
@@ -34,8 +35,7 @@ PACKAGE_NAME = "LoadCustomers"
 ERROR_MESSAGE_LIMIT = 2000
 
 _TEXT_FIELDS = ("customer_id", "customer_name", "email", "region", "join_date")
-_PAYLOAD = T.StructType([T.StructField(n, T.StringType()) for n in _TEXT_FIELDS + ("loyalty_points",)]
-                        + [T.StructField("_corrupt", T.StringType())])
+_PAYLOAD = T.StructType([T.StructField(n, T.StringType()) for n in _TEXT_FIELDS + ("loyalty_points",)])
 _POINTS = T.StructType([T.StructField("loyalty_points", T.LongType())])
 
 RECORD_COLUMNS = ["source_file", "row_num", "customer_id", "customer_name", "email", "region",
@@ -55,10 +55,9 @@ def parse_customer_payloads(feed: DataFrame) -> DataFrame:
     as an integer ("12", 1.0, 1e2, true, containers, beyond 64 bits) is invalid.
     Missing or null points are valid and count as 0.
     """
-    j = F.from_json("payload", _PAYLOAD, {"columnNameOfCorruptRecord": "_corrupt"})
+    j = F.from_json(numbers_as_text(F.col("payload")), _PAYLOAD)
     p = F.from_json("payload", _POINTS)
     parsed = feed.select("*", j.alias("_j"), p.alias("_p"))
-    not_object = F.from_json(F.col("payload"), "map<string,string>").isNull()
     as_text = F.col("_j.loyalty_points")
     as_long = F.col("_p.loyalty_points")
     invalid = as_text.isNotNull() & as_long.isNull()
@@ -70,7 +69,7 @@ def parse_customer_payloads(feed: DataFrame) -> DataFrame:
          .otherwise(F.coalesce(as_long, F.lit(0).cast("bigint"))).alias("loyalty_points"),
         invalid.alias("points_invalid"),
         F.substring("payload", 1, RAW_LIMIT).alias("raw_record"),
-        F.when(F.col("_j._corrupt").isNotNull(), ~not_object).otherwise(F.lit(True)).alias("payload_ok"),
+        is_json_object(F.col("payload")).alias("payload_ok"),
     )
 
 
@@ -233,7 +232,7 @@ def plan_customer_files(judged: DataFrame, clock: dt.datetime, run_prefix: str)
 
 
 def judge_customer_feed(feed: DataFrame) -> DataFrame:
-    return clean_customers(parse_customer_payloads(spread_for_cpu(feed)))
+    return clean_customers(parse_customer_payloads(spread_for_parsing(feed)))
 
 
 def replay_customer_feed(judged: DataFrame, files: DataFrame, state: dict[str, DataFrame],
@@ -291,7 +290,7 @@ def replay_customer_feed(judged: DataFrame, files: DataFrame, state: dict[str, D
 
     runs = (stats.filter("attempted")
             .select("run_id", "source_file", F.col("clock").alias("started_at"),
-                    F.col("clock").alias("finished_at"),
+                    F.greatest("clock", F.lit(dt.datetime.now(dt.timezone.utc))).alias("finished_at"),
                     F.when(F.col("loaded"), F.lit("SUCCESS")).otherwise(F.lit("FAILED")).alias("status"),
                     F.col("rows_read").cast("bigint").alias("rows_read"), counter("rows_rejected"),
                     counter("rows_staged"), counter("customers_merged"),

@@ -31,7 +31,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import spread_for_cpu
+from ..session import spread_for_parsing
 from .sales_records import (MSG_DUPLICATE, judge_rules, parse_sale_payloads, price_sales,
                             type_sales)
 
@@ -74,7 +74,7 @@ class FeedLoad:
 
 def judge_feed(feed: DataFrame) -> DataFrame:
     """Parse, clean, type, apply rules 1-11 and price every feed record."""
-    typed = type_sales(parse_sale_payloads(spread_for_cpu(feed)))
+    typed = type_sales(parse_sale_payloads(spread_for_parsing(feed)))
     priced = price_sales(judge_rules(typed))
     return priced.select(
         "source_file", "row_num", "arrived_at", "payload_ok", "discount_present",
@@ -90,53 +90,56 @@ def _micros(ts: dt.datetime) -> int:
     return int(ts.timestamp() * 1_000_000)
 
 
-def plan_files(judged: DataFrame, clock: dt.datetime, run_prefix: str,
-               run_id: str | None = None) -> DataFrame:
-    """One row per file in arrival order, with its run id, clock and fate.
+def order_files(feed: DataFrame, clock: dt.datetime, run_prefix: str,
+                run_id: str | None = None) -> DataFrame:
+    """One row per file in arrival order, with its run id and clock.  The window spans one row per file."""
+    rid = (F.lit(run_id) if run_id is not None else
+           F.concat(F.lit(run_prefix), F.lit("_"), F.lpad(F.col("seq").cast("string"), 7, "0")))
+    return (feed.groupBy("source_file").agg(F.min("arrived_at").alias("arrived_at"))
+            .withColumn("seq", F.row_number().over(Window.orderBy("arrived_at", "source_file")))
+            .withColumn("run_id", rid)
+            .withColumn("clock", F.timestamp_micros(F.lit(_micros(clock)) + F.col("seq") - 1)))
+
+
+def plan_files(judged: DataFrame, order: DataFrame) -> DataFrame:
+    """The ordered files with their counts and fate.
 
     Files after the first one holding a payload that is not a JSON object are
     not attempted; that file itself is attempted and fails.  ``row_offset`` is
     the number of row positions in earlier files, used to number rejects.
     The windows here span one row per file, not per record.
     """
-    files = (judged.groupBy("source_file")
-             .agg(F.min("arrived_at").alias("arrived_at"),
-                  F.count(F.lit(1)).alias("rows_extracted"),
-                  F.max("row_num").alias("max_row"),
-                  F.count_if(~F.col("payload_ok")).alias("bad_payloads"),
-                  F.min(F.when(~F.col("payload_ok"), F.col("row_num"))).alias("first_bad_row"),
-                  F.count_if(~F.col("discount_present")).alias("missing_discounts")))
-    order = Window.orderBy("arrived_at", "source_file")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    files = (files.withColumn("seq", F.row_number().over(order))
-             .withColumn("row_offset", F.coalesce(F.sum("max_row").over(before), F.lit(0)).cast("bigint")))
+    counts = (judged.groupBy("source_file")
+              .agg(F.count(F.lit(1)).alias("rows_extracted"),
+                   F.max("row_num").alias("max_row"),
+                   F.count_if(~F.col("payload_ok")).alias("bad_payloads"),
+                   F.min(F.when(~F.col("payload_ok"), F.col("row_num"))).alias("first_bad_row"),
+                   F.count_if(~F.col("discount_present")).alias("missing_discounts")))
+    before = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     fail_seq = F.min(F.when(F.col("bad_payloads") > 0, F.col("seq"))).over(Window.partitionBy())
-    base = _micros(clock)
-    rid = (F.lit(run_id) if run_id is not None else
-           F.concat(F.lit(run_prefix), F.lit("_"), F.lpad(F.col("seq").cast("string"), 7, "0")))
-    return (files.withColumn("fail_seq", fail_seq)
+    message = (F.when(F.col("first_bad_row") == 0, F.lit("file is not a JSON array: "))
+               .otherwise(F.concat(F.lit("payload is not a JSON object at row "),
+                                   F.col("first_bad_row").cast("string"), F.lit(" of "))))
+    return (order.join(counts, "source_file")
+            .withColumn("row_offset", F.coalesce(F.sum("max_row").over(before), F.lit(0)).cast("bigint"))
+            .withColumn("fail_seq", fail_seq)
             .withColumn("attempted", F.col("fail_seq").isNull() | (F.col("seq") <= F.col("fail_seq")))
             .withColumn("loaded", F.col("fail_seq").isNull() | (F.col("seq") < F.col("fail_seq")))
-            .withColumn("run_id", rid)
-            .withColumn("clock", F.timestamp_micros(F.lit(base) + F.col("seq") - 1))
             .withColumn("error_message", F.when(
                 F.col("bad_payloads") > 0,
-                F.substring(F.concat(F.lit("payload is not a JSON object at row "),
-                                     F.col("first_bad_row").cast("string"), F.lit(" of "),
-                                     F.col("source_file")), 1, ERROR_MESSAGE_LIMIT)))
+                F.substring(F.concat(message, F.col("source_file")), 1, ERROR_MESSAGE_LIMIT)))
             .drop("fail_seq"))
 
 
-def running_rows(files: DataFrame) -> DataFrame:
-    """Run log rows marking the attempted files as RUNNING."""
-    return (files.filter("attempted")
-            .select("run_id", "source_file", F.col("clock").alias("started_at"),
-                    F.lit(None).cast("timestamp").alias("finished_at"),
-                    F.lit("RUNNING").alias("status"),
-                    *[F.lit(None).cast("bigint").alias(c) for c in
-                      ("rows_extracted", "rows_rejected", "rows_inserted", "rows_updated",
-                       "rows_skipped")],
-                    F.lit(None).cast("string").alias("error_message")))
+def running_rows(order: DataFrame) -> DataFrame:
+    """Run log rows marking the files as RUNNING."""
+    return order.select("run_id", "source_file", F.col("clock").alias("started_at"),
+                        F.lit(None).cast("timestamp").alias("finished_at"),
+                        F.lit("RUNNING").alias("status"),
+                        *[F.lit(None).cast("bigint").alias(c) for c in
+                          ("rows_extracted", "rows_rejected", "rows_inserted", "rows_updated",
+                           "rows_skipped")],
+                        F.lit(None).cast("string").alias("error_message"))
 
 
 def _stored_as_records(fact: DataFrame) -> DataFrame:
@@ -237,25 +240,16 @@ def merge_by_key(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(updates.select(*cols))
 
 
-def replay_sales_feed(feed: DataFrame, state: dict[str, DataFrame], clock: dt.datetime,
-                      materialize: Materialize, run_prefix: str | None = None,
-                      run_id: str | None = None, stored_mark: dt.datetime | None = None,
-                      reject_base: int = 0, files: DataFrame | None = None,
-                      judged: DataFrame | None = None) -> FeedLoad:
-    """Load every file of ``feed`` in arrival order on top of ``state``.
+def replay_sales_feed(judged: DataFrame, files: DataFrame, state: dict[str, DataFrame],
+                      materialize: Materialize, stored_mark: dt.datetime | None = None,
+                      reject_base: int = 0) -> FeedLoad:
+    """Load the judged files in arrival order on top of ``state``.
 
     ``state`` holds fact_sales, dim_product, dim_customer, etl_watermark,
-    etl_run_log and rejected_records.  ``clock`` is the run clock of the first
-    file; later files get successive microseconds.  ``stored_mark`` and
+    etl_run_log and rejected_records.  ``judged`` and ``files`` come from
+    :func:`judge_feed` and :func:`plan_files`.  ``stored_mark`` and
     ``reject_base`` are the stored high-water mark and greatest reject id.
-    ``judged`` and ``files`` may be passed when the caller already wrote them.
     """
-    if run_prefix is None:
-        run_prefix = clock.strftime("%Y%m%d_%H%M%S") + f"{clock.microsecond // 1000:03d}"
-    if judged is None:
-        judged = materialize(judge_feed(feed), "judged")
-    if files is None:
-        files = materialize(plan_files(judged, clock, run_prefix, run_id), "files")
     loaded = files.filter("loaded").select("source_file", "seq", "run_id", "clock", "row_offset")
 
     records = judged.join(loaded, "source_file")
@@ -296,7 +290,8 @@ def replay_sales_feed(feed: DataFrame, state: dict[str, DataFrame], clock: dt.da
                          .agg(F.count(F.lit(1)).alias("rows_rejected")))
     order = Window.orderBy("seq")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    mark0 = F.lit(stored_mark).cast("timestamp_ntz") if stored_mark is not None else F.lit(None).cast("timestamp_ntz")
+    # As text: a zoneless time given as a Python value would be shifted by the zone of this machine.
+    mark0 = F.lit(stored_mark.isoformat(sep=" ") if stored_mark else None).cast("timestamp_ntz")
     stats = (files.join(per_file, "source_file", "left").join(rejected_per_file, "source_file", "left")
              .na.fill(0, ["rows_inserted", "rows_updated", "rows_skipped", "rows_rejected"]))
     loaded_max = F.max(F.when(F.col("loaded"), F.col("file_max"))).over(upto)
@@ -317,7 +312,7 @@ def replay_sales_feed(feed: DataFrame, state: dict[str, DataFrame], clock: dt.da
 
     runs = (stats.filter("attempted")
             .select("run_id", "source_file", F.col("clock").alias("started_at"),
-                    F.col("clock").alias("finished_at"), status.alias("status"),
+                    F.greatest("clock", F.lit(dt.datetime.now(dt.timezone.utc))).alias("finished_at"), status.alias("status"),
                     counter("rows_extracted").alias("rows_extracted"),
                     counter("rows_rejected").alias("rows_rejected"),
                     counter("rows_inserted").alias("rows_inserted"),

@@ -44,20 +44,19 @@ def publish_length_check(tables: dict[str, DataFrame], limits=PUBLISH_LIMITS) ->
     out = []
     for table in dict.fromkeys(t for t, _, _ in limits):
         checks = [(c, n) for t, c, n in limits if t == table]
-        df = tables[table]
-        aggs = []
-        for c, n in checks:
-            aggs += [F.max(F.length(c)).alias(f"{c}__max"),
-                     F.count_if(F.length(c) > n).alias(f"{c}__bad")]
-        agg = df.agg(*aggs)
-        for c, n in checks:
-            out.append(agg.select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                                  F.lit(n).cast("int").alias("char_limit"),
-                                  F.col(f"{c}__max").cast("int").alias("max_length"),
-                                  F.col(f"{c}__bad").cast("bigint").alias("violations")))
+        out.append(_one_row_each(tables[table], [F.struct(
+            F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
+            F.lit(n).cast("int").alias("char_limit"),
+            F.max(F.length(c)).cast("int").alias("max_length"),
+            F.count_if(F.length(c) > n).cast("bigint").alias("violations")) for c, n in checks]))
     return _union(out)
 
 
+def _one_row_each(df: DataFrame, results: list[Column]) -> DataFrame:
+    """Several results of one aggregation over the whole table, as a row each."""
+    return df.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+
 def _any_null(cols) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
@@ -65,25 +64,21 @@ def _any_null(cols) -> Column:
 def store_constraint_check(fact: DataFrame, product: DataFrame, run_log: DataFrame) -> DataFrame:
     """Rows breaking each NOT NULL and CHECK rule of the star.  A NULL value only
     breaks the required-column rules."""
-    f = fact.agg(
-        F.count_if(_any_null(FACT_REQUIRED)).alias("fact_required"),
-        F.count_if(F.col("quantity") <= 0).alias("fact_quantity"),
-        F.count_if(F.col("unit_price") <= 0).alias("fact_unit_price"),
-        F.count_if((F.col("discount") < 0) | (F.col("discount") > 1)).alias("fact_discount"),
-        F.count_if(~F.col("region").isin(*SALE_REGIONS)).alias("fact_region"))
-    p = product.agg(
-        F.count_if(_any_null(PRODUCT_REQUIRED)).alias("product_required"),
-        F.count_if(F.col("list_price") <= 0).alias("product_list_price"))
-    r = run_log.agg(F.count_if(~F.col("status").isin(*RUN_STATUSES)).alias("run_status"))
-    rows = []
-    for df, table, names in ((f, "fact_sales", ("fact_required", "fact_quantity", "fact_unit_price",
-                                                  "fact_discount", "fact_region")),
-                             (p, "dim_product", ("product_required", "product_list_price")),
-                             (r, "etl_run_log", ("run_status",))):
-        for n in names:
-            rows.append(df.select(F.lit(n).alias("constraint_name"), F.lit(table).alias("table_name"),
-                                  F.col(n).cast("bigint").alias("violations")))
-    return _union(rows)
+    rules = (
+        (fact, "fact_sales", {
+            "fact_required": _any_null(FACT_REQUIRED),
+            "fact_quantity": F.col("quantity") <= 0,
+            "fact_unit_price": F.col("unit_price") <= 0,
+            "fact_discount": (F.col("discount") < 0) | (F.col("discount") > 1),
+            "fact_region": ~F.col("region").isin(*SALE_REGIONS)}),
+        (product, "dim_product", {
+            "product_required": _any_null(PRODUCT_REQUIRED),
+            "product_list_price": F.col("list_price") <= 0}),
+        (run_log, "etl_run_log", {"run_status": ~F.col("status").isin(*RUN_STATUSES)}))
+    return _union([_one_row_each(df, [F.struct(
+        F.lit(name).alias("constraint_name"), F.lit(table).alias("table_name"),
+        F.count_if(broken).cast("bigint").alias("violations")) for name, broken in checks.items()])
+        for df, table, checks in rules])
 
 
 def key_check(df: DataFrame, table: str, key: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.money import percent_change, percent_of, sum_cents
+from ..functions.money import mean_amount, percent_change, percent_of, sum_cents
 
 HIGH_VALUE_THRESHOLD = 1000
 
@@ -123,13 +123,13 @@ def dashboard_kpis(fact: DataFrame, customers: DataFrame,
     folded into one, so no join is needed.
     """
     sales = fact.agg(
-        F.sum(F.col("net_amount").cast("decimal(18,2)")).alias("net"),
+        sum_cents(F.col("net_amount")).alias("net"),
         F.count_distinct("transaction_id").alias("transactions"),
         F.count_if(F.col("net_amount") > threshold).alias("over"),
         F.lit(None).cast("bigint").alias("customers"),
         F.lit(None).cast("bigint").alias("points"))
     people = customers.agg(
-        F.lit(None).cast("decimal(28,2)").alias("net"),
+        F.lit(None).cast("decimal(38,2)").alias("net"),
         F.lit(None).cast("bigint").alias("transactions"),
         F.lit(None).cast("bigint").alias("over"),
         F.count_distinct("customer_id").alias("customers"),
@@ -139,8 +139,7 @@ def dashboard_kpis(fact: DataFrame, customers: DataFrame,
     return agg.select(
         _money(F.coalesce(F.col("net"), F.lit(0))).alias("total_sales"),
         F.col("transactions").cast("bigint").alias("transactions"),
-        F.round(F.try_divide(F.col("net"), F.col("transactions").cast("decimal(20,0)")), 2)
-         .cast("double").alias("average_sale"),
+        mean_amount(F.col("net"), F.col("transactions")).alias("average_sale"),
         F.col("over").cast("bigint").alias("transactions_over_1000"),
         F.col("customers").cast("bigint").alias("total_customers"),
         F.coalesce(F.col("points"), F.lit(0)).cast("bigint").alias("total_loyalty_points"))

@@ -15,9 +15,10 @@ from pyspark.sql import types as T
 from ..functions.dates import parse_sales_date
 from ..functions.hashing import sale_row_hash
 from ..functions.money import round_cents
+from ..functions.payloads import is_json_object, numbers_as_text
 from .pricing import derive_amounts
 from ..functions.text import clean_text, strip_unicode, title_case
-from ..session import spread_for_cpu
+from ..session import spread_for_parsing
 
 #: Valid sale regions, exact case after title-casing.
 SALE_REGIONS = ("North", "South", "East", "West")
@@ -53,9 +54,7 @@ SALE_PAYLOAD_SCHEMA = T.StructType([
     T.StructField("discount", T.StringType()),
     T.StructField("date", T.StringType()),
     T.StructField("region", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
 ])
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
 
 RAW_COLUMNS = ["source_file", "row_num", "transaction_id", "customer_id", "product_id",
                "product_name", "product_category", "product_price", "quantity", "discount",
@@ -83,12 +82,10 @@ def to_number(c: Column) -> Column:
 def parse_sale_payloads(feed: DataFrame) -> DataFrame:
     """One row per feed row with every sale field as raw text.
 
-    Adds ``payload_ok``: false when the payload is not a JSON object.  The map
-    re-parse that decides it runs only for the rare rows the first parse flags.
+    Adds ``payload_ok``: false when the payload is not a JSON object.
     """
-    j = F.from_json("payload", SALE_PAYLOAD_SCHEMA, _JSON_OPTIONS)
+    j = F.from_json(numbers_as_text(F.col("payload")), SALE_PAYLOAD_SCHEMA)
     parsed = feed.select("*", j.alias("_j"))
-    not_object = F.from_json(F.col("payload"), "map<string,string>").isNull()
     return parsed.select(
         "source_file", "row_num",
         *([c for c in feed.columns if c not in ("source_file", "row_num", "payload")]),
@@ -104,8 +101,7 @@ def parse_sale_payloads(feed: DataFrame) -> DataFrame:
         F.col("_j.region").alias("region"),
         F.col("_j.discount").isNotNull().alias("discount_present"),
         F.col("payload").alias("raw_payload"),
-        F.when(F.col("_j._corrupt").isNotNull(), ~not_object)
-         .otherwise(F.lit(True)).alias("payload_ok"),
+        is_json_object(F.col("payload")).alias("payload_ok"),
     )
 
 
@@ -158,7 +154,7 @@ def rule_failures(typed: DataFrame) -> Column:
         (price.isNull() | (round_cents(price) <= 0), MSG_BAD_PRICE),
         # A quantity too large for an integer cannot be stored either.
         (qty.isNull() | (qty <= 0) | (qty > MAX_QUANTITY), MSG_BAD_QUANTITY),
-        (qty.isNotNull() & (qty != F.floor(qty)), MSG_FRACTIONAL_QUANTITY),
+        (qty.isNotNull() & (qty % 1 != 0), MSG_FRACTIONAL_QUANTITY),
         (F.col("discount_present") & (disc.isNull() | (disc < 0) | (disc > 1)), MSG_BAD_DISCOUNT),
         (F.col("transaction_date").isNull(), MSG_BAD_DATE),
         (F.col("region").isNull() | ~F.col("region").isin(*SALE_REGIONS), MSG_BAD_REGION),
@@ -214,7 +210,7 @@ def typed_sales_records(feed: DataFrame) -> DataFrame:
 
 def judged_sales(feed: DataFrame) -> DataFrame:
     """Typed records with ``reject_reason`` from all twelve rules and the raw payload."""
-    typed = type_sales(fail_on_bad_payload(parse_sale_payloads(spread_for_cpu(feed))))
+    typed = type_sales(fail_on_bad_payload(parse_sale_payloads(spread_for_parsing(feed))))
     return flag_duplicates(judge_rules(typed))
 
 

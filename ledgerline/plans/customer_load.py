@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import customers as C
+from ..run_ids import new_run_prefix
 from ..session import prepare, scratch_path
 from ..sources.tables import read_table
 from ..store import Store
@@ -29,7 +30,7 @@ def load_customer_files(store: Store, feed: DataFrame, clock: dt.datetime | None
     """
     prepare(store.spark)
     clock = clock or _now()
-    prefix = clock.strftime("%Y%m%d%H%M%S")
+    prefix = new_run_prefix(clock)
     state = {name: store.read(name) for name in CUSTOMER_TABLES}
     base = state["customer_errors"].agg(F.max("error_id")).collect()[0][0] or 0
     judged = store.materialize(C.judge_customer_feed(feed), "customer_judged")

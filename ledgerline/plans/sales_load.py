@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from ..operators import reports as R
 from ..operators.feed_load import (ERROR_MESSAGE_LIMIT, PIPELINE_NAME, FeedLoad,
-                                   fact_rows_for_months, judge_feed, plan_files,
-                                   replay_sales_feed, running_rows, touched_months)
+                                   fact_rows_for_months, final_facts, judge_feed, order_files,
+                                   plan_files, replay_sales_feed, running_rows, touched_months)
+from ..operators.quality import key_check, store_constraint_check
+from ..run_ids import new_run_prefix
 from ..session import prepare, scratch_path
 from .sales_records import PRICED_RECORDS_CTE
 from ..sources.reject_export import export_rejects, read_rejects
@@ -43,32 +45,56 @@ def _max_id(df: DataFrame, col: str) -> int:
     return int(value) if value is not None else 0
 
 
+class FeedFileError(ValueError):
+    """A feed file could not be loaded; the files before it were, and its run is logged as FAILED."""
+
+
+class BrokenConstraint(ValueError):
+    """The load would write rows that break a rule of the star; nothing was written."""
+
+
+def _check_changes(load: FeedLoad) -> None:
+    """Refuse new or changed facts that break a rule of the star, and products they would leave invalid."""
+    changed = final_facts(load.labeled.filter("NOT is_stored"))
+    found = (store_constraint_check(changed, load.dim_product, load.etl_run_log).filter("violations > 0")
+             .select("constraint_name", "violations").collect())
+    keys = key_check(changed, "fact_sales", "transaction_id").collect()[0]
+    if found or keys["duplicate_keys"]:
+        broken = [f"{r.constraint_name}: {r.violations} rows" for r in found]
+        if keys["duplicate_keys"]:
+            broken.append(f"fact_key: {keys['duplicate_keys']} repeated ids")
+        raise BrokenConstraint("; ".join(broken))
+
+
 def load_sales_files(store: Store, feed: DataFrame, clock: dt.datetime | None = None,
                      run_id: str | None = None, export_path: str | None = None,
-                     commit: bool = True, batch_key: str | None = None) -> FeedLoad:
+                     commit: bool = True, received: DataFrame | None = None) -> FeedLoad:
     """Load the files of ``feed`` in arrival order, one run each, and commit.
 
     ``run_id`` names the run when exactly one file is loaded; otherwise run ids
-    are the clock as ``yyyyMMdd_HHmmssSSS`` followed by the file's position.
-    Rejects are exported as CSV to ``export_path`` before the commit.
-    ``batch_key`` is recorded with the commit so that a replayed stream batch
-    can be recognised and skipped.
+    are the job's prefix followed by the file's position.  Rejects are exported
+    as CSV to ``export_path`` before the commit.  ``received`` (source_file,
+    file_path, modified_at) tells where the files came from; those that were
+    loaded are noted in the same commit.
+
+    A file that cannot be loaded raises :class:`FeedFileError` after the files
+    before it were committed.
     """
     prepare(store.spark)
     clock = clock or _now()
+    prefix = new_run_prefix(clock)
     state = {name: store.read(name) for name in STAR_TABLES}
-    mark = _stored_mark(state["etl_watermark"])
-    reject_base = _max_id(state["rejected_records"], "reject_id")
-    prefix = clock.strftime("%Y%m%d_%H%M%S") + f"{clock.microsecond // 1000:03d}"
-    judged = store.materialize(judge_feed(feed), "judged")
-    files = store.materialize(plan_files(judged, clock, prefix, run_id), "files")
+    order = store.materialize(order_files(feed, clock, prefix, run_id), "files")
     if commit:
-        log = state["etl_run_log"].join(running_rows(files).select("run_id"), "run_id", "left_anti")
-        store.commit({"etl_run_log": log.unionByName(running_rows(files))}, run_id=prefix)
+        store.commit({"etl_run_log": _replace_runs(state["etl_run_log"], running_rows(order))}, run_id=prefix)
     try:
-        result = replay_sales_feed(feed, state, clock, store.materialize, run_prefix=prefix,
-                                   run_id=run_id, stored_mark=mark, reject_base=reject_base,
-                                   files=files, judged=judged)
+        judged = store.materialize(judge_feed(feed), "judged")
+        files = store.materialize(plan_files(judged, order), "file_plan")
+        result = replay_sales_feed(judged, files, state, store.materialize,
+                                   stored_mark=_stored_mark(state["etl_watermark"]),
+                                   reject_base=_max_id(state["rejected_records"], "reject_id"))
+        if commit:
+            _check_changes(result)
         if export_path:
             export_rejects(result.new_rejects, export_path)
         if commit:
@@ -77,20 +103,27 @@ def load_sales_files(store: Store, feed: DataFrame, clock: dt.datetime | None =
             fact = fact_rows_for_months(store.read_parts("fact_sales", months), result, months)
             others = {k: v for k, v in result.tables().items()
                       if k not in ("fact_sales", "rejected_records")}
-            store.commit(others, run_id=prefix, batch_key=batch_key,
-                         parts={"fact_sales": (fact, months)},
-                         appends={"rejected_records": result.appended_rejects()})
-        return result
+            appends = {"rejected_records": result.appended_rejects()}
+            if received is not None:
+                loaded = result.files.filter("loaded").select("source_file", "run_id")
+                appends["loaded_files"] = received.join(loaded, "source_file")
+            store.commit(others, run_id=prefix, parts={"fact_sales": (fact, months)}, appends=appends)
     except Exception as exc:
         if commit:
-            message = str(exc)[:ERROR_MESSAGE_LIMIT]
-            failed = (running_rows(files)
+            failed = (running_rows(order)
                       .withColumn("status", F.lit("FAILED"))
                       .withColumn("finished_at", F.lit(_now()).cast("timestamp"))
-                      .withColumn("error_message", F.lit(message)))
-            log = state["etl_run_log"].join(failed.select("run_id"), "run_id", "left_anti")
-            store.commit({"etl_run_log": log.unionByName(failed)}, run_id=prefix)
+                      .withColumn("error_message", F.lit(str(exc)[:ERROR_MESSAGE_LIMIT])))
+            store.commit({"etl_run_log": _replace_runs(state["etl_run_log"], failed)}, run_id=prefix)
         raise
+    if commit:
+        for row in result.files.filter("attempted AND NOT loaded").select("error_message").collect():
+            raise FeedFileError(row.error_message)
+    return result
+
+
+def _replace_runs(log: DataFrame, runs: DataFrame) -> DataFrame:
+    return log.join(runs.select("run_id"), "run_id", "left_anti").unionByName(runs)
 
 
 # -- queries over a folder of tables --------------------------------------------------

@@ -43,6 +43,9 @@ ETL_RUN_LOG = _struct(
 REJECTED_RECORDS = _struct(("reject_id", L), ("load_run_id", S), ("transaction_id", S),
                            ("reject_reason", S), ("raw_payload", S), ("rejected_at", TS))
 
+#: Feed files that a stream has loaded.
+LOADED_FILES = _struct(("file_path", S), ("modified_at", TS), ("source_file", S), ("run_id", S))
+
 CUSTOMER_MASTER = _struct(("customer_id", S), ("customer_name", S), ("email", S),
                           ("region", S), ("join_date", DATE), ("loyalty_points", L),
                           ("loaded_at", TS))
@@ -89,6 +92,7 @@ TABLES: dict[str, tuple[T.StructType, str | None]] = {
     "etl_watermark": (ETL_WATERMARK, "pipeline_name"),
     "etl_run_log": (ETL_RUN_LOG, "run_id"),
     "rejected_records": (REJECTED_RECORDS, "reject_id"),
+    "loaded_files": (LOADED_FILES, None),
     "customer_master": (CUSTOMER_MASTER, "customer_id"),
     "customer_errors": (CUSTOMER_ERRORS, "error_id"),
     "customer_staging": (CUSTOMER_STAGING, None),

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs need for correct results: zoneless business times are parsed
 #: and formatted in UTC, and adaptive execution re-plans joins and skewed shuffles.
@@ -80,15 +80,11 @@ def local_dir(path: str) -> str:
     return os.path.abspath(path)
 
 
-def spread_for_cpu(df):
-    """Spread a DataFrame over all cores before CPU-heavy row work (JSON parsing).
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread a feed over the partitions that ``spark.ledgerline.parse.partitions`` names before it is parsed.
 
-    A small input read from one Parquet row group is a single task; a
-    round-robin repartition then lets every core parse.  An input that already
-    has at least as many partitions as the cluster has cores (any large feed)
-    is returned unchanged, so no shuffle is added at scale.
+    Unset, the feed keeps the partitions it was read in.  The setting helps where a feed comes as one small file, whose
+    parsing would otherwise keep one core busy.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    partitions = df.sparkSession.conf.get("spark.ledgerline.parse.partitions", None)
+    return df.repartition(int(partitions)) if partitions else df

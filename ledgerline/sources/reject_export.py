@@ -12,24 +12,13 @@ _CSV = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8",
         "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-#: Rows per exported file before a run's rejects are split over several files.
-ROWS_PER_FILE = 1_000_000
+def export_rejects(rejects: DataFrame, path: str) -> None:
+    """Write ``rejects`` as one CSV file per run under ``path/load_run_id=<run id>/``, in reject order.
 
-
-def export_rejects(rejects: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write ``rejects`` as CSV under ``path/load_run_id=<run id>/``.
-
-    Rows are range-partitioned by (run id, reject id) into about one partition
-    per ``rows_per_file`` rows: every run smaller than that is written as one
-    file, while a very large run is spread over several tasks and files instead
-    of piling up in one.  Runs without rejects get no folder.
+    A run is one source file, so no task gets more rows than a feed file holds.  Runs without rejects get no folder.
     """
-    total = rejects.count()
-    if total == 0:
-        return
-    n = max(1, -(-total // rows_per_file))
     (rejects.select("load_run_id", "reject_id", *EXPORT_COLUMNS)
-     .repartitionByRange(n, "load_run_id", "reject_id")
+     .repartition("load_run_id")
      .sortWithinPartitions("load_run_id", "reject_id")
      .drop("reject_id")
      .write.mode("append").partitionBy("load_run_id").options(**_CSV).csv(path))

@@ -17,8 +17,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
                          for f in schema.fields if f.name in present])
     return df
-
-
-def snapshot(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Read several tables of one folder."""
-    return [read_table(spark, folder, n) for n in names]

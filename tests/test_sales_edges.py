@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.hashing import sale_row_hash
 from ledgerline.operators import sales_records as SR
-from ledgerline.plans.sales_load import load_sales_files
+from ledgerline.plans.sales_load import FeedFileError, load_sales_files
 from ledgerline.store import Store
 
 T0 = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
@@ -157,11 +157,12 @@ def test_empty_and_all_invalid_files_succeed(spark, tmp_path):
 
 def test_bad_payload_stops_the_feed(spark, tmp_path):
     store = _store(spark, tmp_path)
-    load_sales_files(store, feed(spark, [
-        ("a.json", [sale()]),
-        ("b.json", [sale(tid="T2"), "[1, 2]"]),
-        ("c.json", [sale(tid="T3")]),
-    ]))
+    with pytest.raises(FeedFileError, match="b.json"):
+        load_sales_files(store, feed(spark, [
+            ("a.json", [sale()]),
+            ("b.json", [sale(tid="T2"), "[1, 2]"]),
+            ("c.json", [sale(tid="T3")]),
+        ]))
     assert {r.transaction_id for r in store.read("fact_sales").collect()} == {"T1"}
     runs = {r.source_file: (r.status, r.error_message) for r in store.read("etl_run_log").collect()}
     assert runs["a.json"][0] == "SUCCESS"
