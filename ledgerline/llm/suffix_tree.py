@@ -1,13 +1,13 @@
-"""Text probabilities by a probabilistic suffix tree over the letters of words.
+"""Text probabilities by a probabilistic suffix tree over words.
 
-A text is its words in order and then one end.  The model spells every word byte by byte; the next byte's
-distribution depends on the longest context (the bytes before it in the word, its start included) that the tree
-holds.  Words seen in training also count whole: DISCOUNT of each one's occurrences goes to the spelling model, which
-shares it among all words, seen or not; that model learns from each distinct word once.  A context is in the tree if its next-byte distribution diverges enough from that of its own suffix, and so
-are its suffixes.  Distributions are smoothed with those of the shorter context, down to all 256 bytes.
+A text is its words in order and then one end.  The chance of each depends on the longest context before it that the
+tree holds: two words, one or none.  A context is in the tree if the words seen after it diverge enough from those after
+its own suffix.  Contexts of two words are examined where they make up a given share of the corpus.  Every distribution is
+smoothed with that of the shorter context, down to add-one word frequencies, which leave one unseen word's chance to
+each unseen word.
 
-A word's probability does not depend on its text, so each distinct word is scored once.  Texts are read once, in
-chunks that list their distinct words; the words' counts and probabilities come back to the chunks that asked.
+The tree is tables of counts that grow with the corpus; Spark joins them.  Texts are read in chunks that list their distinct steps
+(a word after its context), so a step is scored once and its chance comes back to the chunks that asked.
 """
 
 from __future__ import annotations
@@ -15,208 +15,133 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .tables import saved
-from .words import words_of
-
-#: Longest context in bytes; marks for a word's start and end, and for a text's end (bytes that no word holds).
-DEPTH, EDGE, TEXT_END = 5, 32, 10
-#: How much a shorter context's distribution counts beside a context's own observations.
-SHORTER = 2.0
-#: Part of a known word's count that is left to the spelling model.
-DISCOUNT = 0.75
-
-_CHUNK = "chunk long, doc_ids array<long>, trained array<boolean>, ends array<long>, places binary, words array<binary>, counts array<long>"
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per batch of texts: distinct words with their counts in the texts to learn from, and each text's words."""
-    for number, batch in enumerate(b for b in batches if b.num_rows):
-        trained = batch.column("trained").to_numpy(zero_copy_only=False)
-        keys, spelt, ends = [], [], [0]
-        for words in words_of(batch.column("text")):
-            found, first = np.unique(words.key, return_index=True)
-            text = words.text.tobytes()
-            spelt.append((found, [text[a:b] for a, b in zip(words.start[first].tolist(), words.end[first].tolist())]))
-            keys.append(words.key)
-            ends += (words.bounds[1:] + ends[-1]).tolist()
-        distinct, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        names = dict(zip(np.concatenate([k for k, _ in spelt]).tolist(), (w for _, ws in spelt for w in ws)))
-        weight = np.repeat(trained, np.diff(ends))
-        row = {"chunk": TaskContext.get().partitionId() << 32 | number, "doc_ids": batch.column("doc_id").to_pylist(), "trained": trained.tolist(), "ends": ends[1:],
-               "places": place.astype("<u4").tobytes(), "words": [names[k] for k in distinct.tolist()], "counts": np.bincount(place, weight, len(distinct)).astype(int)}
-        kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64())]
-        yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds)], list(row))
-
-
-def _steps(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every byte that spells the words, end marks included: the 5 bytes before it, how many of them count, the byte, its word."""
-    offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
-    data = np.frombuffer(words.buffers()[2], np.uint8)[offsets[0]:offsets[-1]] if offsets[-1] > offsets[0] else np.zeros(0, np.uint8)
-    size = np.diff(offsets)
-    word = np.repeat(np.arange(len(size)), size + 1)
-    place = np.arange(len(word)) - np.repeat(np.cumsum(size + 1) - size - 1, size + 1)
-    spelt = np.full(len(word), EDGE, np.uint64)
-    spelt[place < size[word]] = data
-    spelt[(place == 0) & (spelt == EDGE)] = TEXT_END  # the empty word stands for a text's end
-    before = np.zeros(len(word), np.uint64)
-    for back in range(DEPTH, 0, -1):
-        last = np.where(place >= back, np.roll(spelt, back), np.where(place == back - 1, EDGE, 0).astype(np.uint64))
-        before = before << np.uint64(8) | last
-    return before, np.minimum(place + 1, DEPTH), spelt, word
-
-
-def _context(before: np.ndarray, depth: int) -> np.ndarray:
-    """A context's number: its length and bytes.  With room for the next byte below."""
-    return (np.uint64(depth) << np.uint64(40) | before & np.uint64((1 << 8 * depth) - 1)) << np.uint64(8)
-
-
-def _count_steps(batches: Iterator[pa.RecordBatch], most: int = 3_000_000) -> Iterator[pa.RecordBatch]:
-    """How often each byte follows each context: step (context and byte) and n, combined within the task."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def combine() -> tuple[np.ndarray, np.ndarray]:
-        steps, place = np.unique(np.concatenate([s for s, _ in held]), return_inverse=True)
-        return steps, np.bincount(place, np.concatenate([n for _, n in held]), len(steps))
+from .words import mix, words_of
 
+#: Keys of a text's start and end; a word's key is a 64-bit hash.  NONE: no context of two words.
+START, END, NONE = 1, 2, 0
+
+_CHUNK = ("chunk long, doc_ids array<long>, trained array<boolean>, ends array<long>, places binary,"
+          " steps array<struct<longer:long,before:long,word:long,n:long>>")
+
+
+def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The key of two words in a row."""
+    return mix(first * np.uint64(0x9E3779B97F4A7C15) + second)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """About a megabyte of whole texts at a time: their rows, all words and ends in order, the word before each, the pair
+    before each, and how many words each text has."""
     for batch in batches:
-        before, room, symbol, word = _steps(batch.column("word"))
-        n = batch.column("n").to_numpy()[word].astype(float)
-        for depth in range(DEPTH + 1):
-            fit = room >= depth
-            held.append((_context(before[fit], depth) | symbol[fit], n[fit]))
-        if sum(len(s) for s, _ in held) > most:
-            held = [combine()]
-            if len(held[0][0]) > most // 2:
-                yield pa.RecordBatch.from_arrays([pa.array(held[0][0].view(np.int64)), pa.array(held[0][1].astype(np.int64))], ["step", "n"])
-                held = []
-    if held:
-        steps, n = combine()
-        for i in range(0, len(steps), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(steps[i:i + 100_000].view(np.int64)), pa.array(n[i:i + 100_000].astype(np.int64))], ["step", "n"])
-
-
-def _suffix(context: Column) -> Column:
-    """The context without its first byte."""
-    depth = F.shiftrightunsigned(context, 48)
-    return F.shiftleft(depth - 1, 48).bitwiseOR(context.bitwiseAND(F.element_at(F.array(*[F.lit(((1 << 8 * d) - 1) << 8) for d in range(DEPTH)]), depth.cast("int"))))
-
-
-def learn_steps(words: DataFrame, divergence: float, contexts: int) -> DataFrame:
-    """step and n of the contexts in the tree.  words: word, n (its weight); the empty word is a text's end.
-
-    A context is kept if n * ln(own share / suffix's share), summed over its next bytes, reaches divergence; of more
-    than contexts such, those with the greatest sums.  That bounds the model, whatever the corpus.
+        for found in words_of(batch.column("text")):
+            word = np.insert(found.key, found.bounds[1:], np.uint64(END))
+            size = np.diff(found.bounds) + 1
+            first = np.cumsum(size) - size
+            before = np.roll(word, 1)
+            before[first] = START
+            longer = _pair(np.roll(before, 1), before)
+            longer[first] = NONE
+            yield batch.slice(found.first_row, found.rows), word, before, longer, size
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, _, _, longer, _ in _pieces(batches):
+        pairs, n = np.unique(longer, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], ["longer", "n"])
+
+
+def _chunks(examined: np.ndarray):
+    """One row per piece: its distinct steps, their counts in the texts to learn from, and each text's steps."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, (rows, word, before, longer, size) in enumerate(_pieces(batches)):
+            longer = np.where(np.isin(longer, examined), longer, np.uint64(NONE))
+            _, first, place = np.unique(_pair(_pair(longer, before), word), return_index=True, return_inverse=True)
+            trained = rows.column("trained").to_numpy(zero_copy_only=False).astype(bool)
+            n = np.bincount(place, np.repeat(trained, size), len(first)).astype(np.int64)
+            steps = pa.StructArray.from_arrays([*(pa.array(a[first].view(np.int64)) for a in (longer, before, word)), pa.array(n)],
+                                               ["longer", "before", "word", "n"])
+            columns = {"chunk": pa.array([TaskContext.get().partitionId() << 32 | number]),
+                       "doc_ids": _one_list(rows.column("doc_id")), "trained": _one_list(rows.column("trained")),
+                       "ends": _one_list(pa.array(np.cumsum(size))), "places": pa.array([place.astype("<u4").tobytes()], pa.binary()),
+                       "steps": _one_list(steps)}
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    return read
+
+
+def _one_list(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def _smoothed(steps: DataFrame, context: str, shorter: str, chance: str, divergence: Column) -> DataFrame:
+    """Adds each step's chance after the context, if the tree holds that; else the chance after the shorter one.
+
+    A context is held if the sum over its words of n * ln(own share / shorter context's chance) reaches divergence for
+    each distinct word, so that words met by accident do not make a context.
     """
-    counted = words.mapInArrow(_count_steps, "step long, n long").groupBy("step").agg(F.sum("n").alias("n"))
-    steps = saved(counted.select("step", "n", F.col("step").bitwiseAND(F.lit(~255)).alias("context"), F.col("step").bitwiseAND(F.lit(255)).alias("symbol")), "steps")
-    total = steps.groupBy("context").agg(F.sum("n").alias("total"))
-    child = steps.filter(F.shiftrightunsigned("context", 48) > 0).withColumn("suffix", _suffix(F.col("context")))
-    parent = steps.join(total, "context").select(F.col("context").alias("suffix"), "symbol", (F.col("n") / F.col("total")).alias("share"))
-    sums = child.join(parent, ["suffix", "symbol"]).groupBy("context").agg(F.sum(F.col("n") * F.log(F.col("n") / F.col("share"))).alias("sum"), F.sum("n").alias("seen"))
-    kept = (sums.withColumn("gain", F.col("sum") - F.col("seen") * F.log("seen")).filter(F.col("gain") >= divergence)
-            .orderBy(F.desc("gain"), "context").limit(contexts).select("context"))
-    whole = level = saved(kept, "contexts")
-    for _ in range(DEPTH):
-        level = level.filter(F.shiftrightunsigned("context", 48) > 0).select(_suffix(F.col("context")).alias("context")).distinct()
-        whole = whole.union(level)
-    return steps.join(whole.union(steps.sparkSession.createDataFrame([(0,)], "context long")).distinct(), "context").select("step", "n")
-
-
-class SuffixTree:
-    """Smoothed next-byte distributions of the contexts in the tree."""
-
-    def __init__(self, steps: pd.DataFrame):
-        steps = steps.sort_values("step")
-        self.steps, n = steps["step"].to_numpy(np.uint64), steps["n"].to_numpy(float)
-        self.contexts, place = np.unique(self.steps & ~np.uint64(255), return_inverse=True)
-        total = np.bincount(place, n, len(self.contexts))
-        self.shorter = np.log10(SHORTER / (total + SHORTER))
-        self.floor = -np.log10(256)
-        self.chance = np.zeros(len(self.steps))  # contexts are sorted by length, so suffixes come first
-        depth = self.steps >> np.uint64(48)
-        for d in range(DEPTH + 1):
-            at = np.flatnonzero(depth == d)
-            symbol, before = self.steps[at] & np.uint64(255), self.steps[at] >> np.uint64(8)
-            less = 10 ** self._known(self.steps, _context(before, d - 1) | symbol)[1] if d else np.full(len(at), 1 / 256)
-            self.chance[at] = np.log10((n[at] + SHORTER * less) / (total[place[at]] + SHORTER))
-
-    def _known(self, names: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(names, wanted), max(len(names) - 1, 0))
-        found = names[at] == wanted if len(names) else np.zeros(len(wanted), bool)
-        values = self.chance if names is self.steps else self.shorter
-        return found, values[at] if len(names) else np.zeros(len(wanted))
-
-    def log10(self, words: pa.Array) -> np.ndarray:
-        """log10 probability of spelling each word and then ending it; the empty word is a text's end."""
-        before, room, symbol, word = _steps(words)
-        chance, left = np.zeros(len(word)), np.arange(len(word))
-        for depth in range(DEPTH, -1, -1):
-            context = _context(before[left], depth)
-            state, shorter = self._known(self.contexts, context)
-            found, own = self._known(self.steps, context | symbol[left])
-            state &= room[left] >= depth
-            found &= state
-            chance[left] += np.where(found, own, np.where(state, shorter, 0.0))
-            left = left[~found]
-        chance[left] += self.floor
-        return np.bincount(word, chance, len(words))
-
-
-def score_texts(docs: DataFrame, trained: Column, divergence: float = 12.0, contexts: int = 50_000) -> DataFrame:
+    n = F.col("n")
+    held = (steps.filter((n > 0) & (F.col(context) != NONE)).groupBy(context)
+            .agg(F.sum("n").alias("total"), F.count("*").alias("kinds"), F.sum(n * F.log(n / F.col(shorter))).alias("sum"))
+            .filter(F.col("sum") - F.col("total") * F.log("total") >= divergence * F.col("kinds")).drop("sum"))
+    own = (n + F.col("kinds") * F.col(shorter)) / (F.col("total") + F.col("kinds"))
+    return steps.join(held, context, "left").withColumn(chance, F.coalesce(own, F.col(shorter))).drop("total", "kinds")
+
+
+def _score_steps(steps: DataFrame, tokens: int, distinct: int) -> DataFrame:
+    """longer, before, word, seen (the word's count) and score (log10 of the step's chance)."""
+    divergence = F.lit(float(np.log(max(tokens, 2))))
+    words = steps.groupBy("word").agg(F.sum("n").alias("seen")).withColumn("alone", (F.col("seen") + 1) / F.lit(float(tokens + distinct + 1)))
+    pairs = saved(_smoothed(steps.groupBy("before", "word").agg(F.sum("n").alias("n")).join(words, "word"),
+                            "before", "alone", "after_one", divergence).drop("n", "alone"), "word-pairs")
+    # Steps without a context of two words need no more; apart, they do not meet under one key.
+    long = _smoothed(steps.filter(F.col("longer") != NONE).join(pairs, ["before", "word"]), "longer", "after_one", "chance", divergence)
+    short = pairs.select(F.lit(NONE).cast("long").alias("longer"), "before", "word", "seen", F.col("after_one").alias("chance"))
+    columns = ["longer", "before", "word", "seen", F.log10("chance").cast("float").alias("score")]
+    return long.select(*columns).union(short.select(*columns))
+
+
+def score_texts(docs: DataFrame, trained: Column, share: float = 1e-5) -> DataFrame:
     """Scores every row of docs (doc_id, text), learning from those where trained is true.
 
+    Contexts of two words are examined if they make up share of the words to learn from: at most 1 / share of them.
+
     Returns doc_id, trained, n_tokens and n_known (words and the end; known: seen in training), train_tokens,
     base_score (log10 by add-one word frequencies) and score (log10 by the tree).  A null text is an empty one.
     """
-    chunks = saved(docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(trained, F.lit(False)).alias("trained")).mapInArrow(_chunks, _CHUNK), "chunks")
-    asked = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w")).select("chunk", "place", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    words = saved(asked.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    texts = chunks.agg(F.coalesce(F.sum(F.size(F.filter("trained", lambda x: x))), F.lit(0)).alias("n")).first().n
-    total = words.filter("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
-    tokens, distinct = total.n + texts, total.distinct + (texts > 0)
-    ends = docs.sparkSession.createDataFrame([(bytearray(), texts)], "word binary, n long")
-    tree = SuffixTree(learn_steps(words.union(ends).filter("n > 0").withColumn("n", F.lit(1).cast("long")), divergence, contexts).toPandas())
-
-    def whole(n: Column, spelt: Column) -> Column:
-        """log10 probability of a word seen n times."""
-        if not tokens:
-            return spelt
-        return F.log10(F.greatest(n - DISCOUNT, F.lit(0.0)) / tokens + F.pow(F.lit(10.0), spelt) * (DISCOUNT * distinct / tokens))
-
-    end_score = docs.sparkSession.range(1).select(whole(F.lit(texts), F.lit(float(tree.log10(pa.array([b""]))[0])))).first()[0]
-    end_base = float(np.log10((texts + 1) / (tokens + distinct + 1)))
-
-    @F.arrow_udf("double")
-    def chance(word: pa.Array) -> pa.Array:
-        return pa.array(tree.log10(word))
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(trained, F.lit(False)).alias("trained"))
+    pairs = saved(texts.filter("trained").select("text").mapInArrow(_count_pairs, "longer long, n long").groupBy("longer").agg(F.sum("n").alias("n")), "pairs")
+    tokens = pairs.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first().n
+    frequent = pairs.filter((F.col("longer") != NONE) & (F.col("n") >= share * tokens) & (F.col("n") > 1)).select("longer").toPandas()
+    chunks = saved(texts.mapInArrow(_chunks(frequent["longer"].to_numpy(np.int64).view(np.uint64)), _CHUNK), "chunks")
+
+    asked = chunks.select("chunk", F.posexplode("steps").alias("place", "step")).select("chunk", "place", "step.*")
+    steps = saved(asked.groupBy("longer", "before", "word").agg(F.sum("n").alias("n")), "steps")
+    distinct = steps.filter("n > 0").select("word").distinct().count()
+    answers = (asked.drop("n").join(_score_steps(steps, tokens, distinct), ["longer", "before", "word"])
+               .groupBy("chunk").agg(F.collect_list(F.struct("place", "seen", "score")).alias("answers")))
 
     def add_up(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (pa.RecordBatch.slice(b, i, 1) for b in rows for i in range(b.num_rows)):
+        for chunk in (b.slice(i, 1) for b in rows for i in range(b.num_rows)):
             values = chunk.column("answers").flatten()
-            order = values.field("place").to_numpy()
+            order = np.argsort(values.field("place").to_numpy())
+            seen = values.field("seen").to_numpy()[order]
+            score = values.field("score").to_numpy()[order].astype(float)
             ends = chunk.column("ends").flatten().to_numpy()
+            starts = np.concatenate([[0], ends[:-1]])
             place = np.frombuffer(chunk.column("places")[0].as_buffer(), "<u4")
-            sums = []
-            for name in ("known", "base", "score"):
-                by_place = np.zeros(len(order))
-                by_place[order] = values.field(name).to_numpy(zero_copy_only=False)
-                run = np.concatenate([[0.0], np.cumsum(by_place[place])])
-                sums.append(np.diff(run[ends], prepend=0.0))
-            counts = np.diff(ends, prepend=0) + 1
-            known = np.rint(sums[0]).astype(np.int64) + (texts > 0)
-            yield pa.RecordBatch.from_arrays([chunk.column("doc_ids").flatten(), chunk.column("trained").flatten(), pa.array(counts), pa.array(known), pa.array(np.full(len(counts), tokens)),
-                                              pa.array(sums[1] + end_base), pa.array(sums[2] + end_score)],
-                                             ["doc_id", "trained", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    base = F.log10((F.col("n") + 1) / F.lit(float(tokens + distinct + 1)))
-    scored = saved(words.select("word", (F.col("n") > 0).cast("double").alias("known"), base.alias("base"), whole(F.col("n"), chance("word")).alias("score")), "word-scores")
-    answers = (asked.drop("n").join(scored, "word").groupBy("chunk").agg(F.collect_list(F.struct("place", "known", "base", "score")).alias("answers")))
-    return (chunks.select("chunk", "doc_ids", "trained", "ends", "places").join(answers, "chunk", "left")
-            .withColumn("answers", F.coalesce("answers", F.array().cast("array<struct<place:int,known:double,base:double,score:double>>")))
+            known, base, full = (np.add.reduceat(v[place], starts) for v in
+                                 ((seen > 0).astype(np.int64), np.log10((seen + 1) / (tokens + distinct + 1)), score))
+            yield pa.RecordBatch.from_arrays(
+                [chunk.column("doc_ids").flatten(), chunk.column("trained").flatten(), pa.array(ends - starts), pa.array(known),
+                 pa.array(np.full(len(ends), tokens)), pa.array(base), pa.array(full)],
+                ["doc_id", "trained", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return (chunks.drop("steps").join(answers, "chunk")
             .mapInArrow(add_up, "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))

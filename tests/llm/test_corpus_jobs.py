@@ -134,6 +134,24 @@ def test_word_frequencies_of_text_probabilities(spark, docs):
     assert all(r.score < 0 and math.isfinite(r.score) for r in found)
 
 
+def test_text_probabilities_use_word_order(spark):
+    draw = np.random.default_rng(3)
+    follows = {f"w{i}": [f"w{(i * 7 + k) % 50}" for k in (1, 2, 3)] for i in range(50)}  # each made-up word has three followers
+    texts = []
+    for _ in range(400):
+        words = ["w0"]
+        while len(words) < 60:
+            words.append(str(draw.choice(follows[words[-1]])))
+        texts.append(" ".join(words))
+    shuffled = [" ".join(draw.permutation(t.split())) for t in texts[:50]]
+    rows = spark.createDataFrame([*enumerate(texts), *enumerate(shuffled, 1000)], "doc_id long, text string")
+    held_out = [r for r in suffix_tree.score_texts(rows, F.col("doc_id").between(50, 999)).collect() if not r.trained]
+    ordered, mixed = ([r for r in held_out if (r.doc_id < 1000) == side] for side in (True, False))
+    assert sum(r.score for r in ordered) > 0.5 * sum(r.base_score for r in ordered)
+    assert sum(r.score for r in mixed) < sum(r.score for r in ordered)
+    assert suffix_tree.score_texts(rows.limit(0), F.lit(True)).count() == 0
+
+
 def test_classifiers_on_held_out_texts():
     good = made_up_texts(240)
     poor = [" ".join(w.upper() + "!!" for w in t.split()) for t in good]
