@@ -1,18 +1,20 @@
 """Text probabilities by a probabilistic suffix tree over words.
 
 A text is its words in order and then one end.  The chance of each depends on the longest context before it that the
-tree holds: two words, one or none.  A context is in the tree if the words seen after it diverge enough from those after
-its own suffix.  Contexts of two words are examined where they make up a given share of the corpus.  Every distribution is
-smoothed with that of the shorter context, down to add-one word frequencies, which leave one unseen word's chance to
-each unseen word.
-
-The tree is tables of counts that grow with the corpus; Spark joins them.  Texts are read in chunks that list their distinct steps
-(a word after its context), so a step is scored once and its chance comes back to the chunks that asked.
+tree holds: two words, one or none.  A context is held if the words seen after it diverge enough from those after its own
+suffix.  Every distribution is smoothed with that of the shorter context, down to add-one word frequencies, which leave
+one unseen word's chance to the unseen words.
+
+Every run of words that makes up a given share of the corpus is in the tree, so the tree has at most 1 / share runs of
+each length and fits in memory whatever the corpus.  Rarer words are too many for that: their counts stay a Spark table
+that grows with the corpus.  No context changes their chance but by a factor, so a text's rare words are looked up by a
+join and their part is added to the rest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,127 +23,166 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .tables import saved
-from .words import mix, words_of
+from .words import words_of
+
+#: Keys of a text's start and end; a word's key is a 64-bit hash.
+START, END = np.uint64(1), np.uint64(2)
 
-#: Keys of a text's start and end; a word's key is a 64-bit hash.  NONE: no context of two words.
-START, END, NONE = 1, 2, 0
+_SCORED = ("row long, doc_id long, trained boolean, n_tokens long, n_known long, base double, score double,"
+           " rare array<struct<word:long,times:long>>")
 
-_CHUNK = ("chunk long, doc_ids array<long>, trained array<boolean>, ends array<long>, places binary,"
-          " steps array<struct<longer:long,before:long,word:long,n:long>>")
 
+@dataclass
+class Runs:
+    """Frequent runs of one length.  A run's number is its place in key."""
 
-def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The key of two words in a row."""
-    return mix(first * np.uint64(0x9E3779B97F4A7C15) + second)
+    key: np.ndarray  # sorted; words: their hash; longer runs: number of the run without its last word * words + last word
+    n: np.ndarray
+    chance: np.ndarray  # of the last word after the others
+    rest: np.ndarray  # after this run, what an unlisted word's chance after the shorter context is multiplied by
 
+    def find(self, key: np.ndarray, possible: np.ndarray | bool = True) -> np.ndarray:
+        """The number of each run, or -1."""
+        if not len(self.key):
+            return np.full(len(key), -1)
+        at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
+        return np.where((self.key[at] == key) & possible, at, -1)
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """About a megabyte of whole texts at a time: their rows, all words and ends in order, the word before each, the pair
-    before each, and how many words each text has."""
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """About a megabyte of whole texts at a time: their rows, all words and ends in order, and where each text begins."""
     for batch in batches:
         for found in words_of(batch.column("text")):
-            word = np.insert(found.key, found.bounds[1:], np.uint64(END))
-            size = np.diff(found.bounds) + 1
-            first = np.cumsum(size) - size
-            before = np.roll(word, 1)
-            before[first] = START
-            longer = _pair(np.roll(before, 1), before)
-            longer[first] = NONE
-            yield batch.slice(found.first_row, found.rows), word, before, longer, size
+            yield batch.slice(found.first_row, found.rows), np.insert(found.key, found.bounds[1:], END), found.bounds[:-1] + np.arange(found.rows)
+
+
+def _runs_at(tree: list[Runs], word: np.ndarray, begins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length in the tree: the run that ends before each word, the run's key with that word, and whether it can be frequent."""
+    words = tree[0]
+    last = now = words.find(word)
+    for length in range(1, len(tree) + 1):
+        before = np.roll(now, 1)
+        before[begins] = words.find(np.array([START]))[0] if length == 1 else -1
+        key = before * len(words.key) + last
+        possible = (before >= 0) & (now >= 0)
+        yield before, key, possible
+        if length < len(tree):
+            now = tree[length].find(key, possible)
+
+
+def _counted(keys: np.ndarray) -> pa.RecordBatch:
+    key, n = np.unique(keys, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, _, _, longer, _ in _pieces(batches):
-        pairs, n = np.unique(longer, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], ["longer", "n"])
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, word, _ in _pieces(batches):
+        yield _counted(word)
 
 
-def _chunks(examined: np.ndarray):
-    """One row per piece: its distinct steps, their counts in the texts to learn from, and each text's steps."""
+def _count_longer(tree: list[Runs]):
+    """Counts runs of one word more than the longest in the tree, where both their parts are frequent."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, (rows, word, before, longer, size) in enumerate(_pieces(batches)):
-            longer = np.where(np.isin(longer, examined), longer, np.uint64(NONE))
-            _, first, place = np.unique(_pair(_pair(longer, before), word), return_index=True, return_inverse=True)
-            trained = rows.column("trained").to_numpy(zero_copy_only=False).astype(bool)
-            n = np.bincount(place, np.repeat(trained, size), len(first)).astype(np.int64)
-            steps = pa.StructArray.from_arrays([*(pa.array(a[first].view(np.int64)) for a in (longer, before, word)), pa.array(n)],
-                                               ["longer", "before", "word", "n"])
-            columns = {"chunk": pa.array([TaskContext.get().partitionId() << 32 | number]),
-                       "doc_ids": _one_list(rows.column("doc_id")), "trained": _one_list(rows.column("trained")),
-                       "ends": _one_list(pa.array(np.cumsum(size))), "places": pa.array([place.astype("<u4").tobytes()], pa.binary()),
-                       "steps": _one_list(steps)}
-            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, word, begins in _pieces(batches):
+            *_, (_, key, possible) = _runs_at(tree, word, begins)
+            yield _counted(key[possible])
 
-    return read
+    return count
 
 
-def _one_list(values: pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+def _frequent(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
+    found = counts.filter(F.col("n") >= least).toPandas()
+    return found["key"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
 
 
-def _smoothed(steps: DataFrame, context: str, shorter: str, chance: str, divergence: Column) -> DataFrame:
-    """Adds each step's chance after the context, if the tree holds that; else the chance after the shorter one.
+def _add_runs(tree: list[Runs], shorter: np.ndarray, key: np.ndarray, n: np.ndarray, tokens: int) -> np.ndarray:
+    """Adds the next longer runs to the tree and decides which of the contexts before their last word it holds.
 
-    A context is held if the sum over its words of n * ln(own share / shorter context's chance) reaches divergence for
-    each distinct word, so that words met by accident do not make a context.
+    A context is held if the sum over its listed words, and all others as one, of n * ln(own share / share after the
+    shorter context) reaches ln(tokens) for each listed word, so that words met by accident do not make a context.
+
+    shorter is each context's number without its first word; returns the same for the new runs.
     """
-    n = F.col("n")
-    held = (steps.filter((n > 0) & (F.col(context) != NONE)).groupBy(context)
-            .agg(F.sum("n").alias("total"), F.count("*").alias("kinds"), F.sum(n * F.log(n / F.col(shorter))).alias("sum"))
-            .filter(F.col("sum") - F.col("total") * F.log("total") >= divergence * F.col("kinds")).drop("sum"))
-    own = (n + F.col("kinds") * F.col(shorter)) / (F.col("total") + F.col("kinds"))
-    return steps.join(held, context, "left").withColumn(chance, F.coalesce(own, F.col(shorter))).drop("total", "kinds")
-
-
-def _score_steps(steps: DataFrame, tokens: int, distinct: int) -> DataFrame:
-    """longer, before, word, seen (the word's count) and score (log10 of the step's chance)."""
-    divergence = F.lit(float(np.log(max(tokens, 2))))
-    words = steps.groupBy("word").agg(F.sum("n").alias("seen")).withColumn("alone", (F.col("seen") + 1) / F.lit(float(tokens + distinct + 1)))
-    pairs = saved(_smoothed(steps.groupBy("before", "word").agg(F.sum("n").alias("n")).join(words, "word"),
-                            "before", "alone", "after_one", divergence).drop("n", "alone"), "word-pairs")
-    # Steps without a context of two words need no more; apart, they do not meet under one key.
-    long = _smoothed(steps.filter(F.col("longer") != NONE).join(pairs, ["before", "word"]), "longer", "after_one", "chance", divergence)
-    short = pairs.select(F.lit(NONE).cast("long").alias("longer"), "before", "word", "seen", F.col("after_one").alias("chance"))
-    columns = ["longer", "before", "word", "seen", F.log10("chance").cast("float").alias("score")]
-    return long.select(*columns).union(short.select(*columns))
-
-
-def score_texts(docs: DataFrame, trained: Column, share: float = 1e-5) -> DataFrame:
+    contexts, order = tree[-1], np.argsort(key)
+    key, n = key[order], n[order]
+    context, word = np.divmod(key, len(tree[0].key))
+    suffix = word if len(tree) == 1 else contexts.find(shorter[context] * len(tree[0].key) + word)
+    short = contexts.chance[suffix]
+
+    def total(values: np.ndarray) -> np.ndarray:
+        return np.bincount(context, values, len(contexts.key))
+
+    kinds, others = total(np.ones(len(n))), contexts.n - total(n)
+    unlisted = np.maximum(1 - total(short), 1e-12)
+    gain = total(n * np.log(n / contexts.n[context] / short)) + others * np.log(np.maximum(others, 1) / contexts.n / unlisted)
+    held = (kinds > 0) & (gain >= np.log(max(tokens, 2)) * kinds)
+    contexts.rest = np.where(held, (others + kinds) / (contexts.n + kinds), 1.0)
+    own = n / (contexts.n + kinds)[context] + contexts.rest[context] * short
+    tree.append(Runs(key, n, np.where(held[context], own, short), np.ones(len(n))))
+    return suffix
+
+
+def _score(tree: list[Runs], unit: float):
+    """Scores whole texts but for their rare words, which it lists; unit: the chance of a word never seen."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = TaskContext.get().partitionId() << 40
+        for rows, word, begins in _pieces(batches):
+            known = tree[0].find(word)
+            base = chance = np.where(known >= 0, tree[0].chance[known] if len(tree[0].key) else unit, unit)
+            for runs, longer, (before, key, possible) in zip(tree, tree[1:], _runs_at(tree[:-1], word, begins)):
+                found = longer.find(key, possible)
+                if len(runs.key):
+                    chance = np.where(before >= 0, chance * runs.rest[before], chance)
+                if len(longer.key):
+                    chance = np.where(found >= 0, longer.chance[found], chance)
+            row = np.repeat(np.arange(len(begins)), np.diff(begins, append=len(word)))
+            rare = np.flatnonzero(known < 0)
+            rare = rare[np.lexsort([word[rare], row[rare]])]
+            first = np.flatnonzero((np.diff(word[rare], prepend=START) != 0) | (np.diff(row[rare], prepend=-1) != 0))
+            listed = pa.StructArray.from_arrays([pa.array(word[rare[first]].view(np.int64)), pa.array(np.diff(first, append=len(rare)))], ["word", "times"])
+            edges = np.searchsorted(row[rare[first]], np.arange(len(begins) + 1))
+            sums = [np.add.reduceat(v, begins) for v in ((known >= 0).astype(np.int64), np.log10(base), np.log10(chance))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(at + np.arange(len(begins))), rows.column("doc_id"), rows.column("trained"), pa.array(np.diff(begins, append=len(word))),
+                 *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(edges, pa.int32()), listed)],
+                ["row", "doc_id", "trained", "n_tokens", "n_known", "base", "score", "rare"])
+            at += len(begins)
+
+    return score
+
+
+def score_texts(docs: DataFrame, trained: Column, share: float = 1e-6, context_words: int = 2) -> DataFrame:
     """Scores every row of docs (doc_id, text), learning from those where trained is true.
 
-    Contexts of two words are examined if they make up share of the words to learn from: at most 1 / share of them.
+    Runs of words that make up share of the words to learn from, and occur twice, are in the tree.
 
     Returns doc_id, trained, n_tokens and n_known (words and the end; known: seen in training), train_tokens,
     base_score (log10 by add-one word frequencies) and score (log10 by the tree).  A null text is an empty one.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(trained, F.lit(False)).alias("trained"))
-    pairs = saved(texts.filter("trained").select("text").mapInArrow(_count_pairs, "longer long, n long").groupBy("longer").agg(F.sum("n").alias("n")), "pairs")
-    tokens = pairs.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first().n
-    frequent = pairs.filter((F.col("longer") != NONE) & (F.col("n") >= share * tokens) & (F.col("n") > 1)).select("longer").toPandas()
-    chunks = saved(texts.mapInArrow(_chunks(frequent["longer"].to_numpy(np.int64).view(np.uint64)), _CHUNK), "chunks")
-
-    asked = chunks.select("chunk", F.posexplode("steps").alias("place", "step")).select("chunk", "place", "step.*")
-    steps = saved(asked.groupBy("longer", "before", "word").agg(F.sum("n").alias("n")), "steps")
-    distinct = steps.filter("n > 0").select("word").distinct().count()
-    answers = (asked.drop("n").join(_score_steps(steps, tokens, distinct), ["longer", "before", "word"])
-               .groupBy("chunk").agg(F.collect_list(F.struct("place", "seen", "score")).alias("answers")))
-
-    def add_up(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (b.slice(i, 1) for b in rows for i in range(b.num_rows)):
-            values = chunk.column("answers").flatten()
-            order = np.argsort(values.field("place").to_numpy())
-            seen = values.field("seen").to_numpy()[order]
-            score = values.field("score").to_numpy()[order].astype(float)
-            ends = chunk.column("ends").flatten().to_numpy()
-            starts = np.concatenate([[0], ends[:-1]])
-            place = np.frombuffer(chunk.column("places")[0].as_buffer(), "<u4")
-            known, base, full = (np.add.reduceat(v[place], starts) for v in
-                                 ((seen > 0).astype(np.int64), np.log10((seen + 1) / (tokens + distinct + 1)), score))
-            yield pa.RecordBatch.from_arrays(
-                [chunk.column("doc_ids").flatten(), chunk.column("trained").flatten(), pa.array(ends - starts), pa.array(known),
-                 pa.array(np.full(len(ends), tokens)), pa.array(base), pa.array(full)],
-                ["doc_id", "trained", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    return (chunks.drop("steps").join(answers, "chunk")
-            .mapInArrow(add_up, "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
+    learned = texts.filter("trained").select("text")
+    words = saved(learned.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "words")
+    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    unit, least = 1 / (tokens + distinct + 1), max(2, share * tokens)
+
+    key, n = _frequent(words, least)
+    key = key.view(np.uint64)
+    if END in key:  # as many texts start as end
+        key, n = np.append(key, START), np.append(n, n[key == END])
+    order = np.argsort(key)
+    tree = [Runs(key[order], n[order], (n[order] + 1) * unit, np.ones(len(n)))]
+    shorter = np.zeros(0, np.int64)
+    for _ in range(context_words):
+        counts = learned.mapInArrow(_count_longer(tree), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        shorter = _add_runs(tree, shorter, *_frequent(counts, least), tokens)
+
+    scored = saved(texts.mapInArrow(_score(tree, unit), _SCORED), "scored")
+    rare = (scored.select("row", F.explode("rare").alias("rare")).select("row", "rare.*")
+            .join(words.filter(F.col("n") < least).withColumnRenamed("key", "word"), "word")
+            .groupBy("row").agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more")))
+    more = F.coalesce("more", F.lit(0.0))
+    return scored.drop("rare").join(rare, "row", "left").select(
+        "doc_id", "trained", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("base") + more).alias("base_score"), (F.col("score") + more).alias("score"))
