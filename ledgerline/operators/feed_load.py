@@ -273,12 +273,12 @@ def replay_sales_feed(judged: DataFrame, files: DataFrame, state: dict[str, Data
                            F.lit(MSG_DUPLICATE).alias("reject_reason"))
                    .join(records.select("source_file", "row_num", "raw_payload"),
                          ["source_file", "row_num"]))
-    new_rejects = (rule_rejects.unionByName(dup_rejects)
-                   .join(loaded, "source_file")
-                   .select((F.lit(reject_base) + F.col("row_offset") + F.col("row_num")).alias("reject_id"),
-                           F.col("run_id").alias("load_run_id"), "transaction_id", "reject_reason",
-                           "raw_payload", F.col("clock").alias("rejected_at"),
-                           "source_file", "row_num"))
+    # Written once: the counters, the export and the quarantine all read them.
+    new_rejects = materialize(
+        rule_rejects.unionByName(dup_rejects).join(loaded, "source_file")
+        .select((F.lit(reject_base) + F.col("row_offset") + F.col("row_num")).alias("reject_id"),
+                F.col("run_id").alias("load_run_id"), "transaction_id", "reject_reason",
+                "raw_payload", F.col("clock").alias("rejected_at"), "source_file", "row_num"), "rejects")
 
     # Per-file counters, marks and late arrivals.
     per_file = (feed_rows.groupBy("source_file")
@@ -286,8 +286,7 @@ def replay_sales_feed(judged: DataFrame, files: DataFrame, state: dict[str, Data
                      F.count_if(F.col("change") == "changed").alias("rows_updated"),
                      F.count_if(F.col("change") == "skipped").alias("rows_skipped"),
                      F.max(F.when(F.col("change") != "duplicate", F.col("transaction_date"))).alias("file_max")))
-    rejected_per_file = (rule_rejects.unionByName(dup_rejects).groupBy("source_file")
-                         .agg(F.count(F.lit(1)).alias("rows_rejected")))
+    rejected_per_file = new_rejects.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_rejected"))
     order = Window.orderBy("seq")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # As text: a zoneless time given as a Python value would be shifted by the zone of this machine.
