@@ -5,150 +5,128 @@ tree holds: two words, one or none.  A context is held if the words seen after i
 suffix.  Every distribution is smoothed with that of the shorter context, down to add-one word frequencies, which leave
 one unseen word's chance to the unseen words.
 
-Every run of words that makes up a given share of the corpus is in the tree, so the tree has at most 1 / share runs of
-each length and fits in memory whatever the corpus.  Rarer words are too many for that: their counts stay a Spark table
-that grows with the corpus.  No context changes their chance but by a factor, so a text's rare words are looked up by a
-join and their part is added to the rest.
+Every run of words that occurs twice is in the tree, whatever the size of the corpus, so the tree grows with the corpus
+and is a Spark table.  A text's log probability is a sum with one part for each run in it: what a context leaves to
+unlisted words, and how a listed word's chance differs from that of an unlisted one.  So one join by run scores all texts.
+The most frequent runs, of which there are few in any corpus, are looked up in memory instead: they would crowd single tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from .tables import saved
-from .words import words_of
+from .words import mix, words_of
 
 #: Keys of a text's start and end; a word's key is a 64-bit hash.
 START, END = np.uint64(1), np.uint64(2)
 
-_SCORED = ("row long, doc_id long, trained boolean, n_tokens long, n_known long, base double, score double,"
-           " rare array<struct<word:long,times:long>>")
+_COUNTS = "context long, suffix long, n long"
+_SCORED = "row long, doc_id long, trained boolean, n_tokens long, n_known long, base double, score double, others array<long>"
 
 
-@dataclass
-class Runs:
-    """Frequent runs of one length.  A run's number is its place in key."""
+def _joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """The key of a run from those of the run without its last word and without its first."""
+    return mix(context * np.uint64(0x9E3779B97F4A7C15) + suffix)
 
-    key: np.ndarray  # sorted; words: their hash; longer runs: number of the run without its last word * words + last word
-    n: np.ndarray
-    chance: np.ndarray  # of the last word after the others
-    rest: np.ndarray  # after this run, what an unlisted word's chance after the shorter context is multiplied by
 
-    def find(self, key: np.ndarray, possible: np.ndarray | bool = True) -> np.ndarray:
-        """The number of each run, or -1."""
-        if not len(self.key):
-            return np.full(len(key), -1)
-        at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
-        return np.where((self.key[at] == key) & possible, at, -1)
+@F.arrow_udf(LongType())
+def _run_key(context: pa.Array, suffix: pa.Array) -> pa.Array:
+    return pa.array(_joined(*(k.to_numpy(zero_copy_only=False).view(np.uint64) for k in (context, suffix))).view(np.int64))
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """About a megabyte of whole texts at a time: their rows, all words and ends in order, and where each text begins."""
+    """About a megabyte of whole texts at a time: their rows, the start, words and end of each in order, and each one's row."""
     for batch in batches:
         for found in words_of(batch.column("text")):
-            yield batch.slice(found.first_row, found.rows), np.insert(found.key, found.bounds[1:], END), found.bounds[:-1] + np.arange(found.rows)
+            word = np.insert(found.key, np.repeat(found.bounds, 2)[1:-1], np.tile([START, END], found.rows))
+            yield batch.slice(found.first_row, found.rows), word, np.repeat(np.arange(found.rows), np.diff(found.bounds) + 2)
 
 
-def _runs_at(tree: list[Runs], word: np.ndarray, begins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each length in the tree: the run that ends before each word, the run's key with that word, and whether it can be frequent."""
-    words = tree[0]
-    last = now = words.find(word)
-    for length in range(1, len(tree) + 1):
-        before = np.roll(now, 1)
-        before[begins] = words.find(np.array([START]))[0] if length == 1 else -1
-        key = before * len(words.key) + last
-        possible = (before >= 0) & (now >= 0)
-        yield before, key, possible
-        if length < len(tree):
-            now = tree[length].find(key, possible)
-
-
-def _counted(keys: np.ndarray) -> pa.RecordBatch:
-    key, n = np.unique(keys, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
+def _longer(key: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Context, suffix and row of the runs of one word more; key: of the runs of one length, text by text."""
+    inside = row[1:] == row[:-1]
+    return key[:-1][inside], key[1:][inside], row[1:][inside]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, word, _ in _pieces(batches):
-        yield _counted(word)
+        key, n = np.unique(word, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
 
 
-def _count_longer(tree: list[Runs]):
-    """Counts runs of one word more than the longest in the tree, where both their parts are frequent."""
+def _count_longer(length: int):
+    """Counts runs of so many words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, word, begins in _pieces(batches):
-            *_, (_, key, possible) = _runs_at(tree, word, begins)
-            yield _counted(key[possible])
+        for _, key, row in _pieces(batches):
+            for _ in range(length - 1):
+                context, suffix, row = _longer(key, row)
+                key = _joined(context, suffix)
+            _, first, n = np.unique(key, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(context[first].view(np.int64)), pa.array(suffix[first].view(np.int64)), pa.array(n)],
+                                             ["context", "suffix", "n"])
 
     return count
 
 
-def _frequent(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    found = counts.filter(F.col("n") >= least).toPandas()
-    return found["key"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
-
-
-def _add_runs(tree: list[Runs], shorter: np.ndarray, key: np.ndarray, n: np.ndarray, tokens: int) -> np.ndarray:
-    """Adds the next longer runs to the tree and decides which of the contexts before their last word it holds.
+def _add_runs(counts: DataFrame, shorter: DataFrame, tokens: int) -> tuple[DataFrame, DataFrame]:
+    """The next longer runs, and which of the contexts before their last word the tree holds.
 
     A context is held if the sum over its listed words, and all others as one, of n * ln(own share / share after the
     shorter context) reaches ln(tokens) for each listed word, so that words met by accident do not make a context.
 
-    shorter is each context's number without its first word; returns the same for the new runs.
+    shorter: key, n and chance (of the last word after the others) of the runs of one word less.  Returns key, n, chance
+    and part (log10 of the chance over that of an unlisted word) of the longer ones; and key, n and part (log10 of what an
+    unlisted word's chance after the shorter context is multiplied by) of the contexts held.
     """
-    contexts, order = tree[-1], np.argsort(key)
-    key, n = key[order], n[order]
-    context, word = np.divmod(key, len(tree[0].key))
-    suffix = word if len(tree) == 1 else contexts.find(shorter[context] * len(tree[0].key) + word)
-    short = contexts.chance[suffix]
-
-    def total(values: np.ndarray) -> np.ndarray:
-        return np.bincount(context, values, len(contexts.key))
-
-    kinds, others = total(np.ones(len(n))), contexts.n - total(n)
-    unlisted = np.maximum(1 - total(short), 1e-12)
-    gain = total(n * np.log(n / contexts.n[context] / short)) + others * np.log(np.maximum(others, 1) / contexts.n / unlisted)
-    held = (kinds > 0) & (gain >= np.log(max(tokens, 2)) * kinds)
-    contexts.rest = np.where(held, (others + kinds) / (contexts.n + kinds), 1.0)
-    own = n / (contexts.n + kinds)[context] + contexts.rest[context] * short
-    tree.append(Runs(key, n, np.where(held[context], own, short), np.ones(len(n))))
-    return suffix
-
-
-def _score(tree: list[Runs], unit: float):
-    """Scores whole texts but for their rare words, which it lists; unit: the chance of a word never seen."""
+    n, total, kinds, short, others = map(F.col, ("n", "total", "kinds", "short", "others"))
+    runs = counts.join(shorter.select(F.col("key").alias("suffix"), F.col("chance").alias("short")), "suffix")
+    unlisted = F.greatest(1 - F.col("shares"), F.lit(1e-12))
+    gain = F.col("gain") - F.col("listed") * F.log(total) + others * F.log(F.greatest(others, F.lit(1)) / total / unlisted)
+    held = (runs.groupBy("context").agg(F.count("*").alias("kinds"), F.sum("n").alias("listed"), F.sum(n * F.log(n / short)).alias("gain"), F.sum("short").alias("shares"))
+            .join(shorter.select(F.col("key").alias("context"), F.col("n").alias("total")), "context").withColumn("others", total - F.col("listed"))
+            .filter(gain >= float(np.log(max(tokens, 2))) * kinds)
+            .select("context", "total", "kinds", ((others + kinds) / (total + kinds)).alias("rest")))
+    held = saved(held, "contexts")
+    own = n / (total + kinds) + F.col("rest") * short
+    longer = runs.join(held, "context", "left").select(
+        _run_key("context", "suffix").alias("key"), "n", F.coalesce(own, short).alias("chance"), F.coalesce(F.log10(own / F.col("rest") / short), F.lit(0.0)).alias("part"))
+    return saved(longer, "runs"), held.select(F.col("context").alias("key"), F.col("total").alias("n"), F.log10("rest").alias("part"))
+
+
+def _score(key: np.ndarray, base: np.ndarray, part: np.ndarray, context_words: int):
+    """Adds up the parts of the given runs (sorted by key) in whole texts, and lists the texts' other runs."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = TaskContext.get().partitionId() << 40
-        for rows, word, begins in _pieces(batches):
-            known = tree[0].find(word)
-            base = chance = np.where(known >= 0, tree[0].chance[known] if len(tree[0].key) else unit, unit)
-            for runs, longer, (before, key, possible) in zip(tree, tree[1:], _runs_at(tree[:-1], word, begins)):
-                found = longer.find(key, possible)
-                if len(runs.key):
-                    chance = np.where(before >= 0, chance * runs.rest[before], chance)
-                if len(longer.key):
-                    chance = np.where(found >= 0, longer.chance[found], chance)
-            row = np.repeat(np.arange(len(begins)), np.diff(begins, append=len(word)))
-            rare = np.flatnonzero(known < 0)
-            rare = rare[np.lexsort([word[rare], row[rare]])]
-            first = np.flatnonzero((np.diff(word[rare], prepend=START) != 0) | (np.diff(row[rare], prepend=-1) != 0))
-            listed = pa.StructArray.from_arrays([pa.array(word[rare[first]].view(np.int64)), pa.array(np.diff(first, append=len(rare)))], ["word", "times"])
-            edges = np.searchsorted(row[rare[first]], np.arange(len(begins) + 1))
-            sums = [np.add.reduceat(v, begins) for v in ((known >= 0).astype(np.int64), np.log10(base), np.log10(chance))]
+        for rows, run, row in _pieces(batches):
+            size = np.bincount(row) - 1
+            runs, owners = [run], [row]
+            for _ in range(context_words):
+                context, suffix, row = _longer(runs[-1], owners[-1])
+                runs.append(_joined(context, suffix))
+                owners.append(row)
+            run, row = np.concatenate(runs), np.concatenate(owners)
+            place = np.minimum(np.searchsorted(key, run), max(len(key) - 1, 0))
+            found = key[place] == run if len(key) else np.zeros(len(run), bool)
+            place, owner = place[found], row[found]
+            sums = [np.bincount(owner, v[place], len(size)) for v in (base > 0, base, part)]
+            order = np.flatnonzero(~found)
+            order = order[np.argsort(row[order], kind="stable")]
+            edges = np.searchsorted(row[order], np.arange(len(size) + 1))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(at + np.arange(len(begins))), rows.column("doc_id"), rows.column("trained"), pa.array(np.diff(begins, append=len(word))),
-                 *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(edges, pa.int32()), listed)],
-                ["row", "doc_id", "trained", "n_tokens", "n_known", "base", "score", "rare"])
-            at += len(begins)
+                [pa.array(at + np.arange(len(size))), rows.column("doc_id"), rows.column("trained"), pa.array(size), pa.array(sums[0].astype(np.int64)),
+                 *map(pa.array, sums[1:]), pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(run[order].view(np.int64)))],
+                ["row", "doc_id", "trained", "n_tokens", "n_known", "base", "score", "others"])
+            at += len(size)
 
     return score
 
@@ -156,7 +134,8 @@ def _score(tree: list[Runs], unit: float):
 def score_texts(docs: DataFrame, trained: Column, share: float = 1e-6, context_words: int = 2) -> DataFrame:
     """Scores every row of docs (doc_id, text), learning from those where trained is true.
 
-    Runs of words that make up share of the words to learn from, and occur twice, are in the tree.
+    Runs of words that make up share of the words to learn from are looked up in memory, all others by a join; the
+    scores do not depend on it.
 
     Returns doc_id, trained, n_tokens and n_known (words and the end; known: seen in training), train_tokens,
     base_score (log10 by add-one word frequencies) and score (log10 by the tree).  A null text is an empty one.
@@ -164,25 +143,29 @@ def score_texts(docs: DataFrame, trained: Column, share: float = 1e-6, context_w
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(trained, F.lit(False)).alias("trained"))
     learned = texts.filter("trained").select("text")
     words = saved(learned.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "words")
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    unit, least = 1 / (tokens + distinct + 1), max(2, share * tokens)
-
-    key, n = _frequent(words, least)
-    key = key.view(np.uint64)
-    if END in key:  # as many texts start as end
-        key, n = np.append(key, START), np.append(n, n[key == END])
+    is_word = F.col("key") != int(START)
+    tokens, distinct = words.filter(is_word).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    unit = 1 / (tokens + distinct + 1)  # the chance of a word never seen
+
+    more = F.when(is_word, F.log10(F.col("n") + 1)).otherwise(0.0)
+    parts = words.select("key", "n", more.alias("base"), more.alias("part"))
+    runs = words.withColumn("chance", (F.col("n") + 1) * unit)
+    for length in range(2, context_words + 2):
+        counts = learned.mapInArrow(_count_longer(length), _COUNTS).groupBy("context", "suffix").agg(F.sum("n").alias("n")).filter("n > 1")
+        runs, held = _add_runs(saved(counts, "counts"), runs, tokens)
+        for found in (runs.filter("part != 0"), held):
+            parts = parts.union(found.select("key", "n", F.lit(0.0).alias("base"), "part"))
+    parts = saved(parts.groupBy("key").agg(F.max("n").alias("n"), F.sum("base").alias("base"), F.sum("part").alias("part")), "parts")
+
+    frequent = F.col("n") >= share * tokens
+    known = parts.filter(frequent).drop("n").toPandas()
+    key = known["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(key)
-    tree = [Runs(key[order], n[order], (n[order] + 1) * unit, np.ones(len(n)))]
-    shorter = np.zeros(0, np.int64)
-    for _ in range(context_words):
-        counts = learned.mapInArrow(_count_longer(tree), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        shorter = _add_runs(tree, shorter, *_frequent(counts, least), tokens)
-
-    scored = saved(texts.mapInArrow(_score(tree, unit), _SCORED), "scored")
-    rare = (scored.select("row", F.explode("rare").alias("rare")).select("row", "rare.*")
-            .join(words.filter(F.col("n") < least).withColumnRenamed("key", "word"), "word")
-            .groupBy("row").agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more")))
-    more = F.coalesce("more", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    look_up = _score(key[order], *(known[c].to_numpy(float)[order] for c in ("base", "part")), context_words)
+    scored = saved(texts.mapInArrow(look_up, _SCORED), "scored")
+    others = (scored.select("row", F.explode("others").alias("key")).join(parts.filter(~frequent), "key")
+              .groupBy("row").agg(F.sum((F.col("base") > 0).cast("long")).alias("more_known"), F.sum("base").alias("more_base"), F.sum("part").alias("more")))
+    unseen = F.col("n_tokens") * float(np.log10(unit))
+    return scored.drop("others").join(others, "row", "left").select(
         "doc_id", "trained", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + more).alias("base_score"), (F.col("score") + more).alias("score"))
+        (unseen + F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"), (unseen + F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"))

@@ -152,6 +152,40 @@ def test_text_probabilities_use_word_order(spark):
     assert suffix_tree.score_texts(rows.limit(0), F.lit(True)).count() == 0
 
 
+def test_text_probabilities_keep_rare_runs_in_any_corpus(spark):
+    """Runs that occur twice count in full, also where they are a tiny share of the corpus."""
+    texts = [t.split() for t in made_up_texts(60, seed=4)] + [["rare", "pair", "here"]] * 2 + [[]]
+    learned, counts = [["<", *t, ">"] for t in texts], Counter()
+    for t in learned:
+        counts.update(tuple(t[i:i + k]) for k in (1, 2, 3) for i in range(len(t) - k + 1))
+    total = sum(n for r, n in counts.items() if len(r) == 1 and r != ("<",))
+    unit = 1 / (total + sum(len(r) == 1 for r in counts))  # the start stands for the unseen word
+    after = {}
+    for run, n in counts.items():
+        if len(run) > 1 and n > 1:
+            after.setdefault(run[:-1], {})[run[-1]] = n
+
+    def chance(context, word):
+        if not context:
+            return (counts[word,] + 1) * unit
+        short, listed = chance(context[1:], word), after.get(context, {})
+        whole, kinds, others = counts[context], len(listed), counts[context] - sum(listed.values())
+        shares = {w: chance(context[1:], w) for w in listed}
+        gain = sum(n * math.log(n / whole / shares[w]) for w, n in listed.items())
+        gain += others * math.log(max(others, 1) / whole / max(1 - sum(shares.values()), 1e-12)) if others else 0
+        if not listed or gain < math.log(total) * kinds:
+            return short
+        return listed.get(word, 0) / (whole + kinds) + (others + kinds) / (whole + kinds) * short
+
+    asked = [*learned, ["<", "pair", "here", "unseen", "rare", "pair", ">"]]
+    want = [sum(math.log10(chance(tuple(t[max(i - 2, 0):i]), t[i])) for i in range(1, len(t))) for t in asked]
+    rows = spark.createDataFrame([(i, " ".join(t[1:-1])) for i, t in enumerate(asked)], "doc_id long, text string")
+    for share in (0.01, 1e-6):
+        found = {r.doc_id: r for r in suffix_tree.score_texts(rows, F.col("doc_id") < len(learned), share).collect()}
+        assert [found[i].score for i in range(len(asked))] == pytest.approx(want)
+    assert found[60].score > found[60].base_score + 3
+
+
 def test_classifiers_on_held_out_texts():
     good = made_up_texts(240)
     poor = [" ".join(w.upper() + "!!" for w in t.split()) for t in good]
