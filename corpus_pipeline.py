@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.bpe import token_ids, tokenizer_file
 from ledgerline.llm.labels import labelled_texts
-from ledgerline.llm.minhash import near_duplicates
+from ledgerline.llm.minhash import near_duplicates, text_class
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.quality import quality_scorer, train_quality
 from ledgerline.llm.tables import read, saved
@@ -34,10 +34,13 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each group that shares 80% of its five-word shingles.
 
-    Rows that repeat both id and text are one document.
+    Rows that repeat an id and have the same shingles are one document.  Rows without an id are judged by their text alone.
     """
-    kept = near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("class").alias("kept_class")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & F.col("class").eqNullSafe(F.col("kept_class"))
+    wordless = F.when(F.col("class").isNull(), F.col("text"))
+    return (docs.withColumn("class", text_class("text")).join(kept, same, "left_semi").withColumn("wordless", wordless)
+            .dropDuplicates(["doc_id", "class", "wordless"]).drop("class", "wordless"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

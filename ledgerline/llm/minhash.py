@@ -17,7 +17,7 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .links import components, in_blocks, in_packs
@@ -117,11 +117,11 @@ def _propose(rows: pd.DataFrame, floor: float, partners: int) -> list[tuple[int,
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, span: int = 5, bucket_rows: int = 4096) -> DataFrame:
-    """doc_id, n_shingles, component_id (the smallest doc_id reachable by links) and kept, for every row of docs.
+    """doc_id, class, n_shingles, component_id (the smallest doc_id reachable by links) and kept, for every row of docs.
 
     Two texts are linked if their shingle sets share at least percent of their union.  Null texts and texts without
-    words have no shingles and link with nothing.  Rows that repeat a doc_id are compared like any others; a null
-    doc_id never names a component that has another id.
+    words have no shingles and link with nothing.  Rows without a doc_id, or that repeat one, are compared like any others;
+    a null doc_id never names a component that has another id.  Of each component one doc_id and class (see text_class) is kept.
     """
     sketches = saved(_with_sketches(docs, span), "sketches")
     classes = sketches.filter("n_shingles > 0").groupBy("class").agg(F.first("bands").alias("bands"), F.first("signature").alias("signature"))
@@ -130,7 +130,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, span: int = 5, bucket_ro
     buckets = saved(in_blocks(banded.join(shared, "bucket"), ["bucket"], "class", bucket_rows), "buckets")
     candidates = buckets.select("class").distinct()
     named = sketches.join(candidates, "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-    sets = saved(docs.select("doc_id", "text").join(named.select("doc_id").distinct(), "doc_id").select(_shingles_of(span)("text").alias("shingles"))
+    texts = docs.join(named.select("doc_id").distinct(), "doc_id").select("text").union(docs.filter("doc_id is null").select("text").distinct())
+    sets = saved(texts.select(_shingles_of(span)("text").alias("shingles"))
                  .withColumn("class", _class_of("shingles")).join(candidates, "class").dropDuplicates(["class"]), "shingle-sets")
 
     keys = ["bucket", "block_a", "block_b"]
@@ -156,12 +157,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80, span: int = 5, bucket_ro
         tried, partners = tried.union(compared), partners * 4
 
     grouped = sketches.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
-    smallest = grouped.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
-    return (grouped.join(smallest, "root", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "class")
+    first = grouped.filter("root is not null").groupBy("root").agg(F.min(order).alias("first"))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")) & F.coalesce(F.col("class") == F.col("first.class"), F.lit(True))
+    return (grouped.join(first, "root", "left").withColumn("component_id", F.coalesce("first.doc_id", "doc_id"))
+            .select("doc_id", "class", "n_shingles", "component_id", kept.alias("kept")))
 
 
-def _class_of(shingles: str):
+def text_class(text: str, span: int = 5) -> Column:
+    """A hash of the text's set of shingles, the same for texts with equal sets; null without words."""
+    return _class_of(_shingles_of(span)(text))
+
+
+def _class_of(shingles: str | Column) -> Column:
     @F.arrow_udf("long")
     def name(sets: pa.Array) -> pa.Array:
         return pa.array([int(mix(s.values.to_numpy(zero_copy_only=False).view(np.uint64)).sum(dtype=np.uint64).view(np.int64)) if len(s.values) else None for s in sets], pa.int64())

@@ -58,7 +58,7 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles overlap by 85% or more; one document of each is kept."""
-    return near_duplicates(read(spark, folder, "documents"), percent=85, span=3)
+    return near_duplicates(read(spark, folder, "documents"), percent=85, span=3).drop("class")
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerline.llm import bpe, minhash, mixing, quality, suffix_tree, token_files, toxicity, vector_dedup, vector_search
 from ledgerline.session import scratch_path
 
@@ -67,6 +68,21 @@ def test_near_duplicates_equal_brute_force(docs):
     assert all(r.n_shingles == len(sets[r.doc_id]) for r in found if r.doc_id is not None)
 
 
+def test_near_duplicates_without_or_with_repeated_ids(spark):
+    """One row of each group of near copies is kept, whatever the ids; rows equal in id and text are one."""
+    texts = made_up_texts(8, seed=6)
+    long = [" ".join([t, *(f"{i}w{k}" for k in range(60))]) for i, t in enumerate(texts)]
+    ids = [(None, None, None), (None, None, 3), (7, 7, 7), (7, 7, None), (None, None, None), (9, 8, None), (7, 1, 7), (None, 7, 7)]
+    rows = [(doc_id, text + end, f"g{i}") for i, (text, three) in enumerate(zip(long, ids)) for doc_id, end in zip(three, ("", " more", " again"))]
+    docs = spark.createDataFrame([*rows, rows[0], rows[6]], DOCS).repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.source for r in kept) == [f"g{i}" for i in range(8)]
+    want = {i: min((x for x in three if x is not None), default=None) for i, three in enumerate(ids)}
+    assert {r.source: r.doc_id for r in kept} == {f"g{i}": x for i, x in want.items()}
+    found = Counter((r.doc_id, r.component_id) for r in minhash.near_duplicates(docs).collect())
+    assert found == Counter((x, want[i]) for i, three in enumerate(ids) for x in three) + Counter([(None, want[0]), (7, want[2])])
+
+
 def test_duplicate_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     base = draw.normal(size=(60, 16))
