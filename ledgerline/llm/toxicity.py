@@ -1,4 +1,4 @@
-"""Toxic texts, found by a recurrent network over every overlapping window of their words.
+"""Toxic texts, found by a recurrent network over overlapping windows of their words.
 
 Each word enters as a few numbers: how much more often the word itself (word input) and its runs of five
 characters (character inputs: greatest, least and mean) occur in toxic than in clean examples.  The character
@@ -20,8 +20,8 @@ from pyspark.sql.types import DoubleType
 from . import recurrent
 from .words import Words, mix, words_of
 
-#: Words in a window, and from one window's start to the next one's.
-WINDOW, STRIDE = 32, 24
+#: Words in a window, and from one window's start to the next one's.  Any 33 words in a row lie whole in some window.
+WINDOW, STRIDE = 64, 32
 #: Size of the evidence tables, as a power of two, and the length of a character run.
 BITS, RUN = 20, 5
 

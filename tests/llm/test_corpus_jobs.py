@@ -202,6 +202,14 @@ def test_text_probabilities_keep_rare_runs_in_any_corpus(spark):
     assert found[60].score > found[60].base_score + 3
 
 
+def test_near_words_share_a_window_of_the_toxicity_network():
+    sizes = [0, 5, 64, 65, 200, 331]
+    at, first = toxicity._windows(np.cumsum([0, *sizes]))
+    for i, (size, begin) in enumerate(zip(sizes, np.cumsum([0, *sizes]))):
+        windows = [set(w.tolist()) for w in at[:, first[i]:first[i + 1]].T]
+        assert all(any({a, min(a + 32, begin + size - 1)} <= w for w in windows) for a in range(begin, begin + size))
+
+
 def test_classifiers_on_held_out_texts():
     good = made_up_texts(240)
     poor = [" ".join(w.upper() + "!!" for w in t.split()) for t in good]
