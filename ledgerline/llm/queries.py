@@ -11,6 +11,8 @@ from .labels import held_out, labelled_texts
 from .minhash import near_duplicates
 from .mixing import mix_sources
 from .quality import quality_scorer, train_quality
+from .quality_rules import BASE_RULES, TEXT_RULES, broken_rules, text_counts
+from .ranked_search import ranked_documents
 from .suffix_tree import score_texts
 from .tables import read, saved
 from .token_files import read_token_files, write_token_files
@@ -77,3 +79,18 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     out = held_out(F.col("doc_id"), 7, 2)
     scored = score_texts(read(spark, folder, "documents"), ~out)
     return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def ruled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quality rules count in every document, and whether it keeps to all of them."""
+    counts = F.col("counts")
+    judged = (read(spark, folder, "documents").select("doc_id", text_counts(F.col("text")).alias("counts"))
+              .select("doc_id", "counts", (F.size(broken_rules(counts, BASE_RULES)) > 0).alias("base_failed"),
+                      broken_rules(counts, TEXT_RULES).alias("broken")))
+    shown = [f"counts.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    return judged.select("doc_id", *shown, "base_failed", (~F.col("base_failed") & (F.size("broken") == 0)).alias("kept"), "broken")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best, for judging how much of it the corpus holds."""
+    return ranked_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

@@ -8,7 +8,7 @@ search one shard first; the k-th scores found there are their lower bounds in al
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -114,7 +114,10 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard
     return answers.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def scaled(vectors: DataFrame, factor: int = 256) -> DataFrame:
-    """vec_id and vector: every component times factor, rounded down.  Vectors with null or non-finite parts are left out."""
+def scaled(vectors: DataFrame, factor: int = 256, keep: Sequence[str] = ()) -> DataFrame:
+    """vec_id, the columns to keep, and vector: every component times factor, rounded down.
+
+    Vectors with null or non-finite parts are left out.
+    """
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * factor))
-    return vectors.filter(finite(F.col("embedding"))).select("vec_id", whole.alias("vector"))
+    return vectors.filter(finite(F.col("embedding"))).select("vec_id", *keep, whole.alias("vector"))

@@ -18,6 +18,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: ASCII characters other than letters and digits, which end a term but not a word.
+_BETWEEN_TERMS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
@@ -65,7 +67,13 @@ def _power_tables(n: int) -> list[np.ndarray]:
 def words_of(column: pa.Array, lower: bool = True) -> Iterator[Words]:
     """The words of every row.  Null and empty texts have none.  lower folds A-Z (ASCII only) first."""
     for at, text, edges in text_bytes(column):
-        yield _split(at, text, edges, lower)
+        yield _split(at, text, edges, lower, _SPACE)
+
+
+def terms_of(column: pa.Array) -> Iterator[Words]:
+    """Terms of every row: runs of letters, digits and characters beyond ASCII, with A-Z folded."""
+    for at, text, edges in text_bytes(column):
+        yield _split(at, text, edges, True, _BETWEEN_TERMS)
 
 
 def text_bytes(column: pa.Array, piece_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -88,15 +96,15 @@ def text_bytes(column: pa.Array, piece_bytes: int = 1 << 20) -> Iterator[tuple[i
         at = to
 
 
-def _split(first_row: int, text: np.ndarray, edges: np.ndarray, lower: bool) -> Words:
+def _split(first_row: int, text: np.ndarray, edges: np.ndarray, lower: bool, between: np.ndarray) -> Words:
     if lower:
         text = _LOWER[text]
     inside = np.zeros(len(text) + 2, bool)
-    np.logical_not(_SPACE[text], out=inside[1:-1])
+    np.logical_not(between[text], out=inside[1:-1])
     begins = inside[1:] & ~inside[:-1]  # at i: a word starts; one more place at the end
     ends = inside[:-1] & ~inside[1:]  # at i: a word ended before i
     cut = edges[1:-1]
-    cut = cut[inside[cut] & inside[cut + 1]]  # two texts meet without white space
+    cut = cut[inside[cut] & inside[cut + 1]]  # two texts meet with nothing between their words
     begins[cut] = ends[cut] = True
     return keyed(first_row, text, np.flatnonzero(begins), np.flatnonzero(ends), edges)
 
