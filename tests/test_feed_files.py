@@ -15,6 +15,7 @@ from ledgerline.operators import sales_records as SR
 from ledgerline.operators.reports import monthly_sales_trend
 from ledgerline.plans.sales_load import BrokenConstraint, FeedFileError, load_sales_files
 from ledgerline.sources.jdbc import read_jdbc, upsert_jdbc
+from ledgerline.sources.json_files import read_json_array_files
 from ledgerline.store import Store
 from ledgerline.streaming.sales_stream import stream_sales_files
 
@@ -148,3 +149,10 @@ def test_database_upsert_keeps_other_rows_and_survives_a_failure(spark, tmp_path
     assert rows() == [(1, "a"), (2, "B"), (3, "c")]
     with pytest.raises(Exception):
         upsert_jdbc(spark.createDataFrame([(1, "x")], "id int, v string"), url, "absent", "id", driver)
+
+
+def test_file_of_many_records_needs_little_memory(spark, tmp_path):
+    records = (sale(f"T{i}") for i in range(100_000))
+    put(str(tmp_path / "in"), "sales.json", f"[{','.join(records)}]", 10)
+    found = read_json_array_files(spark, str(tmp_path / "in"))
+    assert tuple(found.agg(F.count("*"), F.min("row_num"), F.max("row_num"), F.countDistinct("payload")).first()) == (100_000, 1, 100_000, 100_000)
