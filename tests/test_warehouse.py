@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import customer_load as CL
 from ledgerline.plans import warehouse as WP
+from ledgerline.plans.sales_load import load_sales_files
 from ledgerline.sources.tables import read_table
 from ledgerline.store import Store
 
 from .helpers import duck, same_rows, spark_rows
+from .test_feed_files import feed, sale
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -44,7 +46,9 @@ def test_publish_semantics(spark, data_root, tmp_path, scale):
     wc = {r.customer_id for r in store.read("warehouse_customer").collect()}
     assert {r.customer_id for r in local.values()} <= wc
     # Publishing again changes no fact.
+    files = sorted(store.read("warehouse_fact").inputFiles())
     again = WP.publish(store, run_id="W2", clock=clock)
+    assert sorted(store.read("warehouse_fact").inputFiles()) == files
     assert (again["sales_inserted"], again["sales_updated"]) == (0, 0)
     assert {r.transaction_id: r for r in store.read("warehouse_fact").collect()} == after
     runs = {r.run_id: r.status for r in store.read("warehouse_load_run").collect()}
@@ -71,6 +75,29 @@ def test_warehouse_fact_diff(spark, data_root, scale):
     same_rows(spark_rows(WP.warehouse_fact_diff(spark, folder)), duck(folder, WP.WAREHOUSE_FACT_DIFF_SQL))
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_warehouse_lag(spark, data_root, tmp_path, scale):
+    folder = os.path.join(data_root, scale)
+    same_rows(spark_rows(WP.warehouse_lag(spark, folder)), duck(folder, WP.WAREHOUSE_LAG_SQL), ordered=True)
+
+
+def test_publish_follows_a_sale_to_another_month(spark, tmp_path):
+    """A corrected date moves the warehouse row, and only the two months it touches are written."""
+    store = Store(spark, str(tmp_path / "store"))
+    load_sales_files(store, feed(spark, ("a.json", [sale("T1", "2024-03-05"), sale("T2", "2024-03-06"), sale("T3", "2024-01-07")])))
+    WP.publish(store)
+    before = {r.transaction_id: r for r in store.read("warehouse_fact").collect()}
+    load_sales_files(store, feed(spark, ("b.json", [sale("T1", "2024-04-05")])))
+    files = set(store.read("warehouse_fact").inputFiles())
+    stats = WP.publish(store, run_id="W2")
+    assert (stats["sales_read"], stats["sales_inserted"], stats["sales_updated"]) == (3, 0, 1)
+    after = {r.transaction_id: r for r in store.read("warehouse_fact").collect()}
+    assert (after["T1"].transaction_date, after["T1"].loaded_at, after["T1"].warehouse_run_id) == (dt.datetime(2024, 4, 5), before["T1"].loaded_at, "W2")
+    assert (after["T2"], after["T3"]) == (before["T2"], before["T3"])
+    new = set(store.read("warehouse_fact").inputFiles()) - files
+    assert {f.split("sales_month=")[1][:7] for f in new} == {"2024-03", "2024-04"}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_refresh_and_placeholders(spark, data_root, scale):
     folder = os.path.join(data_root, scale)
