@@ -1,16 +1,15 @@
 """Customer feed: parse, clean, judge (first failure only), stage, merge and refresh.
 
 Customers keep the *last* valid record per id within a run and later runs win;
-the losers vanish without an error entry.  Across many files this is one
-``max_by`` aggregation keyed by customer id, ordered by (file order, row
-number), so a hot account is combined map-side instead of in one task.
+the losers vanish without an error entry.  Valid records are staged with their
+run first.  The merge of all staged runs is one ``max_by`` aggregation keyed by
+customer id, ordered by (load time, row number), so a hot account is combined
+map-side instead of in one task.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
-from typing import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,8 +43,6 @@ VALIDATED_COLUMNS = ["source_file", "row_num", "customer_id", "customer_name", "
                      "join_date", "loyalty_points", "error_reason"]
 MASTER_ATTRIBUTES = ["customer_name", "email", "region", "join_date", "loyalty_points"]
 
-Materialize = Callable[[DataFrame, str], DataFrame]
-
 
 def parse_customer_payloads(feed: DataFrame) -> DataFrame:
     """Raw customer fields as text, plus strictly typed loyalty points.
@@ -173,136 +170,115 @@ def placeholder_rows(fact: DataFrame, warehouse: DataFrame, clock: dt.datetime |
         ts.alias("updated_at"))
 
 
-@dataclass
-class CustomerLoad:
-    customer_master: DataFrame
-    customer_errors: DataFrame
-    customer_staging: DataFrame
-    customer_run_log: DataFrame
-    warehouse_customer: DataFrame
-    files: DataFrame
-
-    new_errors: DataFrame | None = None
-
-    def tables(self) -> dict[str, DataFrame]:
-        return {"customer_master": self.customer_master, "customer_errors": self.customer_errors,
-                "customer_staging": self.customer_staging,
-                "customer_run_log": self.customer_run_log,
-                "warehouse_customer": self.warehouse_customer}
-
-
-def _micros(ts: dt.datetime) -> int:
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=dt.timezone.utc)
-    return int(ts.timestamp() * 1_000_000)
-
-
-def plan_customer_files(judged: DataFrame, clock: dt.datetime, run_prefix: str) -> DataFrame:
-    """One row per customer file in arrival order with run id, clock and fate.
+def plan_customer_files(judged: DataFrame, order: DataFrame, keep_going: bool = False) -> DataFrame:
+    """The ordered files (see ``order_files``) with their fate.
 
     A file fails when a payload is not a JSON object or a valid record's cleaned
-    id is longer than 20 characters; later files are not attempted.
+    id is longer than 20 characters; later files are not attempted, unless ``keep_going``.
     """
     too_long = F.col("error_reason").isNull() & (F.length("customer_id") > ID_LIMIT)
     files = (judged.groupBy("source_file")
-             .agg(F.min("arrived_at").alias("arrived_at"),
-                  F.count(F.lit(1)).alias("rows_read"),
+             .agg(F.count(F.lit(1)).alias("rows_read"),
                   F.max("row_num").alias("max_row"),
                   F.count_if(~F.col("payload_ok")).alias("bad_payloads"),
                   F.count_if(too_long).alias("long_ids")))
-    order = Window.orderBy("arrived_at", "source_file")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     fails = (F.col("bad_payloads") > 0) | (F.col("long_ids") > 0)
-    fail_seq = F.min(F.when(fails, F.col("seq"))).over(Window.partitionBy())
+    failed_before = F.lit(False) if keep_going else F.coalesce(F.max(fails).over(before), F.lit(False))
     message = (F.when(F.col("bad_payloads") > 0, F.lit("payload is not a JSON object in "))
                .otherwise(F.lit("customer_id longer than 20 characters in ")))
-    return (files.withColumn("seq", F.row_number().over(order))
+    return (order.join(files, "source_file")
             .withColumn("row_offset", F.coalesce(F.sum("max_row").over(before), F.lit(0)).cast("bigint"))
-            .withColumn("fail_seq", fail_seq)
-            .withColumn("attempted", F.col("fail_seq").isNull() | (F.col("seq") <= F.col("fail_seq")))
-            .withColumn("loaded", F.col("fail_seq").isNull() | (F.col("seq") < F.col("fail_seq")))
-            .withColumn("last_loaded", F.col("seq") == F.max(F.when(F.col("loaded"), F.col("seq")))
-                        .over(Window.partitionBy()))
-            .withColumn("run_id", F.concat(F.lit(run_prefix), F.lit("_"),
-                                           F.lpad(F.col("seq").cast("string"), 7, "0")))
-            .withColumn("clock", F.timestamp_micros(F.lit(_micros(clock)) + F.col("seq") - 1))
+            .withColumn("attempted", ~failed_before)
+            .withColumn("loaded", F.col("attempted") & ~fails)
             .withColumn("error_message", F.when(fails, F.substring(
-                F.concat(message, F.col("source_file")), 1, ERROR_MESSAGE_LIMIT)))
-            .drop("fail_seq"))
+                F.concat(message, F.col("source_file")), 1, ERROR_MESSAGE_LIMIT))))
 
 
 def judge_customer_feed(feed: DataFrame) -> DataFrame:
     return clean_customers(parse_customer_payloads(spread_for_parsing(feed)))
 
 
-def replay_customer_feed(judged: DataFrame, files: DataFrame, state: dict[str, DataFrame],
-                         error_base: int, last_clock: dt.datetime | None) -> CustomerLoad:
-    """Load customer files in arrival order on top of ``state`` (set-based).
+def staged_rows(judged: DataFrame, files: DataFrame) -> DataFrame:
+    """The valid records of the loaded files with their run, row number and load time, repeated ids included."""
+    runs = files.filter("loaded").select("source_file", "run_id", "clock")
+    return (judged.filter("error_reason IS NULL").join(runs, "source_file")
+            .select(F.col("row_num").alias("source_row_num"), "customer_id", *MASTER_ATTRIBUTES,
+                    F.col("clock").alias("etl_load_date"), "run_id"))
 
-    ``state`` holds customer_master, customer_errors, customer_run_log and
-    warehouse_customer.  ``judged`` and ``files`` come from
-    :func:`judge_customer_feed` and :func:`plan_customer_files`.  Every run
-    copies the whole master into the warehouse dimension, so after the last run
-    the dimension is the final master stamped with that run's clock
-    (``last_clock``; None when no file loaded).
-    """
-    loaded = files.filter("loaded").select("source_file", "seq", "run_id", "clock", "row_offset",
-                                           "last_loaded")
-    records = judged.join(loaded, "source_file")
-    valid = records.filter(F.col("error_reason").isNull())
-
-    winners = (valid.groupBy("customer_id")
-               .agg(F.max_by(F.struct(*MASTER_ATTRIBUTES), F.struct("seq", "row_num")).alias("v"),
-                    F.min_by("clock", "seq").alias("first_clock"))
-               .select("customer_id", "v.*", "first_clock"))
-    s = state["customer_master"].alias("s")
-    w = winners.alias("w")
-    joined = s.join(w, F.col("s.customer_id") == F.col("w.customer_id"), "full_outer")
-    incoming = F.col("w.customer_id").isNotNull()
-    master = joined.select(
-        F.coalesce(F.col("w.customer_id"), F.col("s.customer_id")).alias("customer_id"),
-        *[F.when(incoming, F.col(f"w.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
-          for c in MASTER_ATTRIBUTES],
-        F.when(F.col("s.customer_id").isNotNull(), F.col("s.loaded_at"))
-         .otherwise(F.col("w.first_clock")).alias("loaded_at"))
 
-    errors = (records.filter(F.col("error_reason").isNotNull())
-              .select((F.lit(error_base) + F.col("row_offset") + F.col("row_num")).alias("error_id"),
-                      F.lit(PACKAGE_NAME).alias("package_name"),
-                      F.col("row_num").alias("source_row_num"),
-                      F.substring("raw_customer_id", 1, ID_LIMIT).alias("customer_id"),
-                      "error_reason", "raw_record", F.col("clock").alias("logged_at"), "run_id"))
+def error_rows(judged: DataFrame, files: DataFrame, error_base: int) -> DataFrame:
+    """The rejected records of the loaded files, numbered by file position."""
+    runs = files.filter("loaded").select("source_file", "run_id", "clock", "row_offset")
+    return (judged.filter("error_reason IS NOT NULL").join(runs, "source_file")
+            .select((F.lit(error_base) + F.col("row_offset") + F.col("row_num")).alias("error_id"),
+                    F.lit(PACKAGE_NAME).alias("package_name"),
+                    F.col("row_num").alias("source_row_num"),
+                    F.substring("raw_customer_id", 1, ID_LIMIT).alias("customer_id"),
+                    "error_reason", "raw_record", F.col("clock").alias("logged_at"), "run_id"))
 
-    # Staging is emptied by every run, so after the last run it holds that run's rows.
-    staging = (valid.filter("last_loaded")
-               .select(F.col("row_num").alias("source_row_num"), "customer_id", *MASTER_ATTRIBUTES,
-                       F.col("clock").alias("etl_load_date"), "run_id"))
 
-    per_file = (records.groupBy("source_file")
+def staged_runs(judged: DataFrame, files: DataFrame) -> DataFrame:
+    """Run log rows after staging: RUNNING with counts, or FAILED for a file that could not be loaded."""
+    per_file = (judged.groupBy("source_file")
                 .agg(F.count_if(F.col("error_reason").isNotNull()).alias("rows_rejected"),
                      F.count_if(F.col("error_reason").isNull()).alias("rows_staged"),
                      F.count_distinct(F.when(F.col("error_reason").isNull(), F.col("customer_id")))
                       .alias("customers_merged")))
-    stats = files.join(per_file, "source_file", "left")
 
     def counter(c: str) -> Column:
-        return F.when(F.col("loaded"), F.coalesce(F.col(c), F.lit(0)).cast("bigint")).alias(c)
+        return F.when(F.col("loaded"), F.col(c).cast("bigint")).alias(c)
 
-    runs = (stats.filter("attempted")
+    failed = ~F.col("loaded")
+    return (files.filter("attempted").join(per_file, "source_file")
             .select("run_id", "source_file", F.col("clock").alias("started_at"),
-                    F.greatest("clock", F.lit(dt.datetime.now(dt.timezone.utc))).alias("finished_at"),
-                    F.when(F.col("loaded"), F.lit("SUCCESS")).otherwise(F.lit("FAILED")).alias("status"),
+                    F.when(failed, F.greatest("clock", F.lit(dt.datetime.now(dt.timezone.utc)))).alias("finished_at"),
+                    F.when(failed, F.lit("FAILED")).otherwise(F.lit("RUNNING")).alias("status"),
                     F.col("rows_read").cast("bigint").alias("rows_read"), counter("rows_rejected"),
                     counter("rows_staged"), counter("customers_merged"),
-                    F.when(~F.col("loaded"), F.col("error_message")).alias("error_message")))
-    run_log = state["customer_run_log"].join(runs.select("run_id"), "run_id", "left_anti").unionByName(runs)
-    return CustomerLoad(
-        customer_master=master,
-        customer_errors=state["customer_errors"].unionByName(errors),
-        new_errors=errors,
-        customer_staging=staging,
-        customer_run_log=run_log,
-        warehouse_customer=(refresh_dimension(master, state["warehouse_customer"], last_clock)
-                            if last_clock is not None else state["warehouse_customer"]),
-        files=stats,
-    )
+                    F.when(failed, F.col("error_message")).alias("error_message")))
+
+
+def merge_staged(master: DataFrame, staged: DataFrame) -> DataFrame:
+    """The customer master after merging staged rows.
+
+    Of an id's rows, the one of the latest run and greatest row number counts.  It overwrites all five attributes of a
+    known customer, NULLs included, who keeps the load time; others are inserted with the time of their first run.
+    """
+    winners = (staged.groupBy("customer_id")
+               .agg(F.max_by(F.struct(*MASTER_ATTRIBUTES), F.struct("etl_load_date", "source_row_num")).alias("v"),
+                    F.min("etl_load_date").alias("first_load"))
+               .select("customer_id", "v.*", "first_load"))
+    s = master.alias("s")
+    w = winners.alias("w")
+    joined = s.join(w, F.col("s.customer_id") == F.col("w.customer_id"), "full_outer")
+    incoming = F.col("w.customer_id").isNotNull()
+    return joined.select(
+        F.coalesce(F.col("w.customer_id"), F.col("s.customer_id")).alias("customer_id"),
+        *[F.when(incoming, F.col(f"w.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
+          for c in MASTER_ATTRIBUTES],
+        F.when(F.col("s.customer_id").isNotNull(), F.col("s.loaded_at"))
+         .otherwise(F.col("w.first_load")).alias("loaded_at"))
+
+
+def changes_by_file(master: DataFrame, judged: DataFrame, order: DataFrame) -> DataFrame:
+    """Per file, loaded in order: how many customers it inserts and overwrites, and how many attributes it sets to NULL.
+
+    One row per file and customer, beside the customer's stored row, is enough to follow every change; the windows run
+    over a customer's files.
+    """
+    winners = (judged.filter("error_reason IS NULL").join(order.select("source_file", "seq"), "source_file")
+               .groupBy("customer_id", "seq").agg(F.max_by(F.struct("email", "join_date"), "row_num").alias("v"))
+               .select("customer_id", "seq", "v.*"))
+    stored = master.join(winners.select("customer_id"), "customer_id", "left_semi").select("customer_id", F.lit(0).alias("seq"), "email", "join_date")
+    loads = Window.partitionBy("customer_id").orderBy("seq")
+
+    def nulled(c: str) -> Column:
+        return (F.lag(F.col(c).isNotNull(), 1, False).over(loads) & F.col(c).isNull()).cast("bigint")
+
+    counts = (stored.unionByName(winners)
+              .select("seq", F.lag("seq").over(loads).isNull().alias("is_new"), (nulled("email") + nulled("join_date")).alias("nulled"))
+              .groupBy("seq").agg(F.count_if("is_new").alias("rows_inserted"), F.count_if(~F.col("is_new")).alias("rows_overwritten"),
+                                  F.sum("nulled").alias("attributes_nulled")))
+    return (order.join(counts, "seq", "left").na.fill(0, ["rows_inserted", "rows_overwritten", "attributes_nulled"])
+            .select("source_file", "arrived_at", "rows_inserted", "rows_overwritten", "attributes_nulled").orderBy("arrived_at", "source_file"))

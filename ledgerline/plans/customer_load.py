@@ -8,61 +8,114 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import customers as C
+from ..operators.feed_load import order_files
 from ..run_ids import new_run_prefix
 from ..session import prepare, scratch_path
 from ..sources.tables import read_table
 from ..store import Store
 
-CUSTOMER_TABLES = ("customer_master", "customer_errors", "customer_run_log", "warehouse_customer")
+SUPERSEDED = "staged but never merged; a newer staged run was merged instead"
 
 
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def load_customer_files(store: Store, feed: DataFrame, clock: dt.datetime | None = None,
-                        commit: bool = True) -> C.CustomerLoad:
-    """Load customer files in arrival order, one run per file, and commit all tables.
+class CustomerFileError(ValueError):
+    """A customer file could not be loaded; the files before it were, and its run is logged as FAILED."""
 
-    Run ids are the clock followed by the file's position.  The RUNNING rows are
-    committed first; on failure the attempted runs are recorded as FAILED and
-    every other table keeps its previous state.
+
+def _log_runs(store: Store, runs: DataFrame) -> DataFrame:
+    """The run log with these runs' rows in place of what it held of them."""
+    return store.read("customer_run_log").join(runs.select("run_id"), "run_id", "left_anti").unionByName(runs)
+
+
+def _finished(runs: DataFrame, status: str, message: str | None = None) -> DataFrame:
+    return runs.withColumns({"status": F.lit(status), "finished_at": F.greatest("started_at", F.lit(_now())),
+                             "error_message": F.lit(message).cast("string")})
+
+
+def stage_customer_files(store: Store, feed: DataFrame, clock: dt.datetime | None = None, keep_going: bool = False) -> DataFrame:
+    """Judge customer files in arrival order, one run per file, and keep their valid records in ``customer_staging``.
+
+    Every run is logged as RUNNING before its file is read.  Rejected records are logged, and so are files that can't be
+    loaded (FAILED); files after such a one are left alone, unless ``keep_going`` makes each file stand for itself.
+    Staged rows stay until a merge has taken them up, so a load that stops after this step can be resumed without the
+    files.  Returns the files and their fate.
     """
     prepare(store.spark)
     clock = clock or _now()
     prefix = new_run_prefix(clock)
-    state = {name: store.read(name) for name in CUSTOMER_TABLES}
-    base = state["customer_errors"].agg(F.max("error_id")).collect()[0][0] or 0
-    judged = store.materialize(C.judge_customer_feed(feed), "customer_judged")
-    files = store.materialize(C.plan_customer_files(judged, clock, prefix), "customer_files")
-    last = files.filter("loaded").agg(F.max_by("clock", "seq")).collect()[0][0]
-    running = (files.filter("attempted")
-               .select("run_id", "source_file", F.col("clock").alias("started_at"),
-                       F.lit(None).cast("timestamp").alias("finished_at"),
-                       F.lit("RUNNING").alias("status"),
-                       F.col("rows_read").cast("bigint").alias("rows_read"),
-                       *[F.lit(None).cast("bigint").alias(c)
-                         for c in ("rows_rejected", "rows_staged", "customers_merged")],
-                       F.lit(None).cast("string").alias("error_message")))
-    if commit:
-        log = state["customer_run_log"].join(running.select("run_id"), "run_id", "left_anti")
-        store.commit({"customer_run_log": log.unionByName(running)}, run_id=prefix)
+    order = store.materialize(order_files(feed, clock, prefix), "customer_order")
+    count = F.lit(None).cast("bigint")
+    running = order.select("run_id", "source_file", F.col("clock").alias("started_at"), F.lit(None).cast("timestamp").alias("finished_at"),
+                           F.lit("RUNNING").alias("status"), count.alias("rows_read"), count.alias("rows_rejected"),
+                           count.alias("rows_staged"), count.alias("customers_merged"), F.lit(None).cast("string").alias("error_message"))
+    store.commit({"customer_run_log": _log_runs(store, running)}, run_id=prefix)
     try:
-        result = C.replay_customer_feed(judged, files, state, int(base), last)
-        if commit:
-            tables = {k: v for k, v in result.tables().items() if k != "customer_errors"}
-            store.commit(tables, run_id=prefix, appends={"customer_errors": result.new_errors})
-        return result
+        judged = store.materialize(C.judge_customer_feed(feed), "customer_judged")
+        files = store.materialize(C.plan_customer_files(judged, order, keep_going), "customer_files")
+        base = store.read("customer_errors").agg(F.max("error_id")).collect()[0][0] or 0
+        runs = C.staged_runs(judged, files)
+        untried = running.join(files.filter("attempted").select("run_id"), "run_id", "left_anti").select("run_id")
+        log = store.read("customer_run_log").join(untried.union(runs.select("run_id")), "run_id", "left_anti").unionByName(runs)
+        store.commit({"customer_run_log": log}, run_id=prefix,
+                     appends={"customer_staging": C.staged_rows(judged, files), "customer_errors": C.error_rows(judged, files, int(base))})
+        return files
     except Exception as exc:
-        if commit:
-            failed = (running.withColumn("status", F.lit("FAILED"))
-                      .withColumn("finished_at", F.lit(_now()).cast("timestamp"))
-                      .withColumn("error_message", F.lit(str(exc)[:C.ERROR_MESSAGE_LIMIT])))
-            log = state["customer_run_log"].join(failed.select("run_id"), "run_id", "left_anti")
-            store.commit({"customer_run_log": log.unionByName(failed)}, run_id=prefix)
+        store.commit({"customer_run_log": _log_runs(store, _finished(running, "FAILED", str(exc)[:C.ERROR_MESSAGE_LIMIT]))}, run_id=prefix)
         raise
 
 
+def merge_staged_runs(store: Store, runs: DataFrame) -> None:
+    """Merge the staged rows of the given runs (run_id) into the master and refresh the warehouse dimension.
+
+    Staging then keeps the rows of the last of these runs only.  Other unfinished runs whose rows go are logged as FAILED.
+    """
+    staged = store.read("customer_staging")
+    own = staged.join(runs.select("run_id"), "run_id", "left_semi")
+    last = own.agg(F.max_by(F.struct("run_id", "etl_load_date"), "etl_load_date")).collect()[0][0]
+    log = store.read("customer_run_log")
+    merged = _finished(log.join(runs.select("run_id"), "run_id", "left_semi"), "SUCCESS")
+    if last is None:  # every record was rejected
+        store.commit({"customer_run_log": _log_runs(store, merged)}, run_id=new_run_prefix(_now()))
+        return
+    left = (log.filter("status = 'RUNNING'").join(staged.select("run_id").distinct(), "run_id", "left_semi")
+            .join(runs.select("run_id"), "run_id", "left_anti"))
+    ended = merged.unionByName(_finished(left, "FAILED", SUPERSEDED))
+    master = store.write("customer_master", C.merge_staged(store.read("customer_master"), own))
+    store.commit({"customer_master": master, "customer_run_log": _log_runs(store, ended),
+                  "customer_staging": staged.filter(F.col("run_id") == last.run_id),
+                  "warehouse_customer": C.refresh_dimension(master.rows, store.read("warehouse_customer"), last.etl_load_date)},
+                 run_id=last.run_id)
+
+
+def load_customer_files(store: Store, feed: DataFrame, clock: dt.datetime | None = None) -> DataFrame:
+    """Load customer files in arrival order, one run per file: stage their records, then merge them all at once.
+
+    A file that cannot be loaded raises :class:`CustomerFileError` after the files before it were merged.
+    """
+    files = stage_customer_files(store, feed, clock)
+    merge_staged_runs(store, files.filter("loaded"))
+    for row in files.filter("attempted AND NOT loaded").select("error_message").collect():
+        raise CustomerFileError(row.error_message)
+    return files
+
+
+def resume_customer_load(store: Store) -> str | None:
+    """Finish a load that stopped between staging and merge; returns the run that was merged.
+
+    Only the newest run with staged rows counts; what earlier attempts left is dropped.  If it was merged already, or
+    nothing is staged, nothing changes.
+    """
+    newest = store.read("customer_staging").agg(F.max_by("run_id", "etl_load_date")).collect()[0][0]
+    run = store.read("customer_run_log").filter((F.col("run_id") == newest) & (F.col("status") != "SUCCESS"))
+    if newest is None or run.isEmpty():
+        return None
+    merge_staged_runs(store, store.materialize(run.select("run_id"), "resumed"))
+    return newest
+
+
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     return read_table(spark, folder, "customer_feed")
@@ -174,3 +227,10 @@ def placeholder_customers(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     return C.placeholder_rows(read_table(spark, folder, "fact_sales"),
                               read_table(spark, folder, "warehouse_customer"), _now())
+
+
+def customer_changes_by_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer file, what loading it does to the customer master."""
+    feed = _feed(spark, folder)
+    order = order_files(feed, _now(), "dry")
+    return C.changes_by_file(read_table(spark, folder, "customer_master"), C.judge_customer_feed(feed), order)

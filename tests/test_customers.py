@@ -8,6 +8,7 @@ import pytest
 from ledgerline.operators import customers as C
 from ledgerline.plans import customer_load as CL
 from ledgerline.sources.tables import read_table
+from ledgerline.store import Store
 
 from . import customer_model as M
 
@@ -93,7 +94,7 @@ def test_strict_points_and_email_rules(spark):
 
 
 def test_last_valid_row_wins_and_nulls_overwrite(spark, tmp_path):
-    from ledgerline.store import Store
+
     # Made-up records: a valid row, then an invalid one with the same id.
     payloads = [
         '{"customer_id": "C1", "customer_name": "A", "email": "a@b.c", "loyalty_points": 5}',
@@ -125,3 +126,52 @@ def test_last_valid_row_wins_and_nulls_overwrite(spark, tmp_path):
 def test_customer_queries_match_sql(spark, folder, query, sql):
     from .helpers import duck, same_rows, spark_rows
     same_rows(spark_rows(query(spark, folder)), duck(folder, sql))
+
+
+def _files(spark, *files):
+    """One customer file a day; the records are made up for the tests."""
+    rows = [(f"{n}.json", i + 1, dt.datetime(2024, 1, 1 + n), p) for n, payloads in enumerate(files) for i, p in enumerate(payloads)]
+    return spark.createDataFrame(rows, "source_file string, row_num int, arrived_at timestamp, payload string")
+
+
+def _named(cid, name):
+    return f'{{"customer_id": "{cid}", "customer_name": "{name}", "email": "{name}@x.y"}}'
+
+
+def test_stopped_load_is_resumed_from_staging(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    CL.stage_customer_files(store, _files(spark, [_named("C1", "old"), _named("C9", "lost")]))
+    CL.stage_customer_files(store, _files(spark, [_named("C1", "a"), _named("C1", "b"), "{}"]))
+    assert store.read("customer_master").count() == 0
+    merged = CL.resume_customer_load(store)
+    master = store.read("customer_master").collect()
+    assert [(r.customer_id, r.customer_name) for r in master] == [("C1", "b")]
+    assert [r.customer_id for r in store.read("warehouse_customer").collect()] == ["C1"]
+    runs = {r.run_id: (r.status, r.rows_staged, r.error_message) for r in store.read("customer_run_log").collect()}
+    assert runs.pop(merged) == ("SUCCESS", 2, None) and [*runs.values()] == [("FAILED", 2, CL.SUPERSEDED)]
+    version = store.version()
+    assert CL.resume_customer_load(store) is None and store.version() == version
+
+
+def test_failed_file_is_raised_after_the_files_before_it(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    with pytest.raises(CL.CustomerFileError, match="1.json"):
+        CL.load_customer_files(store, _files(spark, [_named("C1", "a")], [_named("C" * 21, "b")], [_named("C3", "c")]))
+    assert [r.customer_id for r in store.read("customer_master").collect()] == ["C1"]
+    assert {r.source_file: r.status for r in store.read("customer_run_log").collect()} == {"0.json": "SUCCESS", "1.json": "FAILED"}
+
+
+def test_changes_by_feed_follow_a_load_file_by_file(spark, folder):
+    master = {r.customer_id: r.asDict() for r in read_table(spark, folder, "customer_master").collect()}
+    arrived = {r.source_file: r.arrived_at for r in read_table(spark, folder, "customer_feed").collect()}
+    files = {name: {} for name in arrived}
+    for r in sorted(CL.validate_customer_records(spark, folder).collect(), key=lambda r: r.row_num):
+        if r.error_reason is None:
+            files[r.source_file][r.customer_id] = r.asDict()
+    want = []
+    for name in sorted(files, key=lambda f: (arrived[f], f)):
+        known = [i for i in files[name] if i in master]
+        nulled = sum(master[i][c] is not None and files[name][i][c] is None for i in known for c in ("email", "join_date"))
+        want.append((name, arrived[name], len(files[name]) - len(known), len(known), nulled))
+        master |= files[name]
+    assert [tuple(r) for r in CL.customer_changes_by_feed(spark, folder).collect()] == want
