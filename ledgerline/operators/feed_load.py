@@ -6,13 +6,14 @@ left, is equivalent to the following, which needs no loop over files:
 * Judge and price every record once (narrow, fused into one stage).
 * Per file, one summary row: arrival order (``seq``), run id, run clock, the
   first failing file.  One row per file, so it is tiny next to the records.
-* Stack the stored facts (``seq`` 0) with the valid records of the loaded
-  files and shuffle them once by transaction id.  A window ordered by
-  (``seq``, ``row_num``) then decides everything per transaction id:
-  the first record of each file counts and later ones are duplicates (rule
-  12); a counted record is *new* when nothing precedes it, *changed* when the
-  previous counted record (or stored row) has another hash, else *skipped*;
-  the last written row (stored, new or changed) is the final fact.
+* The first valid record of an id in each file counts, later ones are
+  duplicates (rule 12) and go no further.
+* Stack the counted records with the stored facts (``seq`` 0), of which only
+  ids, hashes and times are read, and shuffle them once by transaction id.  A
+  window ordered by ``seq`` then decides everything per id: a record is *new*
+  when nothing precedes it, *changed* when the record (or stored row) before it
+  has another hash, else *skipped*; the last written row (stored, new or
+  changed) is the final fact.
 * Products take the latest written record by (``seq``, date, row number),
   customers the earliest written date; both are partial aggregations, so hot
   products and customers are combined map-side before the shuffle.
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 
 from ..session import spread_for_parsing
 from .sales_records import (MSG_DUPLICATE, judge_rules, parse_sale_payloads, price_sales,
-                            type_sales)
+                            repeated_ids, type_sales)
 
 PIPELINE_NAME = "sales_json_load"
 ERROR_MESSAGE_LIMIT = 500
@@ -58,9 +59,7 @@ class FeedLoad:
     rejected_records: DataFrame
     files: DataFrame
     new_rejects: DataFrame
-    records: DataFrame
     labeled: DataFrame
-    feed_ids: DataFrame
 
     def tables(self) -> dict[str, DataFrame]:
         return {"fact_sales": self.fact_sales, "dim_product": self.dim_product,
@@ -142,45 +141,30 @@ def running_rows(order: DataFrame) -> DataFrame:
                         F.lit(None).cast("string").alias("error_message"))
 
 
-def _stored_as_records(fact: DataFrame) -> DataFrame:
-    return fact.select(
-        "transaction_id", F.lit(0).alias("seq"), F.lit(0).alias("row_num"),
-        F.lit(True).alias("is_stored"), "customer_id", "product_id",
-        F.lit(None).cast("string").alias("product_name"),
-        F.lit(None).cast("string").alias("category"),
-        "quantity", "unit_price", "discount", "gross_amount", "discount_amount",
-        "net_amount", "transaction_date", "region", "row_hash", "source_file",
-        "load_run_id", "loaded_at", "updated_at",
-        F.lit(None).cast("timestamp").alias("clock"))
+_RECORD_COLUMNS = ["transaction_id", "seq", "row_num", "customer_id", "product_id", "product_name", "category", "quantity",
+                   "unit_price", "discount", "gross_amount", "discount_amount", "net_amount", "transaction_date", "region",
+                   "row_hash", "source_file"]
 
 
-def _feed_as_records(valid: DataFrame) -> DataFrame:
-    return valid.select(
-        "transaction_id", "seq", "row_num", F.lit(False).alias("is_stored"),
-        "customer_id", "product_id", "product_name", "category", "quantity",
-        "unit_price", "discount", "gross_amount", "discount_amount", "net_amount",
-        "transaction_date", "region", "row_hash", "source_file",
-        F.col("run_id").alias("load_run_id"), F.col("clock").alias("loaded_at"),
-        F.lit(None).cast("timestamp").alias("updated_at"), "clock")
+def _stored_as_records(fact: DataFrame, like: DataFrame) -> DataFrame:
+    """What changes are judged by: ids, hashes and times of stored facts; the other columns are not read."""
+    known = {"transaction_id": F.col("transaction_id"), "seq": F.lit(0), "transaction_date": F.col("transaction_date"),
+             "row_hash": F.col("row_hash"), "loaded_at": F.col("loaded_at"), "is_stored": F.lit(True)}
+    return fact.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in like.schema.fields])
 
 
-def label_changes(stored: DataFrame, valid: DataFrame) -> DataFrame:
-    """Label each valid record and pick the final row per transaction id.
+def label_changes(stored: DataFrame, counted: DataFrame) -> DataFrame:
+    """Label each counted record and mark the final row per transaction id.
 
     One shuffle by transaction id; the windows share its partitioning and sort.
     """
-    rows = _stored_as_records(stored).unionByName(_feed_as_records(valid))
-    w = Window.partitionBy("transaction_id").orderBy("seq", "row_num")
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    records = counted.select(*_RECORD_COLUMNS, F.col("run_id").alias("load_run_id"), F.col("clock").alias("loaded_at"),
+                             "clock", F.lit(False).alias("is_stored"))
+    rows = _stored_as_records(stored, records).unionByName(records)
+    w = Window.partitionBy("transaction_id").orderBy("seq")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    prev_seq = F.lag("seq").over(w)
-    rows = rows.withColumn("is_first", prev_seq.isNull() | (prev_seq != F.col("seq")))
-    counted_hash = F.when(F.col("is_first"), F.col("row_hash"))
-    rows = (rows
-            .withColumn("has_prev", F.max(F.when(F.col("is_first"), F.lit(1))).over(earlier).isNotNull())
-            .withColumn("prev_hash", F.last(counted_hash, ignorenulls=True).over(earlier)))
+    rows = rows.withColumn("has_prev", F.lag("seq").over(w).isNotNull()).withColumn("prev_hash", F.lag("row_hash").over(w))
     change = (F.when(F.col("is_stored"), F.lit("stored"))
-              .when(~F.col("is_first"), F.lit("duplicate"))
               .when(~F.col("has_prev"), F.lit("new"))
               .when(~F.col("prev_hash").eqNullSafe(F.col("row_hash")), F.lit("changed"))
               .otherwise(F.lit("skipped")))
@@ -192,13 +176,11 @@ def label_changes(stored: DataFrame, valid: DataFrame) -> DataFrame:
     return rows.withColumn("is_final", written & (F.col("seq") == F.col("final_seq")))
 
 
-def final_facts(labeled: DataFrame) -> DataFrame:
-    """The fact table after the load: the final row of every transaction id."""
-    updated = (F.when(F.col("change") == "stored", F.col("updated_at"))
-               .when(F.col("change") == "changed", F.col("clock")))
-    return (labeled.filter("is_final")
+def written_facts(labeled: DataFrame) -> DataFrame:
+    """The facts that the load inserts or overwrites, as they end up."""
+    return (labeled.filter("is_final AND NOT is_stored")
             .withColumn("loaded_at", F.col("first_loaded_at"))
-            .withColumn("updated_at", updated)
+            .withColumn("updated_at", F.when(F.col("change") == "changed", F.col("clock")))
             .select(*FACT_COLUMNS))
 
 
@@ -254,25 +236,20 @@ def replay_sales_feed(judged: DataFrame, files: DataFrame, state: dict[str, Data
 
     records = judged.join(loaded, "source_file")
     valid = records.filter("passes_rules")
+    repeated = valid.join(repeated_ids(valid, "seq"), ["seq", "transaction_id"], "left")
+    later = F.coalesce(F.col("row_num") > F.col("first_row"), F.lit(False))
     # Only stored facts whose id occurs in the feed can change; the others skip
     # the shuffle.  Spark broadcasts the feed's ids when they are small enough.
-    feed_ids = valid.select("transaction_id")
-    stored_hit = state["fact_sales"].join(feed_ids, "transaction_id", "left_semi")
-    labeled = materialize(label_changes(stored_hit, valid), "labeled")
+    stored_hit = (state["fact_sales"].select("transaction_id", "row_hash", "transaction_date", "loaded_at")
+                  .join(valid.select("transaction_id"), "transaction_id", "left_semi"))
+    labeled = materialize(label_changes(stored_hit, repeated.filter(~later)), "labeled")
     feed_rows = labeled.filter(~F.col("is_stored"))
     written = feed_rows.filter(F.col("change").isin("new", "changed"))
 
     # Rejects: rule failures and within-file duplicates, numbered by file position.
-    rule_rejects = records.filter(~F.col("passes_rules")).select(
-        "source_file", "row_num", "transaction_id", F.col("rule_reason").alias("reject_reason"),
-        "raw_payload")
-    # The raw payload stays out of the transaction-id shuffle; the few duplicates
-    # fetch theirs by file position.
-    dup_rejects = (feed_rows.filter(F.col("change") == "duplicate")
-                   .select("source_file", "row_num", "transaction_id",
-                           F.lit(MSG_DUPLICATE).alias("reject_reason"))
-                   .join(records.select("source_file", "row_num", "raw_payload"),
-                         ["source_file", "row_num"]))
+    rejected = ["source_file", "row_num", "transaction_id", "reject_reason", "raw_payload"]
+    rule_rejects = records.filter(~F.col("passes_rules")).withColumn("reject_reason", F.col("rule_reason")).select(*rejected)
+    dup_rejects = repeated.filter(later).withColumn("reject_reason", F.lit(MSG_DUPLICATE)).select(*rejected)
     # Written once: the counters, the export and the quarantine all read them.
     new_rejects = materialize(
         rule_rejects.unionByName(dup_rejects).join(loaded, "source_file")
@@ -285,7 +262,7 @@ def replay_sales_feed(judged: DataFrame, files: DataFrame, state: dict[str, Data
                 .agg(F.count_if(F.col("change") == "new").alias("rows_inserted"),
                      F.count_if(F.col("change") == "changed").alias("rows_updated"),
                      F.count_if(F.col("change") == "skipped").alias("rows_skipped"),
-                     F.max(F.when(F.col("change") != "duplicate", F.col("transaction_date"))).alias("file_max")))
+                     F.max("transaction_date").alias("file_max")))
     rejected_per_file = new_rejects.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_rejected"))
     order = Window.orderBy("seq")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -328,9 +305,9 @@ def replay_sales_feed(judged: DataFrame, files: DataFrame, state: dict[str, Data
             .select(F.lit(PIPELINE_NAME).alias("pipeline_name"), "v.*"))
     watermark = merge_by_key(state["etl_watermark"], last, "pipeline_name")
 
-    untouched = state["fact_sales"].join(feed_ids, "transaction_id", "left_anti")
+    changed = written_facts(labeled)
     return FeedLoad(
-        fact_sales=untouched.unionByName(final_facts(labeled)),
+        fact_sales=merge_by_key(state["fact_sales"], changed, "transaction_id"),
         dim_product=upsert_products(state["dim_product"], written),
         dim_customer=upsert_first_seen(state["dim_customer"], written),
         etl_watermark=watermark,
@@ -339,9 +316,7 @@ def replay_sales_feed(judged: DataFrame, files: DataFrame, state: dict[str, Data
             new_rejects.drop("source_file", "row_num")),
         files=stats,
         new_rejects=new_rejects,
-        records=feed_rows,
         labeled=labeled,
-        feed_ids=feed_ids,
     )
 
 
@@ -353,9 +328,6 @@ def touched_months(labeled: DataFrame) -> DataFrame:
         F.date_format("transaction_date", "yyyy-MM").alias("sales_month")).distinct()
 
 
-def fact_rows_for_months(stored_months: DataFrame, load: FeedLoad, months: list[str]) -> DataFrame:
-    """The new content of the given months: their stored rows the feed does not
-    touch, plus the final rows that fall in them."""
-    month = F.date_format("transaction_date", "yyyy-MM")
-    kept = stored_months.join(load.feed_ids, "transaction_id", "left_anti")
-    return kept.unionByName(final_facts(load.labeled).filter(month.isin(*months)))
+def fact_rows_for_months(stored_months: DataFrame, load: FeedLoad) -> DataFrame:
+    """The new content of the touched months: the stored rows that stay as they are, and the written ones."""
+    return merge_by_key(stored_months, written_facts(load.labeled), "transaction_id")

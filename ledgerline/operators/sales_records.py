@@ -8,7 +8,7 @@ records that passed rules 1-11.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +18,7 @@ from ..functions.money import round_cents
 from ..functions.payloads import is_json_object, numbers_as_text
 from .pricing import derive_amounts
 from ..functions.text import clean_text, strip_unicode, title_case
-from ..session import spread_for_parsing
+from ..session import scratch_path, spread_for_parsing
 
 #: Valid sale regions, exact case after title-casing.
 SALE_REGIONS = ("North", "South", "East", "West")
@@ -170,21 +170,27 @@ def judge_rules(typed: DataFrame) -> DataFrame:
     }).withColumn("passes_rules", F.col("rule_reason").isNull())
 
 
+def repeated_ids(judged: DataFrame, file: str = "source_file") -> DataFrame:
+    """Ids that several valid records of a file carry, with the first of these records (``first_row``).
+
+    Counted per task before the shuffle, so an id on a large part of all records costs no more than any other.
+    """
+    valid_row = F.when(F.col("passes_rules"), F.col("row_num"))
+    return (judged.groupBy(file, "transaction_id").agg(F.min(valid_row).alias("first_row"), F.count(valid_row).alias("n"))
+            .filter("n > 1").drop("n"))
+
+
 def flag_duplicates(judged: DataFrame) -> DataFrame:
     """Rule 12: among records passing rules 1-11, every record of a file after the
     first (lowest row_num) with the same transaction id is a duplicate.
 
-    One window over all records: failing records take no part in the minimum,
-    and records without an id each form their own group, so they neither claim
-    an id nor pile up in one task.  Adds ``reject_reason`` (NULL when valid).
+    Only the repeated ids join the records again: they are broadcast when few, and a hot one is split
+    over tasks otherwise.  Adds ``reject_reason`` (NULL when valid).
     """
-    spread = F.when(F.col("transaction_id").isNull(), F.col("row_num"))
-    by_id = Window.partitionBy("source_file", "transaction_id", spread)
-    first_valid = F.min(F.when(F.col("passes_rules"), F.col("row_num"))).over(by_id)
-    duplicate = F.col("passes_rules") & (F.col("row_num") > first_valid)
-    return judged.withColumn(
-        "reject_reason",
-        F.coalesce(F.col("rule_reason"), F.when(duplicate, F.lit(MSG_DUPLICATE))))
+    repeated = repeated_ids(judged)
+    duplicate = F.col("passes_rules") & (F.col("row_num") > F.col("first_row"))
+    reason = F.coalesce(F.col("rule_reason"), F.when(duplicate, F.lit(MSG_DUPLICATE)))
+    return judged.join(repeated, ["source_file", "transaction_id"], "left").select(*judged.columns, reason.alias("reject_reason"))
 
 
 def price_sales(valid: DataFrame) -> DataFrame:
@@ -209,9 +215,14 @@ def typed_sales_records(feed: DataFrame) -> DataFrame:
 
 
 def judged_sales(feed: DataFrame) -> DataFrame:
-    """Typed records with ``reject_reason`` from all twelve rules and the raw payload."""
-    typed = type_sales(fail_on_bad_payload(parse_sale_payloads(spread_for_parsing(feed))))
-    return flag_duplicates(judge_rules(typed))
+    """Typed records with ``reject_reason`` from all twelve rules and the raw payload.
+
+    The records are parsed once and written, since finding repeated ids reads them twice.
+    """
+    judged = judge_rules(type_sales(fail_on_bad_payload(parse_sale_payloads(spread_for_parsing(feed)))))
+    path = scratch_path(feed.sparkSession, "judged")
+    judged.write.parquet(path)
+    return flag_duplicates(feed.sparkSession.read.schema(judged.schema).parquet(path))
 
 
 def validate_sales_records(feed: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from ..operators import reports as R
 from ..operators.feed_load import (ERROR_MESSAGE_LIMIT, PIPELINE_NAME, FeedLoad,
-                                   fact_rows_for_months, final_facts, judge_feed, order_files,
-                                   plan_files, replay_sales_feed, running_rows, touched_months)
+                                   fact_rows_for_months, judge_feed, order_files, plan_files,
+                                   replay_sales_feed, running_rows, touched_months, written_facts)
 from ..operators.quality import key_check, store_constraint_check
 from ..run_ids import new_run_prefix
 from ..session import prepare, scratch_path
@@ -55,7 +55,7 @@ class BrokenConstraint(ValueError):
 
 def _check_changes(load: FeedLoad) -> None:
     """Refuse new or changed facts that break a rule of the star, and products they would leave invalid."""
-    changed = final_facts(load.labeled.filter("NOT is_stored"))
+    changed = written_facts(load.labeled)
     found = (store_constraint_check(changed, load.dim_product, load.etl_run_log).filter("violations > 0")
              .select("constraint_name", "violations").collect())
     keys = key_check(changed, "fact_sales", "transaction_id").collect()[0]
@@ -100,7 +100,7 @@ def load_sales_files(store: Store, feed: DataFrame, clock: dt.datetime | None =
         if commit:
             # The fact is rewritten only in the months this load touches.
             months = sorted(r[0] for r in touched_months(result.labeled).collect())
-            fact = fact_rows_for_months(store.read_parts("fact_sales", months), result, months)
+            fact = fact_rows_for_months(store.read_parts("fact_sales", months), result)
             others = {k: v for k, v in result.tables().items()
                       if k not in ("fact_sales", "rejected_records")}
             appends = {"rejected_records": result.appended_rejects()}
