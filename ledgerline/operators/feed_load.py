@@ -100,6 +100,17 @@ def order_files(feed: DataFrame, clock: dt.datetime, run_prefix: str,
             .withColumn("clock", F.timestamp_micros(F.lit(_micros(clock)) + F.col("seq") - 1)))
 
 
+def waiting_files(feed: DataFrame, run_log: DataFrame) -> DataFrame:
+    """The rows of feed files that no successful run has loaded since they arrived.
+
+    A file that is delivered again under its old name is waiting again.
+    """
+    last = run_log.filter("status = 'SUCCESS'").groupBy("source_file").agg(F.max("started_at").alias("last_run"))
+    files = (feed.groupBy("source_file").agg(F.min("arrived_at").alias("arrived")).join(last, "source_file", "left")
+             .filter("last_run IS NULL OR last_run < arrived"))
+    return feed.join(files.select("source_file"), "source_file", "left_semi")
+
+
 def plan_files(judged: DataFrame, order: DataFrame) -> DataFrame:
     """The ordered files with their counts and fate.
 

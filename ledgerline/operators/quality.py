@@ -162,3 +162,13 @@ def retained(df: DataFrame, ts_col: str, as_of: dt.datetime | Column, days: int)
     cutoff = (as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")) \
         - F.make_dt_interval(F.lit(days))
     return df.filter(F.col(ts_col).isNull() | (F.col(ts_col) >= cutoff))
+
+
+def open_rejects(rejected: DataFrame, fact: DataFrame) -> DataFrame:
+    """Rejected records whose transaction has no fact, and how often each was rejected.
+
+    A record without a transaction id can't be matched and stays open.
+    """
+    counts = (rejected.groupBy("transaction_id", "reject_reason", "raw_payload")
+              .agg(F.count(F.lit(1)).alias("times_rejected")))
+    return counts.join(fact.select("transaction_id"), "transaction_id", "left_anti")

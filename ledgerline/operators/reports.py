@@ -208,3 +208,15 @@ def warehouse_high_value_count(wfact: DataFrame,
     limit = F.lit(threshold).cast("decimal(19,4)")
     return (wfact.filter(F.col("net_amount") > limit)
             .agg(F.count(F.lit(1)).cast("bigint").alias("transactions_over_1000")))
+
+
+def customers_with_sales(customers: DataFrame, fact: DataFrame) -> DataFrame:
+    """Every customer with the number, exact sum and last date of their sales.
+
+    Sales are summed per customer before the join, so a busy account is one row there.
+    """
+    sales = fact.groupBy("customer_id").agg(F.count(F.lit(1)).alias("transactions"), F.sum("net_amount").alias("net_sales"),
+                                            F.max("transaction_date").alias("last_sale"))
+    return (customers.select("customer_id", "customer_name", "region", "loyalty_points").join(sales, "customer_id", "left")
+            .withColumns({"transactions": F.coalesce("transactions", F.lit(0).cast("bigint")),
+                          "net_sales": F.coalesce("net_sales", F.lit(0).cast("decimal(29,4)"))}))

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import quality as Q
 from ..operators import reports as R
 from ..operators.feed_load import (ERROR_MESSAGE_LIMIT, PIPELINE_NAME, FeedLoad,
                                    fact_rows_for_months, judge_feed, order_files, plan_files,
@@ -283,6 +284,24 @@ def refreshed_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return R.monthly_sales_trend(_dry_run(spark, folder, "refreshed_monthly_trend").fact_sales)
 
 
+# The quarantine after the feed: what it held, and what the feed adds.
+OPEN_REJECTS_SQL = _FEED_REPLAY_SQL + """,
+quarantine AS (
+  SELECT transaction_id, reject_reason, raw_payload FROM rejected_records
+  UNION ALL SELECT tid, reject_reason, payload FROM validated WHERE reject_reason IS NOT NULL)
+SELECT q.transaction_id, q.reject_reason, q.raw_payload, count(*)::BIGINT AS times_rejected
+FROM quarantine q
+WHERE q.transaction_id IS NULL OR q.transaction_id NOT IN (SELECT transaction_id FROM labelled WHERE transaction_id IS NOT NULL)
+GROUP BY ALL
+"""
+
+
+def open_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Work list of sales that are still missing once every waiting file is loaded."""
+    after = _dry_run(spark, folder, "open_rejects")
+    return Q.open_rejects(after.rejected_records, after.fact_sales)
+
+
 def export_run_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Write every load run's stored rejects as CSV and read the files back."""
     prepare(spark)
