@@ -4,15 +4,15 @@ A text is the set of its distinct shingles (runs of words).  Of each of 128 mini
 four bits are kept, packed into 64 bytes.  Texts whose whole minima agree in some band are candidates; counting equal
 nibbles, corrected for chance, estimates their similarity; the full sets then decide.
 
-Texts with equal sets are one class.  Within a bucket not all pairs are compared on full sets, only those that can
-still join two components: first each text with the bucket's first, then, round by round, the most similar untried pairs between different components, until none is left.  So large groups
-of copies cost little, and no link that matters is lost.
+Texts with equal sets are one class.  Candidates whose estimates come near the limit form families, and the full sets of
+a family meet in blocks of bounded size.  There, and among the candidates of a bucket, only comparisons that can still
+join two groups are made, and at most one link a text is passed on.  So large groups of copies cost little, and no
+link that matters is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .links import components, in_blocks, in_packs
+from .links import components, in_blocks, stars
 from .tables import saved
 from .words import Words, mix, words_of
 
@@ -101,60 +101,73 @@ def estimated_similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (equal / MINIMA - 1 / 16) / (1 - 1 / 16)
 
 
-def _propose(rows: pd.DataFrame, floor: float, partners: int) -> list[tuple[int, int]]:
-    """Pairs of a bucket worth comparing on full sets: up to so many for each text outside the largest component."""
-    ids, group = rows["class"].to_numpy(), rows["root"].to_numpy()
-    marks = np.frombuffer(b"".join(rows["signature"]), np.uint64).reshape(len(rows), -1)
-    tried = {(x, y) for x, others in zip(ids.tolist(), rows["tried"]) if others is not None for y in others.tolist()}
-    names, count = np.unique(group, return_counts=True)
-    pairs = []
-    for i in np.flatnonzero(group != names[count.argmax()]).tolist():
-        near = estimated_similarity(marks[i:i + 1], marks)[0]
-        fit, own = np.flatnonzero((group != group[i]) & (near >= floor)), int(ids[i])
-        found = ((min(own, j), max(own, j)) for j in ids[fit[np.lexsort([ids[fit], -near[fit]])]].tolist())
-        pairs += islice((p for p in found if p not in tried), partners)
-    return pairs
+def _alike(rows: pd.DataFrame, least: float) -> list[tuple[int, int]]:
+    """Links between the classes of a bucket whose estimated similarity reaches least."""
+    ids, marks = rows["class"].to_numpy(), np.frombuffer(b"".join(rows["signature"]), np.uint64).reshape(len(rows), -1)
+    return [(ids[a], ids[b]) for a, b in stars(len(ids), lambda i, others: estimated_similarity(marks[i:i + 1], marks[others])[0] >= least)]
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80, span: int = 5, bucket_rows: int = 4096) -> DataFrame:
+class _Sets:
+    """Full shingle sets of the texts of a block, side by side."""
+
+    def __init__(self, sets: list[np.ndarray], percent: int):
+        self.size, self.percent = np.array([len(s) for s in sets]), percent
+        _, places = np.unique(np.concatenate(sets), return_inverse=True)
+        self.all = np.split(places, np.cumsum(self.size)[:-1])
+        self.marked = np.zeros(len(places), bool)
+        self._hold(np.arange(len(sets)))
+
+    def _hold(self, rows: np.ndarray) -> None:
+        self.held, self.places = rows, np.concatenate([self.all[i] for i in rows])
+        self.starts = np.cumsum(self.size[rows]) - self.size[rows]
+
+    def similar(self, i: int, others: np.ndarray) -> np.ndarray:
+        if 2 * len(others) < len(self.held):
+            self._hold(others)
+        self.marked[self.all[i]] = True
+        both = np.add.reduceat(self.marked[self.places], self.starts, dtype=np.int64)[np.searchsorted(self.held, others)]
+        self.marked[self.all[i]] = False
+        return 100 * both >= self.percent * (self.size[i] + self.size[others] - both)
+
+
+def _similar(rows: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
+    """Links between the classes of a block whose full sets are similar enough."""
+    ids = rows["class"].to_numpy()
+    return [(ids[a], ids[b]) for a, b in stars(len(ids), _Sets(rows["shingles"].tolist(), percent).similar)]
+
+
+def _links(rows: DataFrame, keys: list[str], packs: int, find: Callable[[pd.DataFrame], list[tuple[int, int]]]) -> DataFrame:
+    """a and b: what find returns for each group of rows by keys.  Groups share packs, so that a Python call serves many."""
+    def search(pack: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([p for _, group in pack.groupby(keys) if len(group) > 1 for p in find(group)], columns=["a", "b"], dtype="int64")
+
+    return rows.withColumn("pack", F.pmod(F.xxhash64(*keys), F.lit(max(1, packs)))).groupBy("pack").applyInPandas(search, "a long, b long")
+
+
+def near_duplicates(docs: DataFrame, percent: int = 80, span: int = 5, block_rows: int = 4096, block_shingles: int = 1_000_000) -> DataFrame:
     """doc_id, class, n_shingles, component_id (the smallest doc_id reachable by links) and kept, for every row of docs.
 
     Two texts are linked if their shingle sets share at least percent of their union.  Null texts and texts without
     words have no shingles and link with nothing.  Rows without a doc_id, or that repeat one, are compared like any others;
     a null doc_id never names a component that has another id.  Of each component one doc_id and class (see text_class) is kept.
+    No task holds more than two blocks of a family, each of about block_rows texts and block_shingles shingles at most.
     """
     sketches = saved(_with_sketches(docs, span), "sketches")
-    classes = sketches.filter("n_shingles > 0").groupBy("class").agg(F.first("bands").alias("bands"), F.first("signature").alias("signature"))
+    classes = sketches.filter("n_shingles > 0").groupBy("class").agg(F.first("bands").alias("bands"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles"))
     banded = classes.select("class", "signature", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    buckets = saved(in_blocks(banded.join(shared, "bucket"), ["bucket"], "class", bucket_rows), "buckets")
-    candidates = buckets.select("class").distinct()
-    named = sketches.join(candidates, "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
+    buckets = saved(in_blocks(banded.join(shared, "bucket"), ["bucket"], "class", block_rows), "buckets")
+    alike = _links(buckets, ["bucket", "block_a", "block_b"], buckets.count() // 8192, lambda rows: _alike(rows, percent / 100 - 0.15))
+    families = saved(components(alike).withColumnRenamed("node", "class").join(classes.select("class", "n_shingles"), "class"), "families")
+
+    named = sketches.join(families.select("class"), "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     texts = docs.join(named.select("doc_id").distinct(), "doc_id").select("text").union(docs.filter("doc_id is null").select("text").distinct())
-    sets = saved(texts.select(_shingles_of(span)("text").alias("shingles"))
-                 .withColumn("class", _class_of("shingles")).join(candidates, "class").dropDuplicates(["class"]), "shingle-sets")
-
-    keys = ["bucket", "block_a", "block_b"]
-    first = buckets.groupBy(*keys).agg(F.min("class").alias("a"))
-    compared = saved(_compare(buckets.join(first, keys).filter("a != class").select("a", F.col("class").alias("b")).distinct(), sets, percent), "compared")
-    tried, partners, n = compared, 1, buckets.count()
-    while True:
-        roots = saved(components(tried.filter("linked").select("a", "b")), "roots")
-        before = tried.groupBy(F.col("a").alias("class")).agg(F.collect_set("b").alias("tried"))
-        rows = buckets.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
-        unlike = rows.groupBy(*keys).agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select(*keys)
-        rows = rows.join(unlike, keys).join(before, "class", "left").select(*keys, "class", "signature", "root", "tried")
-        floor, many = percent / 100 - 0.15, partners
-
-        def propose(pack: pd.DataFrame) -> pd.DataFrame:
-            pairs = {p for _, bucket in pack.groupby(keys) for p in _propose(bucket, floor, many)}
-            return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
-
-        pairs = in_packs(rows, keys, n).groupBy("pack").applyInPandas(propose, "a long, b long").distinct()
-        compared = saved(_compare(pairs, sets, percent), "compared")
-        if not compared.limit(1).count():
-            break
-        tried, partners = tried.union(compared), partners * 4
+    sets = texts.select(_shingles_of(span)("text").alias("shingles")).withColumn("class", _class_of("shingles")).dropDuplicates(["class"])
+    blocked = in_blocks(families, ["root"], "class", block_rows, F.sum("n_shingles") / block_shingles)
+    volume = blocked.agg(F.sum("n_shingles")).first()[0] or 0
+    keys = ["root", "block_a", "block_b"]
+    linked = _links(blocked.select(*keys, "class").join(sets, "class"), keys, 8 * volume // block_shingles, lambda rows: _similar(rows, percent))
+    roots = saved(components(linked), "roots")
 
     grouped = sketches.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "class")
@@ -175,11 +188,3 @@ def _class_of(shingles: str | Column) -> Column:
         return pa.array([int(mix(s.values.to_numpy(zero_copy_only=False).view(np.uint64)).sum(dtype=np.uint64).view(np.int64)) if len(s.values) else None for s in sets], pa.int64())
 
     return name(shingles)
-
-
-def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """a, b and whether their full sets are similar enough."""
-    left, right = (sets.select(F.col("class").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
-    both = F.size(F.array_intersect("a_set", "b_set"))
-    either = F.size("a_set") + F.size("b_set") - F.col("both")
-    return pairs.join(left, "a").join(right, "b").withColumn("both", both).select("a", "b", (F.col("both") * 100 >= either * percent).alias("linked"))
