@@ -18,15 +18,24 @@ from ledgerline.llm.quality import quality_scorer, train_quality
 from ledgerline.llm.tables import read, saved
 from ledgerline.llm.toxicity import toxicity_scorer, train_toxicity
 
+#: Texts vary in length, so batches sent to Python are bounded by bytes and not only by rows.
+BATCH_BYTES = 8 * 2**20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps documents whose most toxic passage scores below 0.7."""
+    bound_batches(spark)
     score = toxicity_scorer(train_toxicity(labelled_texts(docs, read(spark, folder, "labels"), "toxic", 6_000)))
     return docs.filter(score("text") < 0.7)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps documents that are more likely good than poor."""
+    bound_batches(spark)
     score = quality_scorer(train_quality(labelled_texts(docs, read(spark, folder, "labels"), "quality", 20_000)))
     return docs.filter(score("text") >= 0.5)
 
@@ -36,6 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Rows that repeat an id and have the same shingles are one document.  Rows without an id are judged by their text alone.
     """
+    bound_batches(spark)
     kept = near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("class").alias("kept_class")).distinct()
     same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & F.col("class").eqNullSafe(F.col("kept_class"))
     wordless = F.when(F.col("class").isNull(), F.col("text"))
@@ -45,12 +55,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats or leaves out documents so that each source gives its share of the words."""
+    bound_batches(spark)
     mixed = mix_sources(docs)
     return mixed.withColumn("copies", F.explode(F.array_repeat("copies", F.col("copies").cast("int")))).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids in place of the text."""
+    bound_batches(spark)
     return docs.withColumn("ids", token_ids(tokenizer_file())("text")).drop("text")
 
 
