@@ -192,12 +192,13 @@ def warehouse_monthly_sales_trend(wfact: DataFrame) -> DataFrame:
 def warehouse_discount_by_region(wfact: DataFrame) -> DataFrame:
     """Mean and value-weighted discount percentages on the warehouse fact."""
     agg = (wfact.groupBy("region")
-           .agg(F.avg("discount").alias("mean_discount"),
+           .agg((F.sum("discount") * 100).alias("discount_sum"),  # in percent, so that all six decimals count
+                (F.count("discount") * 100).alias("discount_count"),
                 F.sum("discount_amount").alias("discounts"),
                 F.sum("gross_amount").alias("gross")))
     return (agg.select(
         "region",
-        F.round(F.col("mean_discount") * 100, 2).cast("double").alias("avg_discount_pct"),
+        percent_of(F.col("discount_sum"), F.col("discount_count"), 2).alias("avg_discount_pct"),
         percent_of(F.col("discounts"), F.col("gross"), 2).alias("value_weighted_discount_pct"))
         .orderBy(F.col("avg_discount_pct").desc(), F.col("region")))
 

@@ -1,7 +1,9 @@
 """Reports match their SQL statement over the same tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerline.operators.reports import warehouse_discount_by_region
 from ledgerline.plans import reports as P
 
 from .helpers import duck, same_rows, spark_rows
@@ -29,3 +31,12 @@ CASES = [
 def test_report_matches_sql(spark, request, which, query, sql):
     folder = request.getfixturevalue(which)
     same_rows(spark_rows(query(spark, folder)), duck(folder, sql))
+
+
+def test_warehouse_mean_discount_is_rounded_once(spark):
+    """A mean of 12.3449999975 percent is below the half, however close."""
+    rate = F.when(F.col("id") == 0, F.lit("0.123449")).otherwise(F.lit("0.123450")).cast("decimal(9,6)")
+    one = F.lit(1).cast("decimal(19,4)")
+    facts = spark.range(40_000).select(F.lit("North").alias("region"), rate.alias("discount"), one.alias("discount_amount"), one.alias("gross_amount"))
+    assert warehouse_discount_by_region(facts).first().avg_discount_pct == 12.34
+    assert warehouse_discount_by_region(facts.filter("id > 0")).first().avg_discount_pct == 12.35
