@@ -177,6 +177,42 @@ def sales_detail(fact: DataFrame, product: DataFrame, customer: DataFrame) -> Da
                     "discount", "gross_amount", F.col("net_amount").alias("total_value")))
 
 
+def _month_number(date: F.Column) -> F.Column:
+    """Months since year 0, so that months can be counted by subtraction."""
+    return F.year(date) * 12 + F.month(date)
+
+
+def customer_retention(customers: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per first-seen month and month after it, how many customers bought and for how much.
+
+    Sales are summed per customer and month before they meet the customers, so a busy account is one row a month there.
+    """
+    first = customers.select("customer_id", _month_number(F.col("first_seen_date")).alias("first_month"),
+                             F.date_format("first_seen_date", "yyyy-MM").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    bought = (fact.groupBy("customer_id", _month_number(F.col("transaction_date")).alias("month"))
+              .agg(sum_cents(F.col("net_amount")).alias("net")))
+    active = (bought.join(first, "customer_id").withColumn("months_since", F.col("month") - F.col("first_month"))
+              .filter("months_since >= 0").groupBy("cohort_month", "months_since")
+              .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("net").alias("net")))
+    return (active.join(sizes, "cohort_month")
+            .select("cohort_month", "months_since", "cohort_size", "active_customers",
+                    (F.col("active_customers") / F.col("cohort_size")).alias("retention"), _money(F.col("net")).alias("net_sales"))
+            .orderBy("cohort_month", "months_since"))
+
+
+def unknown_region_customers(customers: DataFrame, fact: DataFrame) -> DataFrame:
+    """Customers of region Unknown, each with the sale region of their greatest net sales, if there is exactly one."""
+    per_region = (fact.groupBy("customer_id", "region")
+                  .agg(F.count(F.lit(1)).alias("n"), sum_cents(F.col("net_amount")).alias("net")))
+    # Of the regions with the greatest sum, the first and the last by name: the same one unless several share it.
+    first, last = F.min_by("region", F.struct(-F.col("net"), "region")), F.max_by("region", F.struct("net", "region"))
+    sales = per_region.groupBy("customer_id").agg(F.sum("n").alias("transactions"), F.when(first == last, first).alias("suggested_region"))
+    return (customers.filter(F.col("region") == "Unknown").select("customer_id", "loyalty_points").join(sales, "customer_id", "left")
+            .select("customer_id", "loyalty_points", F.coalesce("transactions", F.lit(0).cast("bigint")).alias("transactions"),
+                    "suggested_region"))
+
+
 # -- warehouse reports: money is already exact decimal -----------------------------
 
 def warehouse_monthly_sales_trend(wfact: DataFrame) -> DataFrame:

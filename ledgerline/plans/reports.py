@@ -180,6 +180,45 @@ def sales_detail(spark: SparkSession, folder: str) -> DataFrame:
                           _t(spark, folder, "dim_customer"))
 
 
+CUSTOMER_RETENTION_SQL = """
+WITH cohort AS (SELECT customer_id, date_trunc('month', first_seen_date) AS first_month FROM dim_customer),
+sizes AS (SELECT first_month, count(*) AS cohort_size FROM cohort GROUP BY 1),
+bought AS (
+  SELECT first_month, date_diff('month', first_month, date_trunc('month', f.transaction_date)) AS months_since,
+         customer_id, f.net_amount::DECIMAL(18,2) AS net
+  FROM fact_sales f JOIN cohort USING (customer_id))
+SELECT strftime(first_month, '%Y-%m') AS cohort_month, months_since::INT AS months_since, cohort_size,
+       count(DISTINCT customer_id) AS active_customers,
+       count(DISTINCT customer_id)::DOUBLE / cohort_size AS retention, sum(net)::DOUBLE AS net_sales
+FROM bought JOIN sizes USING (first_month) WHERE months_since >= 0
+GROUP BY first_month, months_since, cohort_size
+ORDER BY cohort_month, months_since
+"""
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers first seen in a month buy again in each later month, and for how much."""
+    return R.customer_retention(_t(spark, folder, "dim_customer"), _t(spark, folder, "fact_sales"))
+
+
+UNKNOWN_REGION_CUSTOMERS_SQL = """
+WITH g AS (SELECT customer_id, region, count(*) AS n, sum(net_amount::DECIMAL(18,2)) AS net
+           FROM fact_sales GROUP BY ALL),
+best AS (SELECT customer_id, region FROM (SELECT *, rank() OVER (PARTITION BY customer_id ORDER BY net DESC) AS place FROM g)
+         WHERE place = 1),
+suggested AS (SELECT customer_id, min(region) AS region FROM best GROUP BY 1 HAVING count(*) = 1),
+counted AS (SELECT customer_id, sum(n) AS n FROM g GROUP BY 1)
+SELECT m.customer_id, m.loyalty_points, coalesce(c.n, 0)::BIGINT AS transactions, s.region AS suggested_region
+FROM customer_master m LEFT JOIN counted c USING (customer_id) LEFT JOIN suggested s USING (customer_id)
+WHERE m.region = 'Unknown'
+"""
+
+
+def unknown_region_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Work list of customers without a region, each with the region where they buy most."""
+    return R.unknown_region_customers(_t(spark, folder, "customer_master"), _t(spark, folder, "fact_sales"))
+
+
 WAREHOUSE_MONTHLY_SALES_TREND_SQL = """
 WITH m AS (
   SELECT strftime(transaction_date, '%Y-%m') AS sales_month, count(*)::BIGINT AS transactions,
