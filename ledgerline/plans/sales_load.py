@@ -19,6 +19,7 @@ from ..operators import reports as R
 from ..operators.feed_load import (ERROR_MESSAGE_LIMIT, PIPELINE_NAME, FeedLoad,
                                    fact_rows_for_months, judge_feed, order_files, plan_files,
                                    replay_sales_feed, running_rows, touched_months, written_facts)
+from ..operators.history import change_log
 from ..operators.quality import key_check, store_constraint_check
 from ..run_ids import new_run_prefix
 from ..session import prepare, scratch_path
@@ -30,12 +31,15 @@ from ..store import Store
 STAR_TABLES = ("fact_sales", "dim_product", "dim_customer", "etl_watermark", "etl_run_log",
                "rejected_records")
 
+#: The change log is written in this order, so that reading what follows a file skips what came before it.
+CHANGE_ORDER = ("arrived_at", "source_file", "transaction_id")
+
 
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def _stored_mark(watermark: DataFrame) -> dt.datetime | None:
+def stored_mark(watermark: DataFrame) -> dt.datetime | None:
     rows = (watermark.filter(F.col("pipeline_name") == PIPELINE_NAME)
             .select("last_transaction_date").collect())
     return rows[0][0] if rows else None
@@ -69,14 +73,15 @@ def _check_changes(load: FeedLoad) -> None:
 
 def load_sales_files(store: Store, feed: DataFrame, clock: dt.datetime | None = None,
                      run_id: str | None = None, export_path: str | None = None,
-                     commit: bool = True, received: DataFrame | None = None) -> FeedLoad:
+                     commit: bool = True, received: DataFrame | None = None, log_changes: bool = False) -> FeedLoad:
     """Load the files of ``feed`` in arrival order, one run each, and commit.
 
     ``run_id`` names the run when exactly one file is loaded; otherwise run ids
     are the job's prefix followed by the file's position.  Rejects are exported
     as CSV to ``export_path`` before the commit.  ``received`` (source_file,
     file_path, modified_at) tells where the files came from; those that were
-    loaded are noted in the same commit.
+    loaded are noted in the same commit.  With ``log_changes`` that commit also
+    adds every insert and update to ``sales_changes``, in the files' order.
 
     A file that cannot be loaded raises :class:`FeedFileError` after the files
     before it were committed.
@@ -86,13 +91,14 @@ def load_sales_files(store: Store, feed: DataFrame, clock: dt.datetime | None =
     prefix = new_run_prefix(clock)
     state = {name: store.read(name) for name in STAR_TABLES}
     order = store.materialize(order_files(feed, clock, prefix, run_id), "files")
+    job = run_id or prefix
     if commit:
-        store.commit({"etl_run_log": _replace_runs(state["etl_run_log"], running_rows(order))}, run_id=prefix)
+        store.commit({"etl_run_log": _replace_runs(state["etl_run_log"], running_rows(order))}, run_id=job)
     try:
         judged = store.materialize(judge_feed(feed), "judged")
         files = store.materialize(plan_files(judged, order), "file_plan")
         result = replay_sales_feed(judged, files, state, store.materialize,
-                                   stored_mark=_stored_mark(state["etl_watermark"]),
+                                   stored_mark=stored_mark(state["etl_watermark"]),
                                    reject_base=_max_id(state["rejected_records"], "reject_id"))
         if commit:
             _check_changes(result)
@@ -108,14 +114,16 @@ def load_sales_files(store: Store, feed: DataFrame, clock: dt.datetime | None =
             if received is not None:
                 loaded = result.files.filter("loaded").select("source_file", "run_id")
                 appends["loaded_files"] = received.join(loaded, "source_file")
-            store.commit(others, run_id=prefix, parts={"fact_sales": (fact, months)}, appends=appends)
+            if log_changes:
+                appends["sales_changes"] = change_log(result).repartitionByRange(*CHANGE_ORDER).sortWithinPartitions(*CHANGE_ORDER)
+            store.commit(others, run_id=job, parts={"fact_sales": (fact, months)}, appends=appends)
     except Exception as exc:
         if commit:
             failed = (running_rows(order)
                       .withColumn("status", F.lit("FAILED"))
                       .withColumn("finished_at", F.lit(_now()).cast("timestamp"))
                       .withColumn("error_message", F.lit(str(exc)[:ERROR_MESSAGE_LIMIT])))
-            store.commit({"etl_run_log": _replace_runs(state["etl_run_log"], failed)}, run_id=prefix)
+            store.commit({"etl_run_log": _replace_runs(state["etl_run_log"], failed)}, run_id=job)
         raise
     if commit:
         for row in result.files.filter("attempted AND NOT loaded").select("error_message").collect():
@@ -134,7 +142,7 @@ def _store(spark: SparkSession, folder: str, label: str, reset: bool = False) ->
     return Store(spark, scratch_path(spark, label), base=folder, reset=reset)
 
 
-def _first_file(feed: DataFrame) -> str:
+def first_file(feed: DataFrame) -> str:
     row = feed.groupBy("source_file").agg(F.min("arrived_at").alias("a")) \
         .orderBy("a", "source_file").limit(1).collect()
     return row[0][0]
@@ -144,7 +152,7 @@ def load_sales_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Load the earliest-arriving file of the sales feed into the stored star."""
     store = _store(spark, folder, "load_sales_batch")
     feed = read_table(spark, folder, "sales_feed")
-    first = _first_file(feed)
+    first = first_file(feed)
     clock = _now()
     load_sales_files(store, feed.filter(F.col("source_file") == first), clock=clock,
                      run_id="batch_" + clock.strftime("%Y%m%d_%H%M%S%f"),
@@ -170,7 +178,7 @@ def rebuild_sales_star(spark: SparkSession, folder: str) -> DataFrame:
 
 # The feed replayed in SQL: stored facts and each file's counted records stacked
 # by transaction id in file order, each labelled against the row before it.
-_FEED_REPLAY_SQL = PRICED_RECORDS_CTE + """,
+FEED_REPLAY_SQL = PRICED_RECORDS_CTE + """,
 files AS (
   SELECT source_file, min(arrived_at) AS arrived_at, count(*) AS rows_extracted,
          count(*) FILTER (WHERE json_type(payload, '$.discount') IS NULL
@@ -191,7 +199,7 @@ labelled AS (
   FROM stacked WINDOW w AS (PARTITION BY transaction_id ORDER BY seq, row_num))
 """
 
-FEED_FILE_METRICS_SQL = _FEED_REPLAY_SQL + """,
+FEED_FILE_METRICS_SQL = FEED_REPLAY_SQL + """,
 rejected AS (SELECT source_file, count(*) AS n FROM validated WHERE reject_reason IS NOT NULL
              GROUP BY source_file),
 counted AS (SELECT source_file, count(*) FILTER (WHERE change = 'new') AS ins,
@@ -207,7 +215,7 @@ LEFT JOIN counted c ON f.source_file = c.source_file
 ORDER BY f.arrived_at, f.source_file
 """
 
-LATE_ARRIVALS_BY_FILE_SQL = _FEED_REPLAY_SQL + """,
+LATE_ARRIVALS_BY_FILE_SQL = FEED_REPLAY_SQL + """,
 mark0 AS (SELECT max(last_transaction_date) AS m FROM etl_watermark
           WHERE pipeline_name = 'sales_json_load'),
 per_file AS (
@@ -228,7 +236,7 @@ SELECT m.source_file, m.arrived_at, m.mark_before, m.mark_after,
 FROM marks2 m ORDER BY m.arrived_at, m.source_file
 """
 
-REFRESHED_MONTHLY_TREND_SQL = _FEED_REPLAY_SQL + """,
+REFRESHED_MONTHLY_TREND_SQL = FEED_REPLAY_SQL + """,
 final AS (
   SELECT transaction_id, arg_max(transaction_date, seq) AS transaction_date,
          arg_max(net_amount, seq) AS net_amount
@@ -285,7 +293,7 @@ def refreshed_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # The quarantine after the feed: what it held, and what the feed adds.
-OPEN_REJECTS_SQL = _FEED_REPLAY_SQL + """,
+OPEN_REJECTS_SQL = FEED_REPLAY_SQL + """,
 quarantine AS (
   SELECT transaction_id, reject_reason, raw_payload FROM rejected_records
   UNION ALL SELECT tid, reject_reason, payload FROM validated WHERE reject_reason IS NOT NULL)

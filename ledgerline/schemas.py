@@ -46,6 +46,16 @@ REJECTED_RECORDS = _struct(("reject_id", L), ("load_run_id", S), ("transaction_i
 #: Feed files that a stream has loaded.
 LOADED_FILES = _struct(("file_path", S), ("modified_at", TS), ("source_file", S), ("run_id", S))
 
+#: Every insert and update of a fact, in the commit that made it.
+SALES_CHANGES = _struct(
+    ("arrived_at", TS), ("source_file", S), ("change", S), ("transaction_id", S), ("customer_id", S),
+    ("product_id", S), ("product_name", S), ("category", S), ("quantity", I), ("unit_price", D),
+    ("discount", D), ("gross_amount", D), ("discount_amount", D), ("net_amount", D),
+    ("transaction_date", NTZ), ("region", S), ("row_hash", S), ("old_row_hash", S))
+
+#: Runs whose files were taken back after they were loaded.
+WITHDRAWN_RUNS = _struct(("run_id", S), ("source_file", S), ("started_at", TS), ("withdrawn_at", TS))
+
 CUSTOMER_MASTER = _struct(("customer_id", S), ("customer_name", S), ("email", S),
                           ("region", S), ("join_date", DATE), ("loyalty_points", L),
                           ("loaded_at", TS))
@@ -93,6 +103,8 @@ TABLES: dict[str, tuple[T.StructType, str | None]] = {
     "etl_run_log": (ETL_RUN_LOG, "run_id"),
     "rejected_records": (REJECTED_RECORDS, "reject_id"),
     "loaded_files": (LOADED_FILES, None),
+    "sales_changes": (SALES_CHANGES, None),
+    "withdrawn_runs": (WITHDRAWN_RUNS, "run_id"),
     "customer_master": (CUSTOMER_MASTER, "customer_id"),
     "customer_errors": (CUSTOMER_ERRORS, "error_id"),
     "customer_staging": (CUSTOMER_STAGING, None),
