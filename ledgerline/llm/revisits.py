@@ -10,10 +10,11 @@ BODY_HEADERS = ["content-encoding", "content-length", "content-range", "content-
 
 
 def canonical_url(url: Column) -> Column:
-    """One name for a page: no scheme, fragment, default port or last slash; the host in lower case."""
+    """One name for a page: no scheme, fragment or default port, the host in lower case, and a path of / if there is none."""
     bare = F.regexp_replace(F.regexp_replace(F.trim(url), "#.*$", ""), "^(?i:https?)://", "")
     host = F.regexp_replace(F.lower(F.regexp_extract(bare, "^[^/?]*", 0)), ":(80|443)$", "")
-    return F.concat(host, F.regexp_replace(F.regexp_replace(bare, "^[^/?]*", ""), "/$", ""))
+    path = F.regexp_replace(bare, "^[^/?]*", "")
+    return F.concat(host, F.when(path.startswith("/"), path).otherwise(F.concat(F.lit("/"), path)))
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     captures: record_id (unique), url, captured_at, revisit (boolean), headers (map, names in lower case), body.
     Returns record_id, response_id, state, headers and body.  state is resolved; changed, if the entity tags differ or,
     without both tags, the modification dates do; or missing, if there is no earlier response.  Only resolved revisits have
-    a body.  Of responses at one time the greatest record_id counts.  A null url or time finds no response.
+    a body.  Tags compare weakly: W/"a" is "a".  Of responses at one time the greatest record_id counts.  A null url or time finds no response.
 
     Windows span one URL and day, and days are joined by their last response, so a busy URL is split over tasks.
     """
@@ -38,6 +39,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     stored = captures.select(F.col("record_id").alias("response_id"), F.col("headers").alias("stored"), F.col("body"))
     both = captures.filter("revisit").select("record_id", "headers").join(found, "record_id", "left").join(stored, "response_id", "left")
     tag, stored_tag, date, stored_date = (F.try_element_at(m, F.lit(h)) for h in ("etag", "last-modified") for m in ("headers", "stored"))
+    tag, stored_tag = (F.regexp_replace(t, "^W/", "") for t in (tag, stored_tag))
     same = F.coalesce(tag == stored_tag, date == stored_date, F.lit(True))
     state = F.when(F.col("response_id").isNull(), "missing").when(same, "resolved").otherwise("changed")
     sent = F.map_filter(F.coalesce("headers", F.create_map().cast("map<string,string>")), lambda name, _: ~name.isin(BODY_HEADERS))

@@ -55,17 +55,17 @@ def _pack(rows: list[tuple], dictionary: bytes, width: int) -> bytes:
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, file_bytes: int = 64 << 20,
-                      sampled: int = 2000, dictionary_bytes: int = 110 << 10) -> DataFrame:
+                      sampled: int = 2000, sampled_ids: int = 4096, dictionary_bytes: int = 110 << 10) -> DataFrame:
     """Write every text of docs (doc_id, text) as token ids with end_id after each; return one row per file.
 
     folder must be one that all machines and pyarrow can write to.  The dictionary is trained on the ids of
-    sampled documents, chosen by a hash of doc_id.  Null and empty texts are documents of one token.  Repeated
+    sampled documents, chosen by a hash of doc_id, at most sampled_ids of each.  Null and empty texts are documents of one token.  Repeated
     doc ids stay separate documents, ordered by text.  A retried task writes the same file again under the same name.
     """
     widest = max(end_id, *encoder_for(tokenizer, LibraryTokenizer).tokenizer.vocabulary.values())
     width = 2 if widest < 1 << 16 else 4
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sampled).distinct()
-    examples = docs.join(F.broadcast(chosen), "doc_id").select(token_ids(tokenizer, LibraryTokenizer)("text").alias("ids")).limit(2 * sampled).collect()
+    examples = docs.join(F.broadcast(chosen), "doc_id").select(F.slice(token_ids(tokenizer, LibraryTokenizer)("text"), 1, sampled_ids).alias("ids")).limit(2 * sampled).collect()
     dictionary = _dictionary([_narrow(np.array([*e.ids, end_id], np.uint32), width) for e in examples], dictionary_bytes)
     system, path = _open(folder)
     system.create_dir(path)
@@ -108,7 +108,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
 def read_token_files(files: DataFrame, folder: str, batch_bytes: int = 8 << 20) -> DataFrame:
     """Every document of the files that write_token_files listed: doc_id, start, n_tokens, ids.
 
-    start is the number of ids in all documents before it; ids are unsigned 32-bit integers, little-endian.
+    start is the number of ids in all documents before it; ids are unsigned 32-bit integers, little-endian.  Every file is
+    read by a task of its own.
     """
     before = F.sum("tokens").over(Window.orderBy("file")) - F.col("tokens")  # one row per file
 
@@ -132,5 +133,5 @@ def read_token_files(files: DataFrame, folder: str, batch_bytes: int = 8 << 20)
                         [pa.array(doc_ids[a:b], mask=null[a:b] == 1), pa.array(starts[a:b].astype(np.int64)), pa.array(counts[a:b].astype(np.int64)), pa.array(ids, pa.binary())],
                         ["doc_id", "start", "n_tokens", "ids"])
 
-    return (files.withColumn("start", before).repartition("file")
+    return (files.withColumn("start", before).repartition(max(1, files.count()))
             .mapInArrow(unpack, "doc_id long, start long, n_tokens long, ids binary"))

@@ -85,13 +85,16 @@ def _search(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["query_id", "query_row", "vec_id", "score"])
 
 
-def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int = 16384, query_rows: int = 2048) -> DataFrame:
+def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int = 16384, query_rows: int = 2048,
+                       max_tasks: int = 20_000) -> DataFrame:
     """query_id, rank, vec_id and score: each query's k greatest inner products with whole-number vectors.
 
     vectors and queries hold vec_id and vector (array of long).  Equal scores rank by vec_id.  Rows with the query's
     own id are no answers to it; a query repeated row by row is answered once; vectors of other lengths never match.
-    Every block of queries meets every shard, so no task holds more than one of each.
+    Rows without an id or a vector take no part.  Every block of queries meets every shard, each pair of them in a task
+    of its own as far as max_tasks allows, so no task holds more than one of each at a time.
     """
+    vectors, queries = (df.select("vec_id", "vector").dropna() for df in (vectors, queries))
     shards = max(1, -(-vectors.count() // shard_rows))
     asked = queries.distinct().select(F.col("vec_id").alias("query_id"), F.xxhash64("vec_id", "vector").alias("query_row"), "vector")
     blocks = max(1, -(-asked.count() // query_rows))
@@ -102,8 +105,9 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard
     def found(among: list[int], bounds: DataFrame) -> DataFrame:
         left = bounds.withColumn("shard", F.explode(F.sequence(*map(_long, among)))).select("*", key[0])
         right = (dealt.filter(F.col("shard").between(*among)).withColumn("block", F.explode(F.sequence(_long(0), _long(blocks - 1)))).select("*", key[0]))
-        return (left.groupBy("length", "shard", "block")
-                .cogroup(right.groupBy("length", "shard", "block")).applyInPandas(lambda q, r: _search(q, r, k), _FOUND))
+        tasks = min(max_tasks, (among[1] - among[0] + 1) * blocks)  # given, as the few small partitions would be merged into one
+        left, right = (df.repartition(tasks, "length", "shard", "block").groupBy("length", "shard", "block") for df in (left, right))
+        return left.cogroup(right).applyInPandas(lambda q, r: _search(q, r, k), _FOUND)
 
     first = saved(found([0, 0], asked.withColumn("least", F.lit(None).cast("long"))), "first-shard")
     answers = first

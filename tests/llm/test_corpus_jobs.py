@@ -107,6 +107,13 @@ def test_top_inner_products_equal_brute_force(spark):
     assert sorted(map(tuple, found)) == want
 
 
+def test_search_leaves_out_rows_without_id_or_vector(spark):
+    rows = [(1, [1, 2]), (2, [3, 4]), (None, [9, 9]), (3, None), (4, [5])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    assert sorted(map(tuple, vector_search.top_inner_products(vectors, vectors).collect())) == [(1, 1, 2, 11), (2, 1, 1, 11)]
+    assert vector_search.top_inner_products(vectors.filter("false"), vectors).collect() == []
+
+
 def test_trie_encodes_like_the_library():
     from tokenizers import Tokenizer
 
@@ -122,8 +129,15 @@ def test_trie_encodes_like_the_library():
 
 def test_token_files_round_trip(spark, docs):
     folder, content = scratch_path(spark, "test-tokens"), bpe.tokenizer_file()
-    files = token_files.write_token_files(docs, folder, content, end_id=2, file_bytes=500)
-    rows = sorted(token_files.read_token_files(files, folder).collect(), key=lambda r: r.start)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(size, 10)  # files are closed between batches
+    try:
+        files = token_files.write_token_files(docs, folder, content, end_id=2, file_bytes=500)
+    finally:
+        spark.conf.unset(size)
+    read = token_files.read_token_files(files, folder)
+    assert read.rdd.getNumPartitions() == files.count() > 1  # one task a file
+    rows = sorted(read.collect(), key=lambda r: r.start)
     encoder = bpe.TextEncoder(bpe.LibraryTokenizer(content))
     ids = Counter((r.doc_id, np.append(next(encoder(pa.array([r.text], pa.string())))[0], 2).astype("<u4").tobytes()) for r in docs.collect())
     assert Counter((r.doc_id, bytes(r.ids)) for r in rows) == ids
@@ -131,6 +145,12 @@ def test_token_files_round_trip(spark, docs):
     assert [r.doc_id for r in rows] == sorted((r.doc_id for r in rows), key=lambda i: -1 if i is None else i)
 
 
+def test_token_files_of_an_empty_table(spark, docs):
+    folder = scratch_path(spark, "test-no-tokens")
+    files = token_files.write_token_files(docs.filter("false"), folder, bpe.tokenizer_file(), end_id=2)
+    assert token_files.read_token_files(files, folder).collect() == []
+
+
 def test_word_frequencies_of_text_probabilities(spark, docs):
     size = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(size)
