@@ -1,14 +1,16 @@
 """Text probabilities by a probabilistic suffix tree over words.
 
 A text is its words in order and then one end.  The chance of each depends on the longest context before it that the
-tree holds: two words, one or none.  A context is held if the words seen after it diverge enough from those after its own
-suffix.  Every distribution is smoothed with that of the shorter context, down to add-one word frequencies, which leave
-one unseen word's chance to the unseen words.
+tree holds.  A context is held if its own suffix is, and if the words seen after it diverge enough from those after that
+suffix, so contexts are as long as the corpus supports.  Every distribution is smoothed with that of the shorter context,
+down to add-one word frequencies, which leave one unseen word's chance to the unseen words.
 
-Every run of words that occurs twice is in the tree, whatever the size of the corpus, so the tree grows with the corpus
-and is a Spark table.  A text's log probability is a sum with one part for each run in it: what a context leaves to
+Every run that occurs twice after a held context is in the tree, whatever the size of the corpus, so the tree grows with
+the corpus and is a Spark table.  A text's log probability is a sum with one part for each run in it: what a context leaves to
 unlisted words, and how a listed word's chance differs from that of an unlisted one.  So one join by run scores all texts.
 The most frequent runs, of which there are few in any corpus, are looked up in memory instead: they would crowd single tasks.
+A bitmap of fixed size marks the contexts held.  Runs after other contexts can't be in the tree and are not looked up; where
+the bitmap marks one too many, the join finds nothing.
 """
 
 from __future__ import annotations
@@ -28,6 +30,10 @@ from .words import mix, words_of
 #: Keys of a text's start and end; a word's key is a 64-bit hash.
 START, END = np.uint64(1), np.uint64(2)
 
+#: Size of the bitmap of held contexts: 16 MB.
+_BITS = 1 << 27
+_BUCKET_BYTES = 4096  # what Spark's bitmap functions gather in one row
+
 _COUNTS = "context long, suffix long, n long"
 _SCORED = "row long, doc_id long, trained boolean, n_tokens long, n_known long, base double, score double, others array<long>"
 
@@ -42,6 +48,20 @@ def _run_key(context: pa.Array, suffix: pa.Array) -> pa.Array:
     return pa.array(_joined(*(k.to_numpy(zero_copy_only=False).view(np.uint64) for k in (context, suffix))).view(np.int64))
 
 
+def _marks(keys: DataFrame) -> np.ndarray:
+    """The bitmap of the given keys, gathered in rows of 4 KB, of which there are never more than fill it."""
+    place = F.col("key").bitwiseAND(F.lit(_BITS - 1).cast("long")) + 1
+    marks = np.zeros(_BITS // 8, np.uint8)
+    for row in keys.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect():
+        marks[(row.bucket - 1) * _BUCKET_BYTES:row.bucket * _BUCKET_BYTES] = np.frombuffer(row.bits, np.uint8)
+    return marks
+
+
+def _marked(marks: np.ndarray, key: np.ndarray) -> np.ndarray:
+    place = (key & np.uint64(_BITS - 1)).astype(np.int64)
+    return (marks[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+
+
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """About a megabyte of whole texts at a time: their rows, the start, words and end of each in order, and each one's row."""
     for batch in batches:
@@ -62,14 +82,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
 
 
-def _count_longer(length: int):
-    """Counts runs of so many words."""
+def _count_longer(length: int, marks: np.ndarray):
+    """Counts runs of so many words, from three on only those whose context may be held because its own suffix is."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, key, row in _pieces(batches):
+            context = None
             for _ in range(length - 1):
+                shorter = None if context is None else _longer(context, row)[1]
                 context, suffix, row = _longer(key, row)
                 key = _joined(context, suffix)
+            if shorter is not None:
+                context, suffix, key = (x[_marked(marks, shorter)] for x in (context, suffix, key))
             _, first, n = np.unique(key, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(context[first].view(np.int64)), pa.array(suffix[first].view(np.int64)), pa.array(n)],
                                              ["context", "suffix", "n"])
@@ -102,8 +126,8 @@ def _add_runs(counts: DataFrame, shorter: DataFrame, tokens: int) -> tuple[DataF
     return saved(longer, "runs"), held.select(F.col("context").alias("key"), F.col("total").alias("n"), F.log10("rest").alias("part"))
 
 
-def _score(key: np.ndarray, base: np.ndarray, part: np.ndarray, context_words: int):
-    """Adds up the parts of the given runs (sorted by key) in whole texts, and lists the texts' other runs."""
+def _score(key: np.ndarray, base: np.ndarray, part: np.ndarray, marks: np.ndarray, context_words: int):
+    """Adds up the parts of the given runs (sorted by key) in whole texts, and lists the texts' other runs in the tree."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = TaskContext.get().partitionId() << 40
@@ -111,9 +135,11 @@ def _score(key: np.ndarray, base: np.ndarray, part: np.ndarray, context_words: i
             size = np.bincount(row) - 1
             runs, owners = [run], [row]
             for _ in range(context_words):
-                context, suffix, row = _longer(runs[-1], owners[-1])
-                runs.append(_joined(context, suffix))
-                owners.append(row)
+                context, suffix, row = _longer(run, row)
+                run = _joined(context, suffix)
+                listed = _marked(marks, context) | _marked(marks, run)
+                runs.append(run[listed])
+                owners.append(row[listed])
             run, row = np.concatenate(runs), np.concatenate(owners)
             place = np.minimum(np.searchsorted(key, run), max(len(key) - 1, 0))
             found = key[place] == run if len(key) else np.zeros(len(run), bool)
@@ -131,7 +157,7 @@ def _score(key: np.ndarray, base: np.ndarray, part: np.ndarray, context_words: i
     return score
 
 
-def score_texts(docs: DataFrame, trained: Column, share: float = 1e-6, context_words: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, trained: Column, share: float = 1e-6) -> DataFrame:
     """Scores every row of docs (doc_id, text), learning from those where trained is true.
 
     Runs of words that make up share of the words to learn from are looked up in memory, all others by a join; the
@@ -150,18 +176,23 @@ def score_texts(docs: DataFrame, trained: Column, share: float = 1e-6, context_w
     more = F.when(is_word, F.log10(F.col("n") + 1)).otherwise(0.0)
     parts = words.select("key", "n", more.alias("base"), more.alias("part"))
     runs = words.withColumn("chance", (F.col("n") + 1) * unit)
-    for length in range(2, context_words + 2):
-        counts = learned.mapInArrow(_count_longer(length), _COUNTS).groupBy("context", "suffix").agg(F.sum("n").alias("n")).filter("n > 1")
+    marks, context_words, more_held = np.zeros(_BITS // 8, np.uint8), 0, True
+    while more_held:
+        context_words += 1
+        counts = learned.mapInArrow(_count_longer(context_words + 1, marks), _COUNTS).groupBy("context", "suffix").agg(F.sum("n").alias("n")).filter("n > 1")
         runs, held = _add_runs(saved(counts, "counts"), runs, tokens)
         for found in (runs.filter("part != 0"), held):
             parts = parts.union(found.select("key", "n", F.lit(0.0).alias("base"), "part"))
+        new = _marks(held)
+        more_held = bool(new.any())
+        marks = marks | new
     parts = saved(parts.groupBy("key").agg(F.max("n").alias("n"), F.sum("base").alias("base"), F.sum("part").alias("part")), "parts")
 
     frequent = F.col("n") >= share * tokens
     known = parts.filter(frequent).drop("n").toPandas()
     key = known["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(key)
-    look_up = _score(key[order], *(known[c].to_numpy(float)[order] for c in ("base", "part")), context_words)
+    look_up = _score(key[order], *(known[c].to_numpy(float)[order] for c in ("base", "part")), marks, context_words)
     scored = saved(texts.mapInArrow(look_up, _SCORED), "scored")
     others = (scored.select("row", F.explode("others").alias("key")).join(parts.filter(~frequent), "key")
               .groupBy("row").agg(F.sum((F.col("base") > 0).cast("long")).alias("more_known"), F.sum("base").alias("more_base"), F.sum("part").alias("more")))
