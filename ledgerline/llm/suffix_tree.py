@@ -1,8 +1,8 @@
 """Text probabilities by a probabilistic suffix tree over words.
 
 A text is its words in order and then one end.  The chance of each depends on the longest context before it that the
-tree holds.  A context is held if its own suffix is, and if the words seen after it diverge enough from those after that
-suffix, so contexts are as long as the corpus supports.  Every distribution is smoothed with that of the shorter context,
+tree holds.  A context is held if the words seen after it diverge enough from those after its own suffix; one of three
+words or more only if that suffix is held too.  So contexts are as long as the corpus supports.  Every distribution is smoothed with that of the shorter context,
 down to add-one word frequencies, which leave one unseen word's chance to the unseen words.
 
 Every run that occurs twice after a held context is in the tree, whatever the size of the corpus, so the tree grows with
@@ -83,7 +83,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_longer(length: int, marks: np.ndarray):
-    """Counts runs of so many words, from three on only those whose context may be held because its own suffix is."""
+    """Counts runs of so many words, from four on only those whose context may be held because its own suffix is."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, key, row in _pieces(batches):
@@ -92,7 +92,7 @@ def _count_longer(length: int, marks: np.ndarray):
                 shorter = None if context is None else _longer(context, row)[1]
                 context, suffix, row = _longer(key, row)
                 key = _joined(context, suffix)
-            if shorter is not None:
+            if length > 3:
                 context, suffix, key = (x[_marked(marks, shorter)] for x in (context, suffix, key))
             _, first, n = np.unique(key, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(context[first].view(np.int64)), pa.array(suffix[first].view(np.int64)), pa.array(n)],
