@@ -107,7 +107,7 @@ def withdraw_sales_file(store: Store, feed: DataFrame, source_file: str) -> bool
     missing = wanted.join(feed, "source_file", "left_anti").first()
     if missing:
         raise ValueError(f"the feed lacks {missing.source_file}, which is needed to withdraw {source_file}")
-    files = feed.join(wanted, "source_file", "left_semi")
+    files = feed.join(F.broadcast(wanted), "source_file", "left_semi")
     order = store.materialize(H.in_run_order(files, since), "files")
     judged = store.materialize(judge_feed(files), "judged")
     others = replay_sales_feed(judged, store.materialize(plan_files(judged, order), "file_plan"), state, store.materialize,

@@ -1,7 +1,9 @@
 """What a load moves: large feeds take another way to the same result, and hashes do not travel with the records."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerline.functions.hashing import packed_hash, unpacked_hash
 from ledgerline.operators import feed_load
 from ledgerline.plans.sales_load import load_sales_files
 from ledgerline.store import Store
@@ -22,3 +24,11 @@ def test_repeated_and_changed_sales(spark, tmp_path, few, monkeypatch):
     assert [(r.transaction_id, r.row_num) for r in load.new_rejects.collect()] == [("D", 4)]
     assert {r.transaction_id: r.prev_hash for r in load.labeled.filter("change = 'changed'").collect()} == {"C": before["C"]}
     assert "row_hash" not in load.labeled.columns and "A" not in {r.transaction_id for r in load.labeled.collect()}
+
+
+def test_hashes_are_packed_without_loss(spark):
+    texts = ["ab" * 32, "AB" * 32, "ab", "abc", "not hexadecimal", "", None]
+    packed = spark.createDataFrame([(t,) for t in texts], "h string").select("h", packed_hash(F.col("h")).alias("p"))
+    rows = packed.select("h", "p", unpacked_hash(F.col("p")).alias("back")).collect()
+    assert [r.back for r in rows] == texts and len(rows[0].p) == 33
+    assert len({bytes(r.p) for r in rows if r.h is not None}) == len(texts) - 1
