@@ -23,10 +23,14 @@ def _written(load: FeedLoad) -> DataFrame:
             .join(load.files.select("source_file", "arrived_at"), "source_file"))
 
 
-def change_log(load: FeedLoad) -> DataFrame:
-    """One row per insert or update of a fact, with the hash the fact held before."""
+def change_log(load: FeedLoad, order: tuple[str, ...]) -> DataFrame:
+    """One row per insert or update of a fact, with the hash the fact held before, in the given order.
+
+    The rows are hashed once they are in order, since hashes would take up much of the shuffle.
+    """
     kind = F.when(F.col("change") == "new", "insert").otherwise("update")
-    return _written(load).withColumn("row_hash", priced_row_hash()).select("arrived_at", "source_file", kind.alias("change"), *_SALE, F.col("prev_hash").alias("old_row_hash"))
+    written = _written(load).repartitionByRange(*order).sortWithinPartitions(*order)
+    return written.withColumn("row_hash", priced_row_hash()).select("arrived_at", "source_file", kind.alias("change"), *_SALE, F.col("prev_hash").alias("old_row_hash"))
 
 
 def product_versions(stored: DataFrame, load: FeedLoad) -> DataFrame:

@@ -115,7 +115,7 @@ def load_sales_files(store: Store, feed: DataFrame, clock: dt.datetime | None =
                 loaded = result.files.filter("loaded").select("source_file", "run_id")
                 appends["loaded_files"] = received.join(loaded, "source_file")
             if log_changes:
-                appends["sales_changes"] = change_log(result).repartitionByRange(*CHANGE_ORDER).sortWithinPartitions(*CHANGE_ORDER)
+                appends["sales_changes"] = change_log(result, CHANGE_ORDER)
             store.commit(others, run_id=job, parts={"fact_sales": (fact, months)}, appends=appends)
     except Exception as exc:
         if commit:
