@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.hashing import packed_hash, unpacked_hash
 from ledgerline.operators import feed_load
 from ledgerline.plans.sales_load import load_sales_files
+from ledgerline.plans.warehouse import publish
 from ledgerline.store import Store
 
 from .test_feed_files import feed, sale
@@ -32,3 +33,16 @@ def test_hashes_are_packed_without_loss(spark):
     rows = packed.select("h", "p", unpacked_hash(F.col("p")).alias("back")).collect()
     assert [r.back for r in rows] == texts and len(rows[0].p) == 33
     assert len({bytes(r.p) for r in rows if r.h is not None}) == len(texts) - 1
+
+
+def test_published_facts_are_written_once(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    load_sales_files(store, feed(spark, ("1.json", [sale("A"), sale("B")])))
+    publish(store)
+    load_sales_files(store, feed(spark, ("2.json", [sale("B", date="2024-06-01"), sale("C")])))
+    publish(store)
+    facts = {r.transaction_id: r for r in store.read("warehouse_fact").collect()}
+    local = {r.transaction_id: r.row_hash for r in store.read("fact_sales").collect()}
+    assert {t: (r.transaction_date.month, r.row_hash) for t, r in facts.items()} == {"A": (5, local["A"]), "B": (6, local["B"]), "C": (5, local["C"])}
+    assert facts["B"].updated_at is not None and facts["B"].loaded_at == facts["A"].loaded_at
+    assert not list((tmp_path / "store" / "_work").glob("changed_facts*"))
