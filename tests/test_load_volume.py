@@ -46,3 +46,16 @@ def test_published_facts_are_written_once(spark, tmp_path):
     assert {t: (r.transaction_date.month, r.row_hash) for t, r in facts.items()} == {"A": (5, local["A"]), "B": (6, local["B"]), "C": (5, local["C"])}
     assert facts["B"].updated_at is not None and facts["B"].loaded_at == facts["A"].loaded_at
     assert not list((tmp_path / "store" / "_work").glob("changed_facts*"))
+
+
+def test_waiting_files_are_picked_without_a_shuffle_of_the_feed(spark, tmp_path):
+    rows = feed(spark, ("1.json", [sale("A")]), ("2.json", [sale("B")]))
+    runs = Store(spark, str(tmp_path / "store")).read("etl_run_log")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        waiting = feed_load.waiting_files(rows, runs)
+        assert "BroadcastHashJoin [source_file" in waiting._jdf.queryExecution().executedPlan().toString()
+        assert waiting.count() == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
