@@ -222,6 +222,25 @@ def test_text_probabilities_keep_rare_runs_in_any_corpus(spark):
     assert found[60].score > found[60].base_score + 3
 
 
+def test_only_runs_that_may_repeat_are_counted(spark):
+    batch = pa.RecordBatch.from_pydict({"text": ["a b c", "a b d"]})
+    (_, word, row), = suffix_tree._pieces(iter([batch]))
+    pairs, n = np.unique(suffix_tree._joined(*suffix_tree._longer(word, row)[:2]), return_counts=True)
+    repeated = suffix_tree._marks(spark.createDataFrame([(int(k),) for k in pairs[n > 1].view(np.int64)], "key long"))
+    counted, = suffix_tree._count_longer(3, repeated, None)(iter([batch]))
+    assert counted.column("n").to_pylist() == [2]  # the start, a and b
+
+
+def test_crowded_bitmaps_do_not_change_text_probabilities(spark, monkeypatch):
+    texts = made_up_texts(60, seed=4)
+    rows = spark.createDataFrame([*enumerate(texts + texts[:20])], "doc_id long, text string")
+    found = []
+    for bits in (1 << 30, 1 << 15):
+        monkeypatch.setattr(suffix_tree, "_MOST_BITS", bits)
+        found.append({r.doc_id: r.score for r in suffix_tree.score_texts(rows, F.col("doc_id") % 5 != 0, 0.01).collect()})
+    assert found[0] == pytest.approx(found[1])
+
+
 def test_near_words_share_a_window_of_the_toxicity_network():
     sizes = [0, 5, 64, 65, 200, 331]
     at, first = toxicity._windows(np.cumsum([0, *sizes]))
