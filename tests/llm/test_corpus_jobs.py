@@ -2,6 +2,7 @@
 
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -127,6 +128,20 @@ def test_trie_encodes_like_the_library():
     assert [bpe.TextDecoder(encoder.tokenizer)(r).decode() for r in rows] == [library.decode(w, skip_special_tokens=False) for w in want]
 
 
+def test_known_pieces_take_little_memory():
+    encoder = bpe.TextEncoder(bpe.LibraryTokenizer(bpe.tokenizer_file()))
+    letters = "bcdfghjklmnprstvwz"
+    words = pa.array([a + "a" + b + "o" + c + "i" + d for a in letters for b in letters for c in letters for d in letters[:4]])  # made up for the test
+    first = [ids.tolist() for ids, _ in encoder(words[:100])]
+    tracemalloc.start()
+    for _ in encoder(words):
+        pass
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 100 * len(words)
+    assert [ids.tolist() for ids, _ in encoder(words[:100])] == first
+
+
 def test_token_files_round_trip(spark, docs):
     folder, content = scratch_path(spark, "test-tokens"), bpe.tokenizer_file()
     size = "spark.sql.execution.arrow.maxRecordsPerBatch"
