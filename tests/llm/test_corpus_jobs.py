@@ -246,6 +246,27 @@ def test_only_runs_that_may_repeat_are_counted(spark):
     assert counted.column("n").to_pylist() == [2]  # the start, a and b
 
 
+def test_long_contexts_are_searched_only_in_texts_that_may_hold_them(spark, monkeypatch):
+    """A made-up word is repeated up to nine times, so how often it was seen tells whether a text ends."""
+    texts = [" ".join(["again"] * (i % 9 + 1)) for i in range(5400)] + made_up_texts(60, seed=4)
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(2)
+    searched, repeated_runs = {}, suffix_tree._repeated_runs
+
+    def counted(learned, length, *shorter):
+        searched[length] = learned.count()
+        return repeated_runs(learned, length, *shorter)
+
+    def scores():
+        return {r.doc_id: r.score for r in suffix_tree.score_texts(rows, F.col("doc_id") % 7 != 2).collect()}
+
+    monkeypatch.setattr(suffix_tree, "_repeated_runs", counted)
+    found = scores()
+    assert max(searched) >= 6 and 0 < searched[6] < searched[5] == searched[2]
+    monkeypatch.setattr(suffix_tree, "_with_contexts", lambda length, held: lambda batches: batches)
+    assert found == pytest.approx(scores())
+    assert searched[6] == searched[2]
+
+
 def test_crowded_bitmaps_do_not_change_text_probabilities(spark, monkeypatch):
     texts = made_up_texts(60, seed=4)
     rows = spark.createDataFrame([*enumerate(texts + texts[:20])], "doc_id long, text string")
